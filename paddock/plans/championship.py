@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from paddock.operators.entries import career_order, dated, driver_races, race_entries, ranked
 from paddock.sources.readers import RawTables
 
-_PTS0 = F.coalesce(F.col("points"), F.lit(0.0))
+def _pts0():
+    """Points with NULL counted as 0."""
+    return F.coalesce(F.col("points"), F.lit(0.0))
 
 
 def driver_table(entries: DataFrame) -> DataFrame:
     """Points, wins, podiums, starts and rank per season and driver id."""
     agg = (entries.groupBy("race_year", "driverId")
-           .agg(F.sum(_PTS0).cast("double").alias("points"),
+           .agg(F.sum(_pts0()).cast("double").alias("points"),
                 F.count_if(F.col("position") == 1).alias("wins"),
                 F.count_if(F.col("position").between(1, 3)).alias("podiums"),
                 F.countDistinct("raceId").alias("starts"))
@@ -69,7 +71,7 @@ def constructor_table(entries: DataFrame) -> DataFrame:
     """Points, wins, one-two finishes and rank per season and constructor id."""
     per_race = (entries.where(F.col("constructorId").isNotNull())
                 .groupBy("race_year", "constructorId", "raceId")
-                .agg(F.sum(_PTS0).alias("p"), F.count_if(F.col("position") == 1).alias("w"),
+                .agg(F.sum(_pts0()).alias("p"), F.count_if(F.col("position") == 1).alias("w"),
                      (F.max(F.col("position") == 1) & F.max(F.col("position") == 2)).alias("one_two")))
     agg = (per_race.groupBy("race_year", "constructorId")
            .agg(F.sum("p").cast("double").alias("points"), F.sum("w").cast("bigint").alias("wins"),
@@ -82,7 +84,7 @@ def by_nationality(entries: DataFrame, drivers: DataFrame) -> DataFrame:
     """Points, wins and driver counts per season and normalised driver nationality."""
     nat = drivers.select("driverId", F.lower(F.trim(F.col("nationality"))).alias("nationality"))
     return (entries.join(nat, "driverId").groupBy("race_year", "nationality")
-            .agg(F.countDistinct("driverId").alias("drivers"), F.sum(_PTS0).cast("double").alias("points"),
+            .agg(F.countDistinct("driverId").alias("drivers"), F.sum(_pts0()).cast("double").alias("points"),
                  F.count_if(F.col("position") == 1).alias("wins")))
 
 
@@ -114,7 +116,7 @@ def title_clinches(entries: DataFrame, races: DataFrame) -> DataFrame:
     order = Window.partitionBy("race_year").orderBy("race_date", "raceId")
     seq = (seq.withColumn("k", F.row_number().over(order))
            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("race_year"))))
-    scale = e.groupBy("race_year").agg(F.max(_PTS0).cast("double").alias("max_entry_points"))
+    scale = e.groupBy("race_year").agg(F.max(_pts0()).cast("double").alias("max_entry_points"))
     run = (Window.partitionBy("race_year", "driverId").orderBy("race_date", "raceId")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     totals = (driver_races(e).withColumn("total", F.sum("race_points").over(run))

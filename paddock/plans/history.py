@@ -9,7 +9,9 @@ from paddock.functions.columns import full_name
 from paddock.operators.entries import career_order, dated, driver_races, race_entries
 from paddock.sources.readers import RawTables
 
-_PTS0 = F.coalesce(F.col("points"), F.lit(0.0))
+def _pts0():
+    """Points with NULL counted as 0."""
+    return F.coalesce(F.col("points"), F.lit(0.0))
 
 
 def driver_careers(entries: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def driver_careers(entries: DataFrame, drivers: DataFrame) -> DataFrame:
     agg = (entries.groupBy("driverId")
            .agg(F.countDistinct("raceId").alias("starts"), F.count_if(F.col("position") == 1).alias("wins"),
                 F.count_if(F.col("position").between(1, 3)).alias("podiums"),
-                F.sum(_PTS0).cast("double").alias("points"),
+                F.sum(_pts0()).cast("double").alias("points"),
                 F.count_if(F.col("position").isNull()).alias("retirements"),
                 F.min("race_year").alias("first_season"), F.max("race_year").alias("last_season")))
     return (agg.join(names, "driverId", "left")
@@ -32,7 +34,7 @@ def team_careers(entries: DataFrame, constructors: DataFrame) -> DataFrame:
     agg = (entries.where(F.col("constructorId").isNotNull()).groupBy("constructorId")
            .agg(F.countDistinct("raceId").alias("races"), F.count(F.lit(1)).alias("entries"),
                 F.countDistinct("driverId").alias("drivers"), F.count_if(F.col("position") == 1).alias("wins"),
-                F.sum(_PTS0).cast("double").alias("points"), F.min("race_year").alias("first_season"),
+                F.sum(_pts0()).cast("double").alias("points"), F.min("race_year").alias("first_season"),
                 F.max("race_year").alias("last_season")))
     return (agg.join(names, "constructorId", "left")
             .select(F.col("constructorId").alias("constructor_id"), "team", "races", "entries", "drivers", "wins",

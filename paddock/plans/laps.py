@@ -12,8 +12,9 @@ from paddock.session import scratch_path
 from paddock.sources.readers import RawTables, read_parquet
 from paddock.sources.sinks import replace_partitions, write_parquet
 
-LAP_COLUMNS = [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "position",
-               "time", "milliseconds"]
+def _lap_columns() -> list:
+    return [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "position", "time",
+            "milliseconds"]
 
 
 def _car_window() -> Window:
@@ -190,7 +191,7 @@ def lap_time_percentiles_by_circuit(spark: SparkSession, root: str) -> DataFrame
 def dedupe_lap_times(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the processed lap times with each car's lap once; returns the written table."""
     path = out or scratch_path(spark, "lap_times_unique")
-    write_parquet(laps_by_car(RawTables(spark, root).lap_times).select(*LAP_COLUMNS), path)
+    write_parquet(laps_by_car(RawTables(spark, root).lap_times).select(*_lap_columns()), path)
     return read_parquet(spark, path)
 
 
@@ -204,7 +205,7 @@ def write_laps_by_season(lap_times: DataFrame, races: DataFrame, path: str,
     years = races.select("raceId", F.col("year").alias("race_year"))
     if seasons is not None:
         years = years.where(F.col("race_year").isin(list(seasons)))
-    df = lap_times.join(years, "raceId").select("race_year", *LAP_COLUMNS)
+    df = lap_times.join(years, "raceId").select("race_year", *_lap_columns())
     if seasons is None:
         write_parquet(df, path, ["race_year"])
     else:

@@ -34,3 +34,28 @@ RAW_TABLES: tuple[str, ...] = ("circuits", "races", "constructors", "drivers", "
 
 def raw_schema(name: str) -> StructType:
     return StructType.fromDDL(RAW_SCHEMAS[name])
+
+
+def ddl_fields(ddl: str) -> list[tuple[str, str]]:
+    """``(name, type)`` pairs of a DDL field list, split at top-level commas (no session needed)."""
+    fields, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            name, _, dtype = ddl[start:i].strip().partition(" ")
+            fields.append((name.rstrip(":"), dtype.strip()))
+            start = i + 1
+    return fields
+
+
+def leaf_fields(ddl: str, prefix: str = "") -> list[tuple[str, str]]:
+    """All fields of a DDL field list, nested struct fields included as ``parent.child``."""
+    out = []
+    for name, dtype in ddl_fields(ddl):
+        out.append((prefix + name, dtype))
+        if dtype.upper().startswith("STRUCT<"):
+            out.extend(leaf_fields(dtype[7:-1], prefix + name + "."))
+    return out
