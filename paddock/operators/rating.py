@@ -1,0 +1,91 @@
+"""Elo ratings updated race by race through history.
+
+Ratings before a race depend on every earlier race, so the races are consumed in
+(date, race id) order. The history is cut into consecutive date ranges holding a bounded
+number of rows; each range is rated in one Pandas task that receives only its own rows
+and the current ratings of the drivers in it, then the ratings table is updated and
+checkpointed before the next range. Memory per task is bounded by the range size, not the
+history, and the ratings state stays a distributed table.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+START = 1500.0
+K = 32.0
+
+_STATE = "driverId long, rating double, races long, peak double"
+
+
+def _rate_chunk(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    rating = dict(zip(state["s_driver"], state["s_rating"]))
+    races = dict(zip(state["s_driver"], state["s_races"]))
+    peak = {d: v for d, v in zip(state["s_driver"], state["s_peak"]) if pd.notna(v)}
+    rows = rows.sort_values(["race_date", "raceId", "driverId"], kind="stable")
+    for _, race in rows.groupby(["race_date", "raceId"], sort=False):
+        ids = race["driverId"].to_numpy()
+        place = race["place"].to_numpy(dtype=float)
+        r = np.array([rating.get(d, START) for d in ids])
+        n = len(ids)
+        if n >= 2:
+            expected = 1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))
+            score = np.where(place[:, None] < place[None, :], 1.0,
+                             np.where(place[:, None] == place[None, :], 0.5, 0.0))
+            np.fill_diagonal(expected, 0.0)
+            np.fill_diagonal(score, 0.0)
+            r = r + K / (n - 1) * (score - expected).sum(axis=1)
+        for d, v in zip(ids, r):
+            rating[d] = float(v)
+            if n >= 2:
+                races[d] = races.get(d, 0) + 1
+            peak[d] = max(peak.get(d, -np.inf), float(v))
+    ids = sorted(set(rows["driverId"]))
+    return pd.DataFrame({"driverId": ids, "rating": [rating.get(d, START) for d in ids],
+                         "races": [int(races.get(d, 0)) for d in ids],
+                         "peak": [float(peak[d]) if d in peak else None for d in ids]})
+
+
+def _chunk_ranges(places: DataFrame, max_rows: int) -> list[tuple]:
+    """Consecutive date ranges of at most ``max_rows`` rows (a single date may exceed it)."""
+    per_date = places.groupBy("race_date").agg(F.count(F.lit(1)).alias("n")).orderBy("race_date")
+    ranges, lo, acc, prev = [], None, 0, None
+    for row in per_date.toLocalIterator():
+        if lo is not None and acc + row.n > max_rows:
+            ranges.append((lo, prev))
+            lo, acc = None, 0
+        if lo is None:
+            lo = row.race_date
+        acc += row.n
+        prev = row.race_date
+    if lo is not None:
+        ranges.append((lo, prev))
+    return ranges
+
+
+def elo(places: DataFrame, max_rows_per_task: int = 2_000_000) -> DataFrame:
+    """Ratings, rated races and peak rating per driver from ``(raceId, race_date, driverId, place)``.
+
+    ``peak`` is the highest rating held after any of the driver's races, or the start
+    rating when the driver has none. Rows with a NULL date take no part; their drivers keep
+    the start rating.
+    """
+    dated = places.where(F.col("race_date").isNotNull()).select("raceId", "race_date", "driverId", "place")
+    state = places.select("driverId").distinct().select(
+        "driverId", F.lit(START).alias("rating"), F.lit(0).cast("long").alias("races"),
+        F.lit(None).cast("double").alias("peak"))
+    state = state.checkpoint(eager=True)
+    for lo, hi in _chunk_ranges(dated, max_rows_per_task):
+        chunk = dated.where(F.col("race_date").between(F.lit(lo), F.lit(hi))).withColumn("_c", F.lit(0))
+        who = chunk.select("driverId").distinct()
+        current = state.join(who, "driverId").select(
+            F.col("driverId").alias("s_driver"), F.col("rating").alias("s_rating"), F.col("races").alias("s_races"),
+            F.col("peak").alias("s_peak"), F.lit(0).alias("_c"))
+        updated = (chunk.groupBy("_c").cogroup(current.groupBy("_c"))
+                   .applyInPandas(lambda rows, st: _rate_chunk(rows, st), _STATE))
+        state = (state.join(updated.select("driverId"), "driverId", "left_anti").unionByName(updated)
+                 .checkpoint(eager=True))
+    return state.withColumn("peak", F.coalesce("peak", F.lit(START)))
