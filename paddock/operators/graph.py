@@ -3,7 +3,7 @@
 Graphs are kept as memberships (node, group) rather than node pairs: two nodes are linked
 when they share a group. Every step joins memberships with the current node state and
 aggregates per group and per node, so a group of any size costs its members' rows, never
-their pairs. Each step's state is checkpointed to cut the lineage.
+their pairs. The state is checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Iterations between reliable checkpoints; in between, the state is persisted and the plan
+# grows by one step per iteration (each step reads the previous state once).
+CHECKPOINT_EVERY = 10
+
+
 def min_label_components(members: DataFrame, node: str, group: list[str], max_steps: int = 1000) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
@@ -72,33 +77,45 @@ def finish_pagerank(places: DataFrame, damping: float = 0.85, tol: float = 1e-12
     For every race and every pair where driver i's place is larger than driver j's, the
     edge i -> j gains weight 1. The edges are never built: i's out-weight is the number of
     drivers ahead of i summed over races, and the mass reaching j in a race is the suffix
-    sum of score/out-weight over the drivers placed behind j, a range window per race.
-    Drivers without out-edges spread their score evenly. Iterates until the summed absolute
-    change is below ``tol``. Returns ``(driver_id, score)``.
+    sum of score/out-weight over the drivers placed behind j, a range window per race over
+    rows kept partitioned and sorted by race. Drivers without out-edges spread their score
+    evenly. Each step is one job: the new state is persisted (and checkpointed every few
+    steps) while the same pass returns the change and the dangling mass.
+    Iterates until the summed absolute change is below ``tol``. Returns ``(driver_id, score)``.
     """
     ahead = F.rank().over(Window.partitionBy("raceId").orderBy("place")) - 1
     placed = places.where(F.col("place").isNotNull()).withColumn("_ahead", ahead)
     out_w = placed.groupBy("driverId").agg(F.sum("_ahead").alias("out_w"))
     nodes = _checkpoint(places.select("driverId").distinct().join(out_w, "driverId", "left")
                         .select("driverId", F.coalesce("out_w", F.lit(0)).cast("double").alias("out_w")))
-    n = nodes.count()
-    rows = _checkpoint(placed.select("raceId", "driverId", "place").repartition("raceId"))
-    scores = _checkpoint(nodes.select("driverId", "out_w", F.lit(1.0 / n).alias("score")))
+    n, dangling_nodes = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("out_w") == 0)).first()
+    # Race rows plus one row per driver (in a race of its own) that carries the driver's state.
+    rows = _checkpoint(
+        placed.select("raceId", "driverId", "place", F.lit(False).alias("_node"))
+        .unionByName(nodes.select((-F.col("driverId") - 1).alias("raceId"), "driverId",
+                                  F.lit(None).cast("int").alias("place"), F.lit(True).alias("_node")))
+        .repartition("raceId").sortWithinPartitions("raceId", "place"))
+    scores = nodes.select("driverId", "out_w", F.lit(1.0 / n).alias("score"))
+    dangling = dangling_nodes / n
     behind = Window.partitionBy("raceId").orderBy("place").rangeBetween(1, Window.unboundedFollowing)
-    for _ in range(max_steps):
-        share = scores.select("driverId", F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w"))
-                              .otherwise(F.lit(0.0)).alias("share"))
-        inflow = (rows.join(share, "driverId")
-                  .withColumn("_in", F.coalesce(F.sum("share").over(behind), F.lit(0.0)))
-                  .groupBy("driverId").agg(F.sum("_in").alias("inflow")))
-        dangling = (scores.agg(F.coalesce(F.sum(F.when(F.col("out_w") == 0, F.col("score"))), F.lit(0.0))
-                               .alias("_d")).withColumn("_k", F.lit(1)))
-        nxt = (scores.join(inflow, "driverId", "left").withColumn("_k", F.lit(1)).join(F.broadcast(dangling), "_k")
-               .select("driverId", "out_w", "score",
-                       (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                                                     + F.col("_d") / F.lit(n))).alias("new")))
-        nxt = _checkpoint(nxt)
-        delta = nxt.agg(F.sum(F.abs(F.col("new") - F.col("score")))).first()[0]
+    held = None
+    for step in range(1, max_steps + 1):
+        # Scores are one row per driver; the broadcast is bounded by the number of drivers.
+        state = scores.select("driverId", "out_w", "score",
+                              F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(F.lit(0.0))
+                              .alias("share"))
+        joined = rows.join(F.broadcast(state), "driverId")
+        inflow = F.when(F.col("_node"), F.lit(0.0)).otherwise(F.coalesce(F.sum("share").over(behind), F.lit(0.0)))
+        base = (1 - damping) / n + damping * dangling / n
+        nxt = (joined.withColumn("_in", inflow).groupBy("driverId")
+               .agg(F.max("out_w").alias("out_w"), F.max("score").alias("score"), F.sum("_in").alias("_in"))
+               .select("driverId", "out_w", "score", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("new")))
+        nxt = _checkpoint(nxt) if step % CHECKPOINT_EVERY == 0 else nxt.persist()
+        delta, dangling = nxt.agg(F.sum(F.abs(F.col("new") - F.col("score"))),
+                                  F.coalesce(F.sum(F.when(F.col("out_w") == 0, F.col("new"))), F.lit(0.0))).first()
+        if held is not None:
+            held.unpersist()
+        held = nxt
         scores = nxt.select("driverId", "out_w", F.col("new").alias("score"))
         if delta < tol:
             break
