@@ -26,6 +26,8 @@ def duck(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 def norm(v, digits: int = 6):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, digits)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     return v
