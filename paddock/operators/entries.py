@@ -38,11 +38,6 @@ def driver_races(entries: DataFrame) -> DataFrame:
                  F.min("constructorId").alias("constructorId")))
 
 
-def career_order(partition: str = "driverId") -> Window:
-    """Races of one driver in (date, race id) order."""
-    return Window.partitionBy(partition).orderBy("race_date", "raceId")
-
-
 def ranked(df: DataFrame, season: str, points: str, wins: str) -> DataFrame:
     """Add ``rank`` within each season by points then wins, both descending; ties share a rank."""
     w = Window.partitionBy(season).orderBy(F.col(points).desc_nulls_last(), F.col(wins).desc())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.entries import career_order, dated, driver_races, race_entries, ranked
+from paddock.operators.entries import dated, driver_races, race_entries, ranked
+from paddock.operators.sequences import positions, trailing
 from paddock.sources.readers import RawTables
 
 def _pts0():
@@ -89,12 +90,16 @@ def by_nationality(entries: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def form(entries: DataFrame, races_back: int = 5) -> DataFrame:
-    """Mean race points over each driver's latest ``races_back`` races up to each race."""
-    per_race = driver_races(dated(entries))
-    w = career_order().rowsBetween(-(races_back - 1), Window.currentRow)
-    return per_race.select(F.col("driverId").alias("driver_id"), F.col("raceId").alias("race_id"), "race_date",
-                           F.count(F.lit(1)).over(w).cast("int").alias("races_in_window"),
-                           F.avg("race_points").over(w).alias("form_points"))
+    """Mean race points over each driver's latest ``races_back`` races up to each race.
+
+    Careers are numbered per calendar year with year offsets, and each race is sent to the
+    positions whose trailing window holds it, so the hot driver's career is spread over
+    many tasks.
+    """
+    per_race = positions(driver_races(dated(entries)), "driverId", "race_date", "raceId")
+    windows = trailing(per_race, "driverId", "seq", "race_points", races_back)
+    return windows.select(F.col("driverId").alias("driver_id"), F.col("raceId").alias("race_id"), "race_date",
+                          F.col("_n").cast("int").alias("races_in_window"), F.col("_mean").alias("form_points"))
 
 
 def title_clinches(entries: DataFrame, races: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name
-from paddock.operators.entries import career_order, dated, driver_races, race_entries
+from paddock.operators.entries import dated, driver_races, race_entries
+from paddock.operators.sequences import positions, previous_value, running_sum
 from paddock.sources.readers import RawTables
 
 def _pts0():
@@ -68,40 +69,42 @@ def reliability(entries: DataFrame) -> DataFrame:
 def streaks(entries: DataFrame) -> DataFrame:
     """Longest run of consecutive race wins per driver, with its first and last race.
 
-    Gaps and islands: a running count of non-wins labels each run of wins; runs are then
-    summarised with ordinary aggregates, and the earliest longest run is picked by ordering
-    (length descending, start ascending) inside one aggregate.
+    Gaps and islands over each career in (date, race) order: the running count of races not
+    won labels each run of wins; runs are summarised with ordinary aggregates and the
+    earliest longest run is the smallest (-length, start) pair. Careers are numbered per
+    calendar year with year offsets, so no career is processed in a single task.
     """
-    races = driver_races(dated(entries))
-    w = career_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    labelled = (races.withColumn("_seq", F.row_number().over(career_order()))
-                .withColumn("_run", F.sum(F.when(F.col("won"), 0).otherwise(1)).over(w)))
+    races = driver_races(dated(entries)).withColumn("_lost", F.when(F.col("won"), 0).otherwise(1))
+    labelled = running_sum(positions(races, "driverId", "race_date", "raceId"),
+                           "driverId", "race_date", "raceId", "_lost", "_run")
     runs = (labelled.where("won").groupBy("driverId", "_run")
-            .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_seq", "raceId")).alias("s"),
-                 F.max(F.struct("_seq", "raceId")).alias("e")))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("seq", "raceId")).alias("s"),
+                 F.max(F.struct("seq", "raceId")).alias("e")))
     best = (runs.groupBy("driverId")
-            .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("s._seq").alias("seq"),
+            .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("s.seq").alias("seq"),
                                 F.col("s.raceId").alias("start"), F.col("e.raceId").alias("end"))).alias("b")))
     return best.select(F.col("driverId").alias("driver_id"), (-F.col("b.neg")).cast("int").alias("longest_streak"),
                        F.col("b.start").alias("start_race_id"), F.col("b.end").alias("end_race_id"))
 
 
 def spells(entries: DataFrame) -> DataFrame:
-    """Each driver's career as runs of consecutive races for the same constructor."""
-    races = driver_races(dated(entries.where(F.col("constructorId").isNotNull())))
-    order = career_order()
-    changed = F.coalesce(F.lag("constructorId").over(order) != F.col("constructorId"), F.lit(True))
-    run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    labelled = (races.withColumn("_new", changed.cast("int"))
-                .withColumn("spell", F.sum("_new").over(run).cast("int"))
-                .withColumn("_seq", F.row_number().over(order)))
+    """Each driver's career as runs of consecutive races for the same constructor.
+
+    A race starts a new spell when its team differs from the previous race's (an equality
+    join on the career position); spells are numbered by a running sum of those starts.
+    """
+    races = positions(driver_races(dated(entries.where(F.col("constructorId").isNotNull()))),
+                      "driverId", "race_date", "raceId")
+    flagged = previous_value(races, "driverId", "seq", "constructorId", "_prev").withColumn(
+        "_new", F.coalesce((F.col("_prev") != F.col("constructorId")).cast("int"), F.lit(1)))
+    labelled = running_sum(flagged, "driverId", "race_date", "raceId", "_new", "spell")
     return (labelled.groupBy("driverId", "spell")
             .agg(F.first("constructorId").alias("constructor_id"),
-                 F.min(F.struct("_seq", "raceId")).raceId.alias("first_race_id"),
-                 F.max(F.struct("_seq", "raceId")).raceId.alias("last_race_id"),
+                 F.min(F.struct("seq", "raceId")).raceId.alias("first_race_id"),
+                 F.max(F.struct("seq", "raceId")).raceId.alias("last_race_id"),
                  F.count(F.lit(1)).alias("races"))
-            .select(F.col("driverId").alias("driver_id"), "spell", "constructor_id", "first_race_id", "last_race_id",
-                    "races"))
+            .select(F.col("driverId").alias("driver_id"), F.col("spell").cast("int").alias("spell"), "constructor_id",
+                    "first_race_id", "last_race_id", "races"))
 
 
 def venues(races: DataFrame, circuits: DataFrame, results: DataFrame) -> DataFrame:
