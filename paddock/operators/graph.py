@@ -16,9 +16,6 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Iterations between reliable checkpoints; in between, the state is persisted and the plan
-# grows by one step per iteration (each step reads the previous state once).
-CHECKPOINT_EVERY = 10
 
 
 def min_label_components(members: DataFrame, node: str, group: list[str], max_steps: int = 1000) -> DataFrame:
@@ -79,8 +76,8 @@ def finish_pagerank(places: DataFrame, damping: float = 0.85, tol: float = 1e-12
     drivers ahead of i summed over races, and the mass reaching j in a race is the suffix
     sum of score/out-weight over the drivers placed behind j, a range window per race over
     rows kept partitioned and sorted by race. Drivers without out-edges spread their score
-    evenly. Each step is one job: the new state is persisted (and checkpointed every few
-    steps) while the same pass returns the change and the dangling mass.
+    evenly. Each step checkpoints the new state (re-analysing a growing plan costs more than
+    the write), then one small job returns the change and the dangling mass.
     Iterates until the summed absolute change is below ``tol``. Returns ``(driver_id, score)``.
     """
     ahead = F.rank().over(Window.partitionBy("raceId").orderBy("place")) - 1
@@ -98,8 +95,7 @@ def finish_pagerank(places: DataFrame, damping: float = 0.85, tol: float = 1e-12
     scores = nodes.select("driverId", "out_w", F.lit(1.0 / n).alias("score"))
     dangling = dangling_nodes / n
     behind = Window.partitionBy("raceId").orderBy("place").rangeBetween(1, Window.unboundedFollowing)
-    held = None
-    for step in range(1, max_steps + 1):
+    for _ in range(max_steps):
         # Scores are one row per driver; the broadcast is bounded by the number of drivers.
         state = scores.select("driverId", "out_w", "score",
                               F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(F.lit(0.0))
@@ -110,12 +106,9 @@ def finish_pagerank(places: DataFrame, damping: float = 0.85, tol: float = 1e-12
         nxt = (joined.withColumn("_in", inflow).groupBy("driverId")
                .agg(F.max("out_w").alias("out_w"), F.max("score").alias("score"), F.sum("_in").alias("_in"))
                .select("driverId", "out_w", "score", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("new")))
-        nxt = _checkpoint(nxt) if step % CHECKPOINT_EVERY == 0 else nxt.persist()
+        nxt = _checkpoint(nxt)
         delta, dangling = nxt.agg(F.sum(F.abs(F.col("new") - F.col("score"))),
                                   F.coalesce(F.sum(F.when(F.col("out_w") == 0, F.col("new"))), F.lit(0.0))).first()
-        if held is not None:
-            held.unpersist()
-        held = nxt
         scores = nxt.select("driverId", "out_w", F.col("new").alias("score"))
         if delta < tol:
             break
