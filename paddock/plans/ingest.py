@@ -107,7 +107,7 @@ def ingest(spark: SparkSession, lake: Lake, dataset: str, data_source: str | Non
     raw = read_raw(spark, f"{lake.raw.rstrip('/')}/{spec.file}", dataset, **reader_options)
     out = to_processed(raw, dataset, data_source, at)
     path = lake.processed_path(dataset)
-    write_parquet(out, path, spec.partition_by or None)
+    write_parquet(out, path, spec.partition_by or None, cluster_by=["race_id"] if spec.partition_by else None)
     return readers.read_parquet(spark, path).select(*out.columns)
 
 

@@ -207,9 +207,9 @@ def write_laps_by_season(lap_times: DataFrame, races: DataFrame, path: str,
         years = years.where(F.col("race_year").isin(list(seasons)))
     df = lap_times.join(years, "raceId").select("race_year", *_lap_columns())
     if seasons is None:
-        write_parquet(df, path, ["race_year"])
+        write_parquet(df, path, ["race_year"], cluster_by=["race_id", "driver_id"])
     else:
-        replace_partitions(df, path, ["race_year"])
+        replace_partitions(df, path, ["race_year"], cluster_by=["race_id", "driver_id"])
 
 
 def lap_times_by_season(spark: SparkSession, root: str, reload_season: int = 2020,

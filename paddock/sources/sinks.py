@@ -5,22 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _clustered(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None) -> DataFrame:
+    """Range-partition rows on the folder keys (then ``cluster_by``) before a partitioned write.
+
+    Each task then holds a contiguous key range and writes a file into one or two folders,
+    instead of every task writing a small file into every folder; a large key value spreads
+    over several tasks because the range also covers ``cluster_by``.
+    """
+    return df.repartitionByRange(*partition_by, *(cluster_by or []))
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "overwrite", cluster_by: list[str] | None = None) -> None:
     """Replace a Parquet folder with ``df``; a rerun adds no rows.
 
     With ``partition_by`` there is one folder per key value, and overwrite is static: every
     earlier partition is removed, not only those present in ``df``.
     """
+    if partition_by:
+        df = _clustered(df, partition_by, cluster_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
+                       cluster_by: list[str] | None = None) -> None:
     """Overwrite only the partitions carried by ``df``; all other partition folders stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_clustered(df, partition_by, cluster_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
