@@ -49,7 +49,7 @@ def duration_ms(text: Column | str) -> Column:
     t = _col(text)
 
     def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(t, pattern, idx).cast("bigint")
+        return F.regexp_extract(t, pattern, idx).try_cast("bigint")
 
     hms = part(_HMS, 1) * 3_600_000 + part(_HMS, 2) * 60_000 + part(_HMS, 3) * 1000 + part(_HMS, 4)
     ms = part(_MS, 1) * 60_000 + part(_MS, 2) * 1000 + part(_MS, 3)

@@ -8,7 +8,9 @@ their pairs. The state is checkpointed to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -16,6 +18,26 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Largest node count whose state (four numbers per node) is broadcast to every task; the
+# count is measured exactly before iterating, so above it the state is shuffle-joined.
+BROADCAST_NODES = 2_000_000
+
+
+@contextmanager
+def _static_plans(spark: SparkSession):
+    """Plan each step once, without adaptive re-planning, and restore the setting afterwards.
+
+    Every step of an iteration has the same small shape (pre-partitioned rows, an explicit
+    broadcast of the state, one aggregate), so adaptive execution only adds per-stage work.
+    """
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 
 
 def min_label_components(members: DataFrame, node: str, group: list[str], max_steps: int = 1000) -> DataFrame:
@@ -95,21 +117,21 @@ def finish_pagerank(places: DataFrame, damping: float = 0.85, tol: float = 1e-12
     scores = nodes.select("driverId", "out_w", F.lit(1.0 / n).alias("score"))
     dangling = dangling_nodes / n
     behind = Window.partitionBy("raceId").orderBy("place").rangeBetween(1, Window.unboundedFollowing)
-    for _ in range(max_steps):
-        # Scores are one row per driver; the broadcast is bounded by the number of drivers.
-        state = scores.select("driverId", "out_w", "score",
-                              F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(F.lit(0.0))
-                              .alias("share"))
-        joined = rows.join(F.broadcast(state), "driverId")
-        inflow = F.when(F.col("_node"), F.lit(0.0)).otherwise(F.coalesce(F.sum("share").over(behind), F.lit(0.0)))
-        base = (1 - damping) / n + damping * dangling / n
-        nxt = (joined.withColumn("_in", inflow).groupBy("driverId")
-               .agg(F.max("out_w").alias("out_w"), F.max("score").alias("score"), F.sum("_in").alias("_in"))
-               .select("driverId", "out_w", "score", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("new")))
-        nxt = _checkpoint(nxt)
-        delta, dangling = nxt.agg(F.sum(F.abs(F.col("new") - F.col("score"))),
-                                  F.coalesce(F.sum(F.when(F.col("out_w") == 0, F.col("new"))), F.lit(0.0))).first()
-        scores = nxt.select("driverId", "out_w", F.col("new").alias("score"))
-        if delta < tol:
-            break
+    with _static_plans(places.sparkSession):
+        for _ in range(max_steps):
+            state = scores.select("driverId", "out_w", "score",
+                                  F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(F.lit(0.0))
+                                  .alias("share"))
+            joined = rows.join(F.broadcast(state) if n <= BROADCAST_NODES else state, "driverId")
+            inflow = F.when(F.col("_node"), F.lit(0.0)).otherwise(F.coalesce(F.sum("share").over(behind), F.lit(0.0)))
+            base = (1 - damping) / n + damping * dangling / n
+            nxt = (joined.withColumn("_in", inflow).groupBy("driverId")
+                   .agg(F.max("out_w").alias("out_w"), F.max("score").alias("score"), F.sum("_in").alias("_in"))
+                   .select("driverId", "out_w", "score", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("new")))
+            nxt = _checkpoint(nxt)
+            delta, dangling = nxt.agg(F.sum(F.abs(F.col("new") - F.col("score"))),
+                                      F.coalesce(F.sum(F.when(F.col("out_w") == 0, F.col("new"))), F.lit(0.0))).first()
+            scores = nxt.select("driverId", "out_w", F.col("new").alias("score"))
+            if delta < tol:
+                break
     return scores.select(F.col("driverId").alias("driver_id"), "score")

@@ -16,8 +16,8 @@ _LAP = r"^([0-9]{1,2}):([0-9]{2})\.([0-9]{3})$"
 def lap_ms(text: Column | str) -> Column:
     """A ``m:ss.mmm`` lap time in milliseconds; NULL for NULL, empty, marker or unreadable text."""
     t = F.col(text) if isinstance(text, str) else text
-    val = (F.regexp_extract(t, _LAP, 1).cast("bigint") * 60_000 + F.regexp_extract(t, _LAP, 2).cast("bigint") * 1000
-           + F.regexp_extract(t, _LAP, 3).cast("bigint"))
+    val = (F.regexp_extract(t, _LAP, 1).try_cast("bigint") * 60_000 + F.regexp_extract(t, _LAP, 2).try_cast("bigint") * 1000
+           + F.regexp_extract(t, _LAP, 3).try_cast("bigint"))
     return F.when(t.rlike(_LAP), val)
 
 
