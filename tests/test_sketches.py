@@ -1,6 +1,5 @@
 """Estimates against exact answers computed by DuckDB and pandas."""
 
-import os
 
 import duckdb
 import numpy as np
