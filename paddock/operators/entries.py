@@ -12,12 +12,14 @@ def race_entries(results: DataFrame, races: DataFrame) -> DataFrame:
     """One row per distinct ``resultId`` whose race is known, with the race's season and date.
 
     Adds ``race_year``, ``race_date``, ``round``, ``circuitid``, ``race_name`` and ``place``
-    (``positionOrder`` read as a number). Results of unknown races drop out.
+    (``positionOrder`` read as a number). Results of unknown races drop out. Copies of a
+    result share its race, so results are partitioned once by race: the de-duplication on
+    (race, result) and a shuffled join on the race both use that one shuffle.
     """
     race_cols = races.select("raceId", F.col("year").alias("race_year"), F.col("date").alias("race_date"),
                              "round", "circuitid", F.col("name").alias("race_name"))
-    return (results.dropDuplicates(["resultId"]).join(race_cols, "raceId")
-            .withColumn("place", place_number("positionOrder")))
+    unique = results.repartition("raceId").dropDuplicates(["raceId", "resultId"])
+    return unique.join(race_cols, "raceId").withColumn("place", place_number("positionOrder"))
 
 
 def dated(entries: DataFrame) -> DataFrame:
