@@ -9,6 +9,7 @@ is trimmed, re-cased, de-duplicated or turned from marker to NULL.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -161,8 +162,13 @@ def ingest_all(spark: SparkSession, lake: Lake, data_source: str | None = "",
     replaces every table.
     """
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    for name in RAW_TABLES:
-        ingest(spark, lake, name, data_source if name in LABELLED else None, at)
+    # The loads are independent; submitting them from threads runs their Spark jobs side by
+    # side, so small tables do not leave the cluster idle. Any failure is raised here.
+    with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+        loads = [pool.submit(ingest, spark, lake, name, data_source if name in LABELLED else None, at)
+                 for name in RAW_TABLES]
+        for load in loads:
+            load.result()
     return row_counts(spark, {n: lake.processed_path(n) for n in RAW_TABLES})
 
 

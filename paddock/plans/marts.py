@@ -8,6 +8,7 @@ season. Standings read the published race results, so the three tables form one
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from paddock.lake import Lake
 from paddock.plans.ingest import to_processed
 from paddock.session import scratch_path
 from paddock.sources.readers import RawTables
-from paddock.sources.sinks import publish_table
+from paddock.sources.sinks import create_database, publish_table
 
 RACE_RESULTS_COLUMNS = ["race_year", "race_date", "race_name", "track_venue", "driver_name",
                         "driver_nationality", "driver_number", "team", "grid", "fastest_lap",
@@ -105,13 +106,14 @@ def publish_race_results(spark: SparkSession, lake: Lake, processed: dict[str, D
 def publish_standings(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """Build both standings from the published race results and publish them."""
     rr = spark.read.parquet(lake.presentation_path("race_results"))
-    return {
-        "driver_standings": publish_table(spark, driver_standings_frame(rr), lake.presentation_db,
-                                          lake.presentation, "driver_standings"),
-        "constructors_standings": publish_table(spark, constructors_standings_frame(rr),
-                                                lake.presentation_db, lake.presentation,
-                                                "constructors_standings"),
-    }
+    create_database(spark, lake.presentation_db, lake.presentation)
+    frames = {"driver_standings": driver_standings_frame(rr),
+              "constructors_standings": constructors_standings_frame(rr)}
+    # Both tables read the same input and are independent, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(publish_table, spark, df, lake.presentation_db, lake.presentation, name)
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def _processed_from_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
