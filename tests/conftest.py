@@ -28,6 +28,6 @@ def spark():
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paddock-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
