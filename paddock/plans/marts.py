@@ -103,13 +103,16 @@ def publish_race_results(spark: SparkSession, lake: Lake, processed: dict[str, D
     return publish_table(spark, df, lake.presentation_db, lake.presentation, "race_results")
 
 
-def publish_standings(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
-    """Build both standings from the published race results and publish them."""
+STANDINGS = {"driver_standings": driver_standings_frame, "constructors_standings": constructors_standings_frame}
+
+
+def publish_standings(spark: SparkSession, lake: Lake,
+                      tables: tuple[str, ...] = ("driver_standings", "constructors_standings")) -> dict[str, DataFrame]:
+    """Build standings tables from the published race results and publish them."""
     rr = spark.read.parquet(lake.presentation_path("race_results"))
     create_database(spark, lake.presentation_db, lake.presentation)
-    frames = {"driver_standings": driver_standings_frame(rr),
-              "constructors_standings": constructors_standings_frame(rr)}
-    # Both tables read the same input and are independent, so their jobs run side by side.
+    frames = {name: STANDINGS[name](rr) for name in tables}
+    # The tables read the same input and are independent, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
         futures = {name: pool.submit(publish_table, spark, df, lake.presentation_db, lake.presentation, name)
                    for name, df in frames.items()}
@@ -137,13 +140,13 @@ def race_results(spark: SparkSession, root: str) -> DataFrame:
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
     """Publish race results, then the driver standings read from them (all seasons)."""
     lake, _ = _published_race_results(spark, root)
-    return publish_standings(spark, lake)["driver_standings"]
+    return publish_standings(spark, lake, ("driver_standings",))["driver_standings"]
 
 
 def constructors_standings(spark: SparkSession, root: str) -> DataFrame:
     """Publish race results, then the team standings read from them (all seasons)."""
     lake, _ = _published_race_results(spark, root)
-    return publish_standings(spark, lake)["constructors_standings"]
+    return publish_standings(spark, lake, ("constructors_standings",))["constructors_standings"]
 
 
 def race_classification(spark: SparkSession, root: str, race_year: int = 2020,
