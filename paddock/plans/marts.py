@@ -149,10 +149,27 @@ def constructors_standings(spark: SparkSession, root: str) -> DataFrame:
     return publish_standings(spark, lake, ("constructors_standings",))["constructors_standings"]
 
 
+def season_finale(races: DataFrame, race_year: int) -> DataFrame:
+    """One row: the name of the season's last race by date (then race id)."""
+    return (races.where((F.col("year") == race_year) & F.col("date").isNotNull())
+            .orderBy(F.col("date").desc(), F.col("raceId").desc()).limit(1)
+            .select(F.col("name").alias("race_name")))
+
+
 def race_classification(spark: SparkSession, root: str, race_year: int = 2020,
-                        race_name: str = "Abu Dhabi Grand Prix") -> DataFrame:
-    """The race preview: one race of the published race results, ordered by points then grid."""
-    return race_classification_frame(race_results(spark, root), race_year, race_name)
+                        race_name: str | None = None) -> DataFrame:
+    """The race preview: one race of the published race results, ordered by points then grid.
+
+    Without ``race_name`` the season's final race is shown; its name is joined in as a
+    one-row table rather than fetched to the driver.
+    """
+    rr = race_results(spark, root)
+    if race_name is not None:
+        return race_classification_frame(rr, race_year, race_name)
+    finale = season_finale(RawTables(spark, root).races, race_year)
+    return (rr.where(F.col("race_year") == race_year).join(F.broadcast(finale), "race_name")
+            .select(*RACE_RESULTS_COLUMNS)
+            .orderBy(F.col("points").desc_nulls_last(), F.col("grid").asc_nulls_first()))
 
 
 def driver_season_standings(spark: SparkSession, root: str, race_year: int = 2020) -> DataFrame:

@@ -63,7 +63,8 @@ def test_published_tables_live_under_the_lake(spark, sf):
 
 
 def test_classification_order(spark, sf):
-    rows = marts.race_classification(spark, sf, 2020, "Abu Dhabi Grand Prix").collect()
+    rows = marts.race_classification(spark, sf, 2020).collect()
+    assert rows and len({r.race_name for r in rows}) == 1
     keys = [(-(r.points if r.points is not None else float("-inf")),
              r.grid if r.grid is not None else -10**9) for r in rows]
     assert keys == sorted(keys)
