@@ -117,15 +117,25 @@ def _profile(docs: DataFrame, ranges: int) -> DataFrame:
 
 
 def _seen_elsewhere(table: pa.Table) -> pa.Table:
-    """How many of each document's shingles in one range also came from another task's documents."""
+    """For each task, its documents once for every shingle of this range that another task's documents have too."""
     tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), "<u4")
     owners = [np.frombuffer(x, "<i4").astype(np.int64) for x in table["owners"].to_pylist()]
     refs = np.concatenate([np.where(x < (1 << 24) - 1, x + flush, -1) for x, flush in zip(owners, table["ref"].to_pylist(), strict=True)])
     order = np.argsort(tokens)
     tokens, refs = tokens[order], refs[order]
     new = np.concatenate([[True], tokens[1:] != tokens[:-1], [True]])
-    ref, count = np.unique(refs[~(new[:-1] & new[1:]) & (refs >= 0)], return_counts=True)
-    return pa.table({"ref": ref.astype(np.int64), "there": count.astype(np.int64)})
+    refs = np.sort(refs[~(new[:-1] & new[1:]) & (refs >= 0)])
+    ends = np.searchsorted(refs, (flushes := np.unique(refs >> 24 << 24)) + (1 << 24))
+    own = [refs[a:b] - flush for flush, a, b in zip(flushes.tolist(), [0, *ends[:-1]], ends, strict=True)] if len(flushes) else []
+    return pa.table({"flush": pa.array(flushes, pa.int64()), "seen": pa.array([x.astype("<i4").tobytes() for x in own], pa.binary())})
+
+
+def _in_play(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
+    """The sets of one task of which enough shingles also occur in other sets for a link to be possible."""
+    place = docs["ref"].to_numpy() & ((1 << 24) - 1)
+    there = sum((np.bincount(np.frombuffer(x, "<i4"), minlength=1 + place.max(initial=0)) for x in elsewhere["seen"].to_pylist()), np.zeros(1 + place.max(initial=0), np.int64))
+    enough = docs["here"].to_numpy() + there[place] >= np.maximum(1, 0.24 * docs["n_shingles"].to_numpy())
+    return pa.table({"node": docs["node"].filter(pa.array(enough))})
 
 
 def _first_shingles(docs: DataFrame) -> DataFrame:
@@ -186,12 +196,11 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
 
 def _linked(table: pa.Table) -> pa.Table:
     """The sets of one group that link to others in it, each with the smallest node it reaches there."""
-    nodes = np.array(table["node"].to_pylist(), np.int64)
-    order = np.argsort(nodes)
+    nodes, order = np.unique(table["node"].to_numpy(), return_index=True)
     own = table["own"].to_pylist()
     label = linked_sets([np.frombuffer(own[i], np.uint64) for i in order])
     kept = np.bincount(label, minlength=len(label))[label] > 1
-    return pa.table({"node": nodes[order][kept], "bunch": nodes[order][label[kept]]})
+    return pa.table({"node": nodes[kept], "bunch": nodes[label[kept]]})
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -207,16 +216,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     _profile(docs, max(16, docs.count() // DOCUMENTS_PER_RANGE)).write.parquet(path)
     rows = spark.read.parquet(path)
     each = rows.where("part is null and n_shingles > 0").select("doc_id", "node", "n_shingles", "ref", "here")
-    there = rows.where("part is not null").select("part", "ref", "tokens", "owners").groupBy("part").applyInArrow(_seen_elsewhere, "ref long, there long")
-    there = there.groupBy("ref").agg(F.sum("there").alias("there"))
-    in_play = (each.join(there, "ref", "left").where(F.col("here") + F.coalesce("there", F.lit(0)) >= F.greatest(F.lit(1), 0.24 * F.col("n_shingles")))
-               .select("node").distinct())
+    seen = rows.where("part is not null").select("part", "ref", "tokens", "owners").groupBy("part").applyInArrow(_seen_elsewhere, "flush long, seen binary")
+    own = each.select(F.shiftleft(F.shiftright("ref", 24), 24).alias("flush"), "ref", "node", "n_shingles", "here")
+    in_play = own.groupBy("flush").cogroup(seen.groupBy("flush")).applyInArrow(_in_play, "node long").distinct()
     nodes = each.groupBy("node").agg(F.min("doc_id").alias("first_doc")).checkpoint()
 
     sets = _first_shingles(docs.select("doc_id", "text").join(
-        nodes.join(in_play, "node").select("node", F.col("first_doc").alias("doc_id")), "doc_id")).dropDuplicates(["node"]).checkpoint()
-    first = sets.select("node", F.explode("first").alias("shingle"))
-    heads = first.groupBy("shingle").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        nodes.join(in_play, "node").select("node", F.col("first_doc").alias("doc_id")), "doc_id")).checkpoint()
+    first = sets.select("node", (F.octet_length("own") / 8).alias("n"), F.posexplode("first").alias("place", "shingle"))
+    # The smaller of two linked sets has their first common shingle in its first ninth.
+    heads = (first.groupBy("shingle").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.min(9 * F.col("place") - F.col("n")).alias("early"))
+             .where("last > head and early <= 0").select("shingle", "head"))
     routes = first.join(heads, "shingle").select("head", "node").distinct()
     blocks = routes.groupBy("head").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
