@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def map_texts(docs: DataFrame, make: Callable[[dict[str, list]], dict[str, object]], schema: str, *columns: str,
@@ -16,11 +18,13 @@ def map_texts(docs: DataFrame, make: Callable[[dict[str, list]], dict[str, objec
     ``schema``. Only the named columns are read, so further columns of the table never clash.
     """
 
+    kinds = {f.name: f.type for f in to_arrow_schema(StructType.fromDDL(schema))}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {c: batch.column(c).to_pylist() for c in columns} | {"text": [t or "" for t in batch.column(text).to_pylist()]}
             made = make(rows)
-            yield pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in made.items()})
+            yield pa.RecordBatch.from_arrays([v if isinstance(v, pa.Array) else pa.array(v, kinds[k]) for k, v in made.items()], list(made))
 
     return docs.select(*columns, text).mapInArrow(run, schema)
 
