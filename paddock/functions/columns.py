@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 MISSING_MARKER = "\\N"
 
 # Race start times are exactly two-digit hours, minutes and seconds.
-_CLOCK = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_CLOCK = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# Duration texts accepted by duration_ms: h:mm:ss.mmm, m:ss.mmm or mm:ss.mmm, ss.mmm or s.mmm.
-_HMS = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})\.([0-9]{3})$"
-_MS = r"^([0-9]{1,2}):([0-9]{2})\.([0-9]{3})$"
-_S = r"^([0-9]{1,2})\.([0-9]{3})$"
+# Duration texts accepted by duration_ms: h:mm:ss.mmm (one hour digit), m:ss.mmm or mm:ss.mmm, ss.mmm or s.mmm.
+_HMS = r"^([0-9]):([0-9]{2}):([0-9]{2})\.([0-9]{3})\z"
+_MS = r"^([0-9]{1,2}):([0-9]{2})\.([0-9]{3})\z"
+_S = r"^([0-9]{1,2})\.([0-9]{3})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -8,9 +8,7 @@ their pairs. The state is checkpointed to cut the lineage.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -18,29 +16,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Largest node count whose state (four numbers per node) is broadcast to every task; the
-# count is measured exactly before iterating, so above it the state is shuffle-joined.
-BROADCAST_NODES = 2_000_000
-
-
-@contextmanager
-def _static_plans(spark: SparkSession):
-    """Plan each step once, without adaptive re-planning, and restore the setting afterwards.
-
-    Every step of an iteration has the same small shape (pre-partitioned rows, an explicit
-    broadcast of the state, one aggregate), so adaptive execution only adds per-stage work.
-    """
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
-
-
-
-
-def min_label_components(members: DataFrame, node: str, group: list[str], max_steps: int = 1000) -> DataFrame:
+def min_label_components(members: DataFrame, node: str, group: list[str]) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
     Returns ``(node, component)`` where ``component`` is the smallest node id reachable.
@@ -50,7 +26,7 @@ def min_label_components(members: DataFrame, node: str, group: list[str], max_st
     """
     members = _checkpoint(members.select(node, *group).distinct())
     labels = _checkpoint(members.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_steps):
+    while True:
         group_min = members.join(labels, node).groupBy(*group).agg(F.min("label").alias("glabel"))
         node_min = members.join(group_min, group).groupBy(node).agg(F.min("glabel").alias("new"))
         nxt = (labels.join(node_min, node, "left")
@@ -60,11 +36,10 @@ def min_label_components(members: DataFrame, node: str, group: list[str], max_st
         changed = nxt.where("_changed").limit(1).count()
         labels = nxt.drop("_changed")
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
-def hops_from(members: DataFrame, node: str, group: list[str], source, max_steps: int = 10_000) -> DataFrame:
+def hops_from(members: DataFrame, node: str, group: list[str], source) -> DataFrame:
     """Fewest links from ``source`` to every reachable node (breadth-first search).
 
     The frontier expands through groups not yet used; nodes already reached keep their
@@ -75,7 +50,7 @@ def hops_from(members: DataFrame, node: str, group: list[str], source, max_steps
     visited = frontier.withColumn("hops", F.lit(0))
     used = None
     step = 0
-    while frontier.limit(1).count() > 0 and step < max_steps:
+    while frontier.limit(1).count() > 0:
         step += 1
         groups = members.join(frontier, node).select(*group).distinct()
         if used is not None:
@@ -89,8 +64,7 @@ def hops_from(members: DataFrame, node: str, group: list[str], source, max_steps
     return visited.withColumn("hops", F.col("hops").cast("int"))
 
 
-def finish_pagerank(places: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                    max_steps: int = 10_000) -> DataFrame:
+def finish_pagerank(places: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank over "finished behind" edges, from ``(raceId, driverId, place)`` rows.
 
     For every race and every pair where driver i's place is larger than driver j's, the
@@ -98,8 +72,8 @@ def finish_pagerank(places: DataFrame, damping: float = 0.85, tol: float = 1e-12
     drivers ahead of i summed over races, and the mass reaching j in a race is the suffix
     sum of score/out-weight over the drivers placed behind j, a range window per race over
     rows kept partitioned and sorted by race. Drivers without out-edges spread their score
-    evenly. Each step checkpoints the new state (re-analysing a growing plan costs more than
-    the write), then one small job returns the change and the dangling mass.
+    evenly. Each step is one job: it checkpoints the new state and observes the change and the
+    dangling mass on the way.
     Iterates until the summed absolute change is below ``tol``. Returns ``(driver_id, score)``.
     """
     ahead = F.rank().over(Window.partitionBy("raceId").orderBy("place")) - 1
@@ -114,24 +88,24 @@ def finish_pagerank(places: DataFrame, damping: float = 0.85, tol: float = 1e-12
         .unionByName(nodes.select((-F.col("driverId") - 1).alias("raceId"), "driverId",
                                   F.lit(None).cast("int").alias("place"), F.lit(True).alias("_node")))
         .repartition("raceId").sortWithinPartitions("raceId", "place"))
-    scores = nodes.select("driverId", "out_w", F.lit(1.0 / n).alias("score"))
-    dangling = dangling_nodes / n
+    scores = nodes.select("driverId", "out_w", F.lit(1.0 / max(n, 1)).alias("score"))
+    dangling = dangling_nodes / max(n, 1)
     behind = Window.partitionBy("raceId").orderBy("place").rangeBetween(1, Window.unboundedFollowing)
-    with _static_plans(places.sparkSession):
-        for _ in range(max_steps):
-            state = scores.select("driverId", "out_w", "score",
-                                  F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(F.lit(0.0))
-                                  .alias("share"))
-            joined = rows.join(F.broadcast(state) if n <= BROADCAST_NODES else state, "driverId")
-            inflow = F.when(F.col("_node"), F.lit(0.0)).otherwise(F.coalesce(F.sum("share").over(behind), F.lit(0.0)))
-            base = (1 - damping) / n + damping * dangling / n
-            nxt = (joined.withColumn("_in", inflow).groupBy("driverId")
-                   .agg(F.max("out_w").alias("out_w"), F.max("score").alias("score"), F.sum("_in").alias("_in"))
-                   .select("driverId", "out_w", "score", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("new")))
-            nxt = _checkpoint(nxt)
-            delta, dangling = nxt.agg(F.sum(F.abs(F.col("new") - F.col("score"))),
-                                      F.coalesce(F.sum(F.when(F.col("out_w") == 0, F.col("new"))), F.lit(0.0))).first()
-            scores = nxt.select("driverId", "out_w", F.col("new").alias("score"))
-            if delta < tol:
-                break
+    change = F.sum(F.abs(F.col("new") - F.col("score")))
+    stranded = F.coalesce(F.sum(F.when(F.col("out_w") == 0, F.col("new"))), F.lit(0.0))
+    while n:
+        share = F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(F.lit(0.0))
+        joined = rows.join(scores.select("driverId", "out_w", "score", share.alias("share")), "driverId")
+        inflow = F.when(F.col("_node"), F.lit(0.0)).otherwise(F.coalesce(F.sum("share").over(behind), F.lit(0.0)))
+        base = (1 - damping) / n + damping * dangling / n
+        seen = Observation()
+        state = (joined.withColumn("_in", inflow).groupBy("driverId")
+                 .agg(F.max("out_w").alias("out_w"), F.max("score").alias("score"), F.sum("_in").alias("_in"))
+                 .select("driverId", "out_w", "score", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("new"))
+                 .observe(seen, change.alias("change"), stranded.alias("dangling")))
+        state = _checkpoint(state)
+        dangling = seen.get["dangling"]
+        scores = state.select("driverId", "out_w", F.col("new").alias("score"))
+        if seen.get["change"] < tol:
+            break
     return scores.select(F.col("driverId").alias("driver_id"), "score")

@@ -12,36 +12,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "key_bucket"
+_BUCKET = "key_bucket_of_"  # followed by the number of buckets, so the table carries it
 
 
 def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _clustered(df: DataFrame, bucket: str) -> DataFrame:
+    """Rows of one bucket together, so that each is written as one file."""
+    return df.repartition(bucket)
+
+
 def write_keyed(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
     """Write ``df`` as a table partitioned by ``buckets`` hash buckets of ``key``, replacing ``path``."""
-    (df.withColumn(BUCKET, _bucket(key, buckets)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path))
+    bucket = f"{_BUCKET}{buckets}"
+    (_clustered(df.withColumn(bucket, _bucket(key, buckets)), bucket).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(bucket).parquet(path))
 
 
-def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, key: str, buckets: int = 64) -> None:
+def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, key: str) -> None:
     """Upsert ``batch`` into the keyed table at ``path``.
 
     A batch row replaces the stored row with the same key; other batch rows are inserted;
     stored rows without a batch row stay. Repeated keys inside the batch must be identical
-    copies and yield one row. ``buckets`` must match the count the table was written with.
+    copies and yield one row.
     """
-    incoming = batch.dropDuplicates([key]).withColumn(BUCKET, _bucket(key, buckets))
-    touched = incoming.select(BUCKET).distinct()
     stored = spark.read.parquet(path)
-    current = stored.join(F.broadcast(touched), BUCKET)  # bucket ids are bounded by ``buckets``
-    kept = current.join(incoming.select(key), key, "left_anti")
+    bucket = next(c for c in stored.columns if c.startswith(_BUCKET))
+    incoming = batch.dropDuplicates([key]).withColumn(bucket, _bucket(key, int(bucket.removeprefix(_BUCKET))))
+    touched = incoming.select(bucket).distinct()
+    kept = stored.join(touched, bucket).join(incoming.select(key), key, "left_anti")
     merged = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    (_clustered(merged, bucket).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(bucket).parquet(path))
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """A keyed table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    stored = spark.read.parquet(path)
+    return stored.drop(*(c for c in stored.columns if c.startswith(_BUCKET)))

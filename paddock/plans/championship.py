@@ -105,7 +105,7 @@ def form(entries: DataFrame, races_back: int = 5) -> DataFrame:
 def title_clinches(entries: DataFrame, races: DataFrame) -> DataFrame:
     """The race after which each season's drivers' title was mathematically certain.
 
-    The season's champion (rank 1 by points, then wins) is fixed from the final table.
+    The season's champion (rank 1 by points, then wins) is fixed from the final table of the dated races, the ones that are counted here.
     After race k of the season (date order) the title is certain once the champion's total
     exceeds every rival's total plus the most points still available: races left times the
     most points a single entry scored that season. Totals only grow, so the best rival
@@ -114,7 +114,7 @@ def title_clinches(entries: DataFrame, races: DataFrame) -> DataFrame:
     their last race.
     """
     e = dated(entries)
-    champs = (champions(driver_table(entries)).groupBy("race_year")
+    champs = (champions(driver_table(e)).groupBy("race_year")
               .agg(F.min("driver_id").alias("champion"), F.count(F.lit(1)).alias("_n_champs")))
     seq = (races.where(F.col("date").isNotNull())
            .select(F.col("year").alias("race_year"), "raceId", F.col("date").alias("race_date")))

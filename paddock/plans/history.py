@@ -31,7 +31,7 @@ def driver_careers(entries: DataFrame, drivers: DataFrame) -> DataFrame:
 
 def team_careers(entries: DataFrame, constructors: DataFrame) -> DataFrame:
     """Races, entries, drivers used, wins, points and active seasons per constructor id."""
-    names = F.broadcast(constructors.select("constructorId", F.col("name").alias("team")))
+    names = constructors.select("constructorId", F.col("name").alias("team"))
     agg = (entries.where(F.col("constructorId").isNotNull()).groupBy("constructorId")
            .agg(F.countDistinct("raceId").alias("races"), F.count(F.lit(1)).alias("entries"),
                 F.countDistinct("driverId").alias("drivers"), F.count_if(F.col("position") == 1).alias("wins"),
@@ -115,7 +115,7 @@ def venues(races: DataFrame, circuits: DataFrame, results: DataFrame) -> DataFra
     wins = (results.where(F.col("position") == 1).dropDuplicates(["resultId"])
             .join(races.select("raceId", F.col("circuitid").alias("circuit_id")), "raceId")
             .groupBy("circuit_id").agg(F.countDistinct("driverId").alias("distinct_winners")))
-    names = F.broadcast(circuits.select(F.col("circuitId").alias("circuit_id"), F.col("name").alias("circuit_name")))
+    names = circuits.select(F.col("circuitId").alias("circuit_id"), F.col("name").alias("circuit_name"))
     return (held.join(names, "circuit_id", "left").join(wins, "circuit_id", "left")
             .select("circuit_id", "circuit_name", "races", "first_season", "last_season",
                     F.coalesce(F.col("distinct_winners"), F.lit(0)).cast("bigint").alias("distinct_winners")))
@@ -164,7 +164,8 @@ def constructor_career_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def race_winners(spark: SparkSession, root: str) -> DataFrame:
-    return winners(_entries(RawTables(spark, root)))
+    raw = RawTables(spark, root)
+    return winners(race_entries(raw.results.where(F.col("position") == 1), raw.races))
 
 
 def grid_to_finish_gain(spark: SparkSession, root: str) -> DataFrame:

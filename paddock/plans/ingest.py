@@ -161,7 +161,7 @@ def ingest_all(spark: SparkSession, lake: Lake, data_source: str | None = "",
     All loads share one load time. A failing load raises, failing the whole job; a rerun
     replaces every table.
     """
-    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = at or dt.datetime.now(dt.timezone.utc)
     # The loads are independent; submitting them from threads runs their Spark jobs side by
     # side, so small tables do not leave the cluster idle. Any failure is raised here.
     with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:

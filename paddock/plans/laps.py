@@ -115,7 +115,7 @@ def lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """
     laps = lap_times.join(races.select("raceId", "circuitid", F.col("year").alias("race_year")), "raceId")
     best = laps.groupBy("circuitid").agg(F.min("milliseconds").alias("milliseconds"))
-    return (laps.join(F.broadcast(best), ["circuitid", "milliseconds"])
+    return (laps.join(best, ["circuitid", "milliseconds"])
             .dropDuplicates(CAR + ["lap"])
             .select(F.col("circuitid").alias("circuit_id"), "milliseconds",
                     F.col("driverId").alias("driver_id"), F.col("raceId").alias("race_id"),

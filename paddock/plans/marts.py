@@ -34,14 +34,13 @@ def race_results_frame(results: DataFrame, races: DataFrame, circuits: DataFrame
 
     Inner equality joins: a result whose race, circuit, driver or team is unknown (or NULL)
     drops out; repeated results stay repeated. Each dimension is projected to the columns
-    it contributes before its join. Circuits and teams are fixed-size lists and are
-    broadcast; races and drivers grow with the archive, so Spark picks the join from their
-    measured size, and adaptive execution splits a hot driver key if it skews a shuffle.
+    it contributes before its join. Spark picks each join from the measured sizes, and adaptive
+    execution splits a hot driver key if it skews a shuffle.
     """
     venues = circuits.select("circuit_id", F.col("location").alias("track_venue"))
     race_dim = (races.select("race_id", "race_year", "race_name", F.col("race_timestamp").alias("race_date"),
                              "circuit_id")
-                .join(F.broadcast(venues), "circuit_id")
+                .join(venues, "circuit_id")
                 .drop("circuit_id"))
     driver_dim = drivers.select("driver_id", F.col("name").alias("driver_name"),
                                 F.col("nationality").alias("driver_nationality"),
@@ -51,7 +50,7 @@ def race_results_frame(results: DataFrame, races: DataFrame, circuits: DataFrame
                            F.col("time").alias("race_time"), "points", "position")
     joined = (facts.join(race_dim, "race_id")
               .join(driver_dim, "driver_id")
-              .join(F.broadcast(team_dim), "constructor_id"))
+              .join(team_dim, "constructor_id"))
     return joined.select(*RACE_RESULTS_COLUMNS[:-1], audit_time(created_at).alias("created_date"))
 
 
@@ -125,6 +124,12 @@ def _processed_from_snapshot(spark: SparkSession, root: str) -> dict[str, DataFr
             ("results", "races", "circuits", "drivers", "constructors")}
 
 
+def _race_results_view(spark: SparkSession, root: str) -> DataFrame:
+    """Race results that are not written anywhere, so that a filter reaches the raw tables."""
+    p = _processed_from_snapshot(spark, root)
+    return race_results_frame(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"])
+
+
 def _published_race_results(spark: SparkSession, root: str) -> tuple[Lake, DataFrame]:
     lake = Lake.under(scratch_path(spark, "lake"))
     return lake, publish_race_results(spark, lake, _processed_from_snapshot(spark, root))
@@ -158,28 +163,28 @@ def season_finale(races: DataFrame, race_year: int) -> DataFrame:
 
 def race_classification(spark: SparkSession, root: str, race_year: int = 2020,
                         race_name: str | None = None) -> DataFrame:
-    """The race preview: one race of the published race results, ordered by points then grid.
+    """The race preview: one race of the race results, ordered by points then grid.
 
     Without ``race_name`` the season's final race is shown; its name is joined in as a
     one-row table rather than fetched to the driver.
     """
-    rr = race_results(spark, root)
+    rr = _race_results_view(spark, root)
     if race_name is not None:
         return race_classification_frame(rr, race_year, race_name)
     finale = season_finale(RawTables(spark, root).races, race_year)
-    return (rr.where(F.col("race_year") == race_year).join(F.broadcast(finale), "race_name")
+    return (rr.where(F.col("race_year") == race_year).join(finale, "race_name")
             .select(*RACE_RESULTS_COLUMNS)
             .orderBy(F.col("points").desc_nulls_last(), F.col("grid").asc_nulls_first()))
 
 
 def driver_season_standings(spark: SparkSession, root: str, race_year: int = 2020) -> DataFrame:
-    """One season of the published driver standings."""
-    return season_frame(driver_standings(spark, root), race_year)
+    """One season of the driver standings, built from that season's races alone."""
+    return season_frame(driver_standings_frame(_race_results_view(spark, root)), race_year)
 
 
 def constructor_season_standings(spark: SparkSession, root: str, race_year: int = 2020) -> DataFrame:
-    """One season of the published team standings."""
-    return season_frame(constructors_standings(spark, root), race_year)
+    """One season of the team standings, built from that season's races alone."""
+    return season_frame(constructors_standings_frame(_race_results_view(spark, root)), race_year)
 
 
 DRIVER_STANDINGS_SQL = """

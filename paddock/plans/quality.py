@@ -53,8 +53,8 @@ def classify_results(results: DataFrame, races: DataFrame, drivers: DataFrame, c
          .join(_known(races, "raceId").withColumnsRenamed({"_id": "raceId", "_known": "_race"}), "raceId", "left")
          .join(_known(drivers, "driverId").withColumnsRenamed({"_id": "driverId", "_known": "_driver"}),
                "driverId", "left")
-         .join(F.broadcast(_known(constructors, "constructorId")
-                           .withColumnsRenamed({"_id": "constructorId", "_known": "_team"})), "constructorId", "left"))
+         .join(_known(constructors, "constructorId")
+                           .withColumnsRenamed({"_id": "constructorId", "_known": "_team"}), "constructorId", "left"))
     null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in
                                            ("resultId", "raceId", "driverId", "constructorId")])
     reason = (F.when(null_key, "null_key").when(F.col("_race").isNull(), "unknown_race")
@@ -100,12 +100,15 @@ def orphans(tables: dict[str, DataFrame]) -> DataFrame:
 # -- duplicate_report ---------------------------------------------------------------------
 
 def duplicates(df: DataFrame, table: str) -> DataFrame:
-    """Rows, distinct rows, keys held by several rows and keys whose rows differ, for one table."""
+    """Rows, distinct rows, keys held by several rows and keys whose rows differ, for one table.
+
+    Rows are partitioned by key once; both groupings use that partitioning.
+    """
     keys = RAW_KEYS[table]
-    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    variants = df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = variants.groupBy(*keys).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
-    return per_key.agg(F.sum("_rows").cast("bigint").alias("row_count"),
-                       F.sum("_variants").cast("bigint").alias("distinct_rows"),
+    return per_key.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
+                       F.coalesce(F.sum("_variants"), F.lit(0)).cast("bigint").alias("distinct_rows"),
                        F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
                        F.count_if(F.col("_variants") > 1).alias("conflicting_keys")).select(
         F.lit(table).alias("table_name"), "row_count", "distinct_rows", "repeated_keys", "conflicting_keys")

@@ -1,4 +1,4 @@
-"""Driver ratings and teammate networks: Elo, head-to-head PageRank, components, separation."""
+"""Driver ratings and teammate networks: head-to-head PageRank, components, separation."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from paddock.operators.entries import race_entries
 from paddock.operators.graph import finish_pagerank, hops_from, min_label_components
-from paddock.operators.rating import elo
 from paddock.session import shared_root
 from paddock.sources.readers import RawTables
 
@@ -24,13 +23,6 @@ def teammate_links(results: DataFrame, races: DataFrame) -> DataFrame:
             .select("driverId", "constructorId", "race_year").distinct())
 
 
-def driver_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
-    shared_root(spark)
-    raw = RawTables(spark, root)
-    return elo(race_places(raw.results, raw.races)).select(
-        F.col("driverId").alias("driver_id"), "rating", "races", "peak")
-
-
 def head_to_head_pagerank(spark: SparkSession, root: str) -> DataFrame:
     shared_root(spark)
     raw = RawTables(spark, root)

@@ -42,7 +42,7 @@ def heavy_hitters(lap_times: DataFrame, share: float = 0.01) -> DataFrame:
     """
     counts = lap_times.groupBy(F.col("driverId").alias("driver_id")).agg(F.count(F.lit(1)).alias("lap_rows"))
     total = lap_times.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    return (counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    return (counts.withColumn("_k", F.lit(1)).join(total, "_k")
             .where(F.col("lap_rows") >= F.lit(share) * F.col("_n")).select("driver_id", "lap_rows"))
 
 
@@ -58,7 +58,7 @@ def stratified_lap_means(lap_times: DataFrame, races: DataFrame, per_stratum: in
     laps = lap_times.join(races.select("raceId", "circuitid", F.col("year").alias("race_year")), "raceId")
     strata = laps.groupBy("circuitid", "race_year").agg(F.count(F.lit(1)).alias("population"))
     frac = F.least(F.lit(1.0), F.lit(float(per_stratum)) / F.col("population"))
-    sample = (laps.join(F.broadcast(strata), ["circuitid", "race_year"])
+    sample = (laps.join(strata, ["circuitid", "race_year"])
               .where(F.rand(seed) < frac))
     est = (sample.groupBy("circuitid", "race_year")
            .agg(F.first("population").alias("population"), F.count(F.lit(1)).alias("sampled"),

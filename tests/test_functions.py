@@ -51,3 +51,8 @@ def test_markers(spark):
 def test_place_number_reads_text_as_number(spark):
     df = spark.createDataFrame([("10",), ("9",), ("x",)], "t string")
     assert sorted([r.p for r in df.select(place_number("t").alias("p")).collect()], key=lambda v: (v is None, v)) == [9, 10, None]
+
+
+def test_durations_reject_two_hour_digits_and_line_breaks(spark):
+    df = spark.createDataFrame([("1:02:03.004",), ("11:02:03.004",), ("1:02.003\n",), ("59.001",)], "t string")
+    assert [r[0] for r in df.select(duration_ms("t")).collect()] == [3723004, None, None, 59001]

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -102,3 +103,15 @@ def test_raw_to_standings_chain(spark, lake):
     assert counts["driver_standings"] == 2 and counts["constructors_standings"] == 2
     rerun = {r.dataset: r.row_count for r in pipeline.raw_to_standings(spark, lake, "", AT).collect()}
     assert rerun == counts
+
+
+def test_load_time_is_right_outside_utc(spark, lake, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        ingest.ingest_all(spark, lake)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    seconds = spark.read.parquet(lake.processed_path("circuits")).selectExpr("unix_timestamp(ingestion_date)").first()[0]
+    assert abs(seconds - time.time()) < 60

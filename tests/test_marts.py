@@ -68,3 +68,26 @@ def test_classification_order(spark, sf):
     keys = [(-(r.points if r.points is not None else float("-inf")),
              r.grid if r.grid is not None else -10**9) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_race_results_columns(spark):
+    """Every column comes from the right table; a driver's own number differs from the one in the result."""
+    circuits = spark.createDataFrame([(7, "Northport")], "circuit_id bigint, location string")
+    teams = spark.createDataFrame([(3, "Red")], "constructor_id bigint, name string")
+    drivers = spark.createDataFrame([(5, "Ann Ace", "Danish", 44)], "driver_id bigint, name string, nationality string, number int")
+    races = spark.createDataFrame([(9, 2021, "Opening GP", 7, dt.datetime(2021, 3, 1, 13, 10))],
+                                  "race_id bigint, race_year int, race_name string, circuit_id bigint, race_timestamp timestamp")
+    results = spark.createDataFrame([(9, 5, 3, 99, 2, 31, "1:30:00.123", 18.0, 2)],
+                                    "race_id bigint, driver_id bigint, constructor_id bigint, number int, grid int, fastest_lap int, time string, points float, position int")
+    row = marts.race_results_frame(results, races, circuits, drivers, teams, "2024-01-01 00:00:00").first().asDict()
+    assert row.pop("created_date") == dt.datetime(2024, 1, 1)
+    assert row == {"race_year": 2021, "race_name": "Opening GP", "race_date": dt.datetime(2021, 3, 1, 13, 10), "track_venue": "Northport",
+                   "driver_name": "Ann Ace", "driver_number": 44, "driver_nationality": "Danish", "team": "Red", "grid": 2,
+                   "fastest_lap": 31, "race_time": "1:30:00.123", "points": 18.0, "position": 2}
+
+
+def test_previews_read_one_season(spark, sf):
+    for df in (marts.race_classification(spark, sf, 2019, "France Grand Prix"), marts.driver_season_standings(spark, sf, 2019),
+               marts.constructor_season_standings(spark, sf, 2019)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EqualTo(year,2019)" in plan

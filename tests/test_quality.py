@@ -24,3 +24,8 @@ def test_validation_splits_every_row_once(spark):
     passed = spark.read.parquet(os.path.join(root, "ok"))
     assert passed.count() + bad.count() == len(rows)
     assert "result_id" in passed.columns and "ingestion_date" in passed.columns
+
+
+def test_duplicates_of_an_empty_table_are_zero(spark):
+    empty = spark.createDataFrame([], "resultId long, points double")
+    assert tuple(quality.duplicates(empty, "results").first())[1:] == (0, 0, 0, 0)

@@ -1,6 +1,5 @@
 """Graph and rating queries against brute-force Python versions on the small tables."""
 
-import math
 import os
 from collections import defaultdict, deque
 
@@ -8,6 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from paddock.operators.graph import hops_from, min_label_components
 from paddock.plans import ratings
 
 
@@ -34,44 +34,6 @@ def _links(folder):
         WHERE r.constructorId IS NOT NULL""").fetchall()
 
 
-def _elo(rows):
-    races = defaultdict(list)
-    drivers = set()
-    for race, date, d, p in rows:
-        drivers.add(d)
-        if date is not None:
-            races[(date, race)].append((d, p))
-    rating = {d: 1500.0 for d in drivers}
-    count = {d: 0 for d in drivers}
-    peak = {}
-    for key in sorted(races):
-        field = races[key]
-        before = {d: rating[d] for d, _ in field}
-        n = len(field)
-        for d, p in field:
-            if n >= 2:
-                delta = 0.0
-                for e, q in field:
-                    if e == d:
-                        continue
-                    s = 1.0 if p < q else 0.5 if p == q else 0.0
-                    delta += s - 1 / (1 + 10 ** ((before[e] - before[d]) / 400))
-                rating[d] = before[d] + 32 / (n - 1) * delta
-                count[d] += 1
-            peak[d] = max(peak.get(d, -math.inf), rating[d])
-    return {d: (rating[d], count[d], peak.get(d, 1500.0)) for d in drivers}
-
-
-def test_elo_matches_brute_force(spark, small):
-    want = _elo(_places(small))
-    got = {r.driver_id: (r.rating, r.races, r.peak) for r in ratings.driver_elo_ratings(spark, small).collect()}
-    assert set(got) == set(want)
-    for d, (rating, races, peak) in want.items():
-        assert got[d][1] == races
-        assert got[d][0] == pytest.approx(rating, abs=1e-6)
-        assert got[d][2] == pytest.approx(peak, abs=1e-6)
-
-
 def test_pagerank_matches_dense_power_iteration(spark, small):
     rows = _places(small)
     ids = sorted({d for _, _, d, _ in rows})
@@ -146,3 +108,9 @@ def test_separation_matches_bfs(spark, small):
 
 def test_separation_from_unknown_driver_is_empty(spark, small):
     assert ratings.teammate_separation(spark, small, source=-42).count() == 0
+
+
+def test_long_chains_are_followed_to_their_end(spark):
+    members = spark.createDataFrame([(i, g) for g in range(40) for i in (g, g + 1)], "node long, team long")
+    assert {r.component for r in min_label_components(members, "node", ["team"]).collect()} == {0}
+    assert {r.node: r.hops for r in hops_from(members, "node", ["team"], 0).collect()} == {i: i for i in range(41)}

@@ -3,6 +3,7 @@
 
 import duckdb
 import numpy as np
+from pyspark.sql import functions as F
 
 from paddock.plans import championship, sketches
 
@@ -53,7 +54,7 @@ def test_title_clinch_follows_its_definition(spark, sf):
     races = con.execute("SELECT year, raceId, date FROM races WHERE date IS NOT NULL").df()
     got = {r.race_year: r for r in championship.title_clinch_race(spark, sf).collect()}
     for year, season in e.groupby("year"):
-        totals = season.groupby("driverId").agg(p=("p", "sum"), w=("won", "sum"))
+        totals = season[season.date.notna()].groupby("driverId").agg(p=("p", "sum"), w=("won", "sum"))
         best = totals[(totals.p == totals.p.max())]
         best = best[best.w == best.w.max()]
         dated = season[season.date.notna()]
@@ -74,3 +75,14 @@ def test_title_clinch_follows_its_definition(spark, sf):
                 clinch = race
                 break
         assert got[year].race_id == clinch and got[year].driver_id == champ
+
+
+def test_title_is_open_while_only_undated_points_separate_two_drivers(spark):
+    """A made-up season: the race without a date cannot settle what the dated ones leave tied."""
+    entries = spark.createDataFrame(
+        [(1, 10, 1, 2000, "2000-05-01", 16.0, 2), (2, 11, 1, 2000, "2000-05-01", 16.0, 1), (3, 10, 2, 2000, None, 9.0, 1)],
+        "resultId long, driverId long, raceId long, race_year int, race_date string, points double, position int")
+    entries = entries.selectExpr("*", "position AS place", "1L AS constructorId").withColumn("race_date", F.to_date("race_date"))
+    races = spark.createDataFrame([(1, 2000, "2000-05-01"), (2, 2000, None)], "raceId long, year int, date string").withColumn("date", F.to_date("date"))
+    row = championship.title_clinches(entries, races).first()
+    assert (row.driver_id, row.champion_points, row.rival_best) == (11, 16.0, 16.0)
