@@ -29,7 +29,7 @@ SWEEPS, SAMPLES = 5, 3
 #: Share of all tokens from which on a word is scored beside the texts.
 FREQUENT = 1e-4
 DOCUMENTS_PER_RANGE = 8000
-TOKENS_AT_ONCE = 3_000_000
+TOKENS_AT_ONCE = 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 
 
