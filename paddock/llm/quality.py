@@ -139,8 +139,8 @@ def _measure(texts: list[str]) -> list[np.ndarray]:
 
     breaks = np.unique(np.concatenate([starts[:-1], np.flatnonzero(points == 10) + 1]))
     breaks = breaks[breaks < len(points)]
-    ends = np.append(breaks[1:], len(points))
-    ends = ends - (points[ends - 1] == 10) if len(ends) else ends
+    ends = np.append(breaks[1:], len(points))[: len(breaks)]
+    ends = ends - (points[ends - 1] == 10)
     filled = np.searchsorted(words.start, ends) > np.searchsorted(words.start, breaks)
     breaks, ends = breaks[filled], ends[filled]
     owner = np.searchsorted(starts, breaks, "right") - 1

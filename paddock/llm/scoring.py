@@ -70,12 +70,12 @@ def _count(docs: DataFrame, ranges: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            if batch.num_rows:
-                parts.append(tokens([t or "" for t in batch.column(0).to_pylist()])[1:])
+            for _, group in slices([t or "" for t in batch.column(0).to_pylist()]):
+                parts.append(tokens(group)[1:])
                 size += len(parts[-1][0])
-            if size > TOKENS_AT_ONCE:
-                yield from summed(parts)
-                parts, size = [], 0
+                if size > TOKENS_AT_ONCE:
+                    yield from summed(parts)
+                    parts, size = [], 0
         if parts:
             yield from summed(parts)
 
@@ -229,12 +229,13 @@ def score(docs: DataFrame, model: DataFrame, ranges: int) -> DataFrame:
         if len(order) and (np.diff(order) < 0).any():
             raise ValueError("frequent words must come in order of their ranges")
         for batch in batches:
-            if batch.num_rows:
-                rows.append((batch.column("doc_id").to_pylist(), tokens([t or "" for t in batch.column("text").to_pylist()])))
+            ids = batch.column("doc_id").to_pylist()
+            for first, group in slices([t or "" for t in batch.column("text").to_pylist()]):
+                rows.append((ids[first : first + len(group)], tokens(group)))
                 size += len(rows[-1][1][0])
-            if size > TOKENS_AT_ONCE:
-                yield from sent(rows, near)
-                rows, size = [], 0
+                if size > TOKENS_AT_ONCE:
+                    yield from sent(rows, near)
+                    rows, size = [], 0
         if rows:
             yield from sent(rows, near)
 
