@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.segments import mix, plain_words, slices, spread
+from paddock.llm.texts import split_by_id
 from paddock.operators.graph import min_label_components
 from paddock.session import scratch_path, shared_root
 
@@ -221,8 +222,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     in_play = own.groupBy("flush").cogroup(seen.groupBy("flush")).applyInArrow(_in_play, "node long").distinct()
     nodes = each.groupBy("node").agg(F.min("doc_id").alias("first_doc")).checkpoint()
 
-    sets = _first_shingles(docs.select("doc_id", "text").join(
-        nodes.join(in_play, "node").select("node", F.col("first_doc").alias("doc_id")), "doc_id")).checkpoint()
+    wanted = nodes.join(in_play, "node").select("node", F.col("first_doc").alias("doc_id")).checkpoint()
+    near, _ = split_by_id(docs.select("doc_id", "text"), wanted.select("doc_id"))
+    sets = _first_shingles(near.join(wanted, "doc_id")).checkpoint()
     first = sets.select("node", (F.octet_length("own") / 8).alias("n"), F.posexplode("first").alias("place", "shingle"))
     # The smaller of two linked sets has their first common shingle in its first ninth.
     heads = (first.groupBy("shingle").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.min(9 * F.col("place") - F.col("n")).alias("early"))
@@ -250,7 +252,11 @@ def similar_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without those that link, directly or not, to one with a smaller ``doc_id``.
 
-    Of rows repeated with id and text one stays.
+    Of rows repeated with their id and text one stays. A null id counts as an id like others.
     """
-    groups = similar_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    groups = similar_groups(docs).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays")).checkpoint()
+    doubtful, sure = split_by_id(docs, groups.where("rows > 1 or not stays").select("doc_id"))
+    staying = groups.where("stays").select(F.col("doc_id").alias("__id"))
+    chosen = doubtful.join(staying, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    return sure.unionByName(chosen)

@@ -6,9 +6,26 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: Bits of the table that says which ids may be in a list: a megabyte, whatever the list's length.
+HINT_BITS = 1 << 23
+
+
+def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be listed in ``ids`` (one column, ``doc_id``), and those that surely are not.
+
+    Each id sets a bit of a fixed-size table, which is sent to the documents, so that their texts need not
+    be shuffled to find the few that matter. Longer lists only leave more documents in doubt.
+    """
+    slot, bit = (f"pmod(xxhash64(doc_id), {HINT_BITS}L) {x}" for x in ("div 64", "% 64"))
+    table = ids.groupBy(F.expr(slot).alias("__slot")).agg(F.expr(f"bit_or(shiftleft(1L, CAST({bit} AS INT)))").alias("__bits"))
+    marked = docs.withColumn("__slot", F.expr(slot)).join(F.broadcast(table), "__slot", "left")
+    listed = F.expr(f"coalesce(shiftright(__bits, CAST({bit} AS INT)) & 1L, 0L) = 1L")
+    return marked.where(listed).select(docs.columns), marked.where(~listed).select(docs.columns)
+
 
 def map_texts(docs: DataFrame, make: Callable[[dict[str, list]], dict[str, object]], schema: str, *columns: str,
               text: str = "text") -> DataFrame:

@@ -164,3 +164,11 @@ def test_text_without_letters_has_no_language(spark):
     docs = spark.createDataFrame([(1, None), (2, "12 %"), (3, "of the and"), (4, "und die")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()} == {1: "und", 2: "und", 3: "en", 4: "de"}
     assert language.fit(docs.limit(0).selectExpr("*", "'en' AS lang"), docs.doc_id > 0).predict(["x"])[0] == ["und"]
+
+
+def test_one_row_stays_of_repeated_ones(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(2, text, "a"), (2, text, "b"), (5, text, "c"), (7, "other words here", "d"), (None, "no id on this row", "e")],
+                                 "doc_id long, text string, slot string")
+    kept = jaccard.one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "no id on this row"), (2, text), (7, "other words here")]
