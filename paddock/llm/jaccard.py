@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 #: Documents whose shingles share one range of hashes, on average.
 DOCUMENTS_PER_RANGE = 4000
 #: Shingles that a task gathers before it passes them on.
-SHINGLES_AT_ONCE = 2_000_000
+SHINGLES_AT_ONCE = 1_000_000
 #: Sets of a group that are compared in one task with as many others.
 BLOCK = 4096
 _TURN = np.uint64(0xD6E8FEB86659FD93)

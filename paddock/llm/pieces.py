@@ -13,7 +13,7 @@ import numpy as np
 from paddock.llm import bpe, segments
 
 #: Pieces remembered by a worker; beyond this number it starts afresh, which changes no result.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 
 
 class PieceEncoder:
