@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.segments import mix, plain_words, slices, spread
-from paddock.llm.texts import split_by_id
+from paddock.llm.texts import small_batches, split_by_id
 from paddock.operators.graph import min_label_components
 from paddock.session import scratch_path, shared_root
 
@@ -99,7 +99,7 @@ def _profile(docs: DataFrame, ranges: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, seen = [], 0, set()
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for doc, own in zip(batch.column("doc_id").to_pylist(), shingle_sets(texts), strict=True):
                 node = digest(own)
@@ -142,7 +142,7 @@ def _in_play(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
 def _first_shingles(docs: DataFrame) -> DataFrame:
     """``node``, its whole set, and the shingles among which it shares one with each set it links to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [(node, own.tobytes(), own[: len(own) // 5 + 1].astype(np.int64))
                     for node, own in zip(batch.column("node").to_pylist(), shingle_sets(batch.column("text").to_pylist()), strict=True) if digest(own) == node]
             node, own, first = zip(*rows, strict=True) if rows else ((), (), ())

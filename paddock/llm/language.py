@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.segments import LETTER, character_classes, code_points, slices
-from paddock.llm.texts import filter_texts, map_texts
+from paddock.llm.texts import filter_texts, map_texts, split_by_id
+from paddock.session import shared_root
 
 BUCKET_BITS = 15
 DIMENSIONS = 12
@@ -127,11 +128,13 @@ def fit(docs: DataFrame, usable: Column) -> LanguageModel:
 
     Rows with a null text or language are not used.
     """
+    shared_root(docs.sparkSession)
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     by_hash = Window.partitionBy("lang").orderBy("chance", "doc_id")
     chosen = (labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("chance")).withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= DOCUMENTS_PER_LANGUAGE).select("doc_id").distinct())
-    rows = labelled.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi").orderBy("lang", F.xxhash64("doc_id"), "text").collect()
+              .where(F.col("place") <= DOCUMENTS_PER_LANGUAGE).select("doc_id").distinct().checkpoint())
+    near, _ = split_by_id(labelled.select("doc_id", "lang", "text"), chosen)
+    rows = near.join(chosen, "doc_id", "left_semi").orderBy("lang", F.xxhash64("doc_id"), "text").collect()
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm import pieces
+from paddock.llm.texts import small_batches
 from paddock.session import shared_root
 
 VOCABULARY = "word_bpe_49k.json"
@@ -38,7 +39,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pieces.word_level(vocabulary)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows: list[tuple] = []
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for row, ids in enumerate(encoder.encode(texts)):

@@ -27,6 +27,13 @@ def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(listed).select(docs.columns), marked.where(~listed).select(docs.columns)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts are held as Python strings at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def map_texts(docs: DataFrame, make: Callable[[dict[str, list]], dict[str, object]], schema: str, *columns: str,
               text: str = "text") -> DataFrame:
     """Apply ``make`` to batches of ``columns`` and the text, a null text counting as empty.
@@ -38,7 +45,7 @@ def map_texts(docs: DataFrame, make: Callable[[dict[str, list]], dict[str, objec
     kinds = {f.name: f.type for f in to_arrow_schema(StructType.fromDDL(schema))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = {c: batch.column(c).to_pylist() for c in columns} | {"text": [t or "" for t in batch.column(text).to_pylist()]}
             made = make(rows)
             yield pa.RecordBatch.from_arrays([v if isinstance(v, pa.Array) else pa.array(v, kinds[k]) for k, v in made.items()], list(made))
@@ -49,7 +56,7 @@ def map_texts(docs: DataFrame, make: Callable[[dict[str, list]], dict[str, objec
 def filter_texts(docs: DataFrame, keep: Callable[[list[str]], object], text: str = "text") -> DataFrame:
     """The rows, with all their columns, whose text ``keep`` marks true; a null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(keep([t or "" for t in batch.column(text).to_pylist()]), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
