@@ -112,36 +112,36 @@ def ingest(spark: SparkSession, lake: Lake, dataset: str, data_source: str | Non
     return readers.read_parquet(spark, path).select(*out.columns)
 
 
-def ingest_circuits(spark: SparkSession, lake: Lake, data_source: str | None = "", at=None) -> DataFrame:
-    return ingest(spark, lake, "circuits", data_source, at)
+def ingest_circuits(spark: SparkSession, lake: Lake, data_source: str | None = "", at=None, **reader_options: str) -> DataFrame:
+    return ingest(spark, lake, "circuits", data_source, at, **reader_options)
 
 
-def ingest_races(spark: SparkSession, lake: Lake, at=None) -> DataFrame:
-    return ingest(spark, lake, "races", at=at)
+def ingest_races(spark: SparkSession, lake: Lake, at=None, **reader_options: str) -> DataFrame:
+    return ingest(spark, lake, "races", at=at, **reader_options)
 
 
-def ingest_constructors(spark: SparkSession, lake: Lake, at=None) -> DataFrame:
-    return ingest(spark, lake, "constructors", at=at)
+def ingest_constructors(spark: SparkSession, lake: Lake, at=None, **reader_options: str) -> DataFrame:
+    return ingest(spark, lake, "constructors", at=at, **reader_options)
 
 
-def ingest_drivers(spark: SparkSession, lake: Lake, at=None) -> DataFrame:
-    return ingest(spark, lake, "drivers", at=at)
+def ingest_drivers(spark: SparkSession, lake: Lake, at=None, **reader_options: str) -> DataFrame:
+    return ingest(spark, lake, "drivers", at=at, **reader_options)
 
 
-def ingest_results(spark: SparkSession, lake: Lake, at=None) -> DataFrame:
-    return ingest(spark, lake, "results", at=at)
+def ingest_results(spark: SparkSession, lake: Lake, at=None, **reader_options: str) -> DataFrame:
+    return ingest(spark, lake, "results", at=at, **reader_options)
 
 
-def ingest_pit_stops(spark: SparkSession, lake: Lake, at=None) -> DataFrame:
-    return ingest(spark, lake, "pit_stops", at=at)
+def ingest_pit_stops(spark: SparkSession, lake: Lake, at=None, **reader_options: str) -> DataFrame:
+    return ingest(spark, lake, "pit_stops", at=at, **reader_options)
 
 
-def ingest_lap_times(spark: SparkSession, lake: Lake, at=None) -> DataFrame:
-    return ingest(spark, lake, "lap_times", at=at)
+def ingest_lap_times(spark: SparkSession, lake: Lake, at=None, **reader_options: str) -> DataFrame:
+    return ingest(spark, lake, "lap_times", at=at, **reader_options)
 
 
-def ingest_qualifying(spark: SparkSession, lake: Lake, at=None) -> DataFrame:
-    return ingest(spark, lake, "qualifying", at=at)
+def ingest_qualifying(spark: SparkSession, lake: Lake, at=None, **reader_options: str) -> DataFrame:
+    return ingest(spark, lake, "qualifying", at=at, **reader_options)
 
 
 def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -155,17 +155,18 @@ def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def ingest_all(spark: SparkSession, lake: Lake, data_source: str | None = "",
-               at: dt.datetime | str | None = None) -> DataFrame:
+               at: dt.datetime | str | None = None, **reader_options: str) -> DataFrame:
     """Load all eight raw exports and report ``(dataset, row_count)`` per processed table.
 
     All loads share one load time. A failing load raises, failing the whole job; a rerun
-    replaces every table.
+    replaces every table. ``reader_options`` such as ``mode="FAILFAST"``, which fails the job on a
+    malformed record, apply to every export.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     # The loads are independent; submitting them from threads runs their Spark jobs side by
     # side, so small tables do not leave the cluster idle. Any failure is raised here.
     with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
-        loads = [pool.submit(ingest, spark, lake, name, data_source if name in LABELLED else None, at)
+        loads = [pool.submit(ingest, spark, lake, name, data_source if name in LABELLED else None, at, **reader_options)
                  for name in RAW_TABLES]
         for load in loads:
             load.result()

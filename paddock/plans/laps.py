@@ -122,6 +122,38 @@ def lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
                     "race_year", "lap"))
 
 
+def leaderboards(lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """Every lap equal to its season's best at its circuit, with the gap to the circuit's record.
+
+    Season bests are partial aggregates, one row per circuit and season; records are taken from those,
+    and only the matching laps are de-duplicated.
+    """
+    laps = lap_times.join(races.select("raceId", "circuitid", F.col("year").alias("race_year")), "raceId")
+    best = laps.groupBy("circuitid", "race_year").agg(F.min("milliseconds").alias("milliseconds"))
+    record = F.min("milliseconds").over(Window.partitionBy("circuitid"))
+    return (laps.join(best.withColumn("gap_ms", F.col("milliseconds") - record), ["circuitid", "race_year", "milliseconds"])
+            .dropDuplicates(CAR + ["lap"])
+            .select(F.col("circuitid").alias("circuit_id"), "race_year", F.col("driverId").alias("driver_id"),
+                    F.col("raceId").alias("race_id"), "lap", "milliseconds", "gap_ms"))
+
+
+def neutralisations(lap_times: DataFrame, factor: float = 1.2) -> DataFrame:
+    """Phases in which a race's whole field lapped more than ``factor`` times slower than normal.
+
+    The field's pace on a lap is its cars' median time; the normal pace is the median of those. Laps are
+    partitioned by race once, and every later step works on that partitioning.
+    """
+    race = Window.partitionBy("raceId")
+    pace = (lap_times.repartition("raceId").dropDuplicates(CAR + ["lap"]).groupBy("raceId", "lap")
+            .agg(F.median("milliseconds").alias("pace")).withColumn("normal", F.median("pace").over(race)))
+    slow = pace.where(F.col("pace") > F.lit(factor) * F.col("normal"))
+    phase = F.col("lap") - F.row_number().over(race.orderBy("lap"))  # the same for laps without a gap between them
+    return (slow.withColumn("phase", phase).groupBy("raceId", "phase")
+            .agg(F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"),
+                 F.max(F.col("pace") / F.col("normal")).alias("slowdown"))
+            .select(F.col("raceId").alias("race_id"), "first_lap", "last_lap", "slowdown"))
+
+
 def exact_percentiles(lap_times: DataFrame, races: DataFrame, fractions=(0.5, 0.9, 0.99)) -> DataFrame:
     """Nearest-rank percentiles of lap time per circuit, exactly.
 
@@ -178,6 +210,15 @@ def slow_lap_flags(spark: SparkSession, root: str, factor: float = 1.5) -> DataF
     return slow_laps(RawTables(spark, root).lap_times, factor)
 
 
+def lap_time_leaderboards(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return leaderboards(raw.lap_times, raw.races)
+
+
+def race_neutralisations(spark: SparkSession, root: str) -> DataFrame:
+    return neutralisations(RawTables(spark, root).lap_times)
+
+
 def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return lap_records(raw.lap_times, raw.races)
@@ -311,3 +352,22 @@ LAP_TIMES_BY_SEASON_SQL = """
 SELECT r.year AS race_year, l.raceId AS race_id, l.driverId AS driver_id, l.lap, l.position, l.time, l.milliseconds
 FROM lap_times l JOIN races r ON r.raceId = l.raceId
 """
+
+LAP_TIME_LEADERBOARDS_SQL = f"""
+WITH l AS (SELECT l.*, r.circuitid, r.year FROM {_LAPS} l JOIN races r ON r.raceId = l.raceId),
+b AS (SELECT *, min(milliseconds) OVER (PARTITION BY circuitid, year) AS best,
+             min(milliseconds) OVER (PARTITION BY circuitid) AS record FROM l)
+SELECT circuitid AS circuit_id, year AS race_year, driverId AS driver_id, raceId AS race_id, lap, milliseconds,
+       milliseconds - record AS gap_ms
+FROM b WHERE milliseconds = best
+"""
+
+RACE_NEUTRALISATIONS_SQL = f"""
+WITH p AS (SELECT raceId, lap, median(milliseconds) AS pace FROM {_LAPS} GROUP BY ALL),
+n AS (SELECT raceId, median(pace) AS normal FROM p GROUP BY ALL),
+s AS (SELECT p.*, n.normal, lag(lap) OVER (PARTITION BY p.raceId ORDER BY lap) AS before
+      FROM p JOIN n ON n.raceId = p.raceId WHERE pace > 1.2 * normal),
+g AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR before < lap - 1) OVER (PARTITION BY raceId ORDER BY lap) AS phase FROM s)
+SELECT raceId AS race_id, min(lap) AS first_lap, max(lap) AS last_lap, max(pace / normal) AS slowdown
+FROM g GROUP BY raceId, phase
+"""

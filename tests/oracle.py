@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times",
-          "qualifying")
+          "qualifying", "status")
 
 
 def duck(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

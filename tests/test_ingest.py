@@ -115,3 +115,12 @@ def test_load_time_is_right_outside_utc(spark, lake, monkeypatch):
         time.tzset()
     seconds = spark.read.parquet(lake.processed_path("circuits")).selectExpr("unix_timestamp(ingestion_date)").first()[0]
     assert abs(seconds - time.time()) < 60
+
+
+def test_a_malformed_record_fails_the_load_of_all_if_asked(spark, lake):
+    assert ingest.ingest_all(spark, lake).count() == 8
+    _write(f"{lake.raw}/circuits.csv/part-1.csv", "circuitId,circuitRef,name,location,country,lat,lng,alt,url\nx3,bad,Bad Ring,,,,,,u\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        ingest.ingest_all(spark, lake, mode="FAILFAST")
+    with pytest.raises(Exception, match="MALFORMED"):
+        ingest.ingest_circuits(spark, lake, mode="FAILFAST")
