@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.segments import mix, plain_words, slices, spread
-from paddock.llm.texts import small_batches, split_by_id
+from paddock.llm.texts import small_batches, split_by_id, unused_name
 from paddock.operators.graph import min_label_components
 from paddock.session import scratch_path, shared_root
 
@@ -257,6 +257,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     groups = similar_groups(docs).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays")).checkpoint()
     doubtful, sure = split_by_id(docs, groups.where("rows > 1 or not stays").select("doc_id"))
-    staying = groups.where("stays").select(F.col("doc_id").alias("__id"))
-    chosen = doubtful.join(staying, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    name = unused_name(docs, "id")
+    staying = groups.where("stays").select(F.col("doc_id").alias(name))
+    chosen = doubtful.join(staying, doubtful["doc_id"].eqNullSafe(staying[name]), "left_semi").dropDuplicates(["doc_id", "text"])
     return sure.unionByName(chosen)

@@ -14,6 +14,14 @@ from pyspark.sql.types import StructType
 HINT_BITS = 1 << 23
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """The name, with underscores before it until no column of the table is called so in any case of letters."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents that may be listed in ``ids`` (one column, ``doc_id``), and those that surely are not.
 
@@ -21,10 +29,11 @@ def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     be shuffled to find the few that matter. Longer lists only leave more documents in doubt.
     """
     slot, bit = (f"pmod(xxhash64(doc_id), {HINT_BITS}L) {x}" for x in ("div 64", "% 64"))
-    table = ids.groupBy(F.expr(slot).alias("__slot")).agg(F.expr(f"bit_or(shiftleft(1L, CAST({bit} AS INT)))").alias("__bits"))
-    marked = docs.withColumn("__slot", F.expr(slot)).join(F.broadcast(table), "__slot", "left")
-    listed = F.expr(f"coalesce(shiftright(__bits, CAST({bit} AS INT)) & 1L, 0L) = 1L")
-    return marked.where(listed).select(docs.columns), marked.where(~listed).select(docs.columns)
+    name, bits = unused_name(docs, "slot"), unused_name(docs, "bits")
+    table = ids.groupBy(F.expr(slot).alias(name)).agg(F.expr(f"bit_or(shiftleft(1L, CAST({bit} AS INT)))").alias(bits))
+    marked = docs.withColumn(name, F.expr(slot)).join(F.broadcast(table), name, "left")
+    listed = F.expr(f"coalesce(shiftright({bits}, CAST({bit} AS INT)) & 1L, 0L) = 1L")
+    return marked.where(listed).drop(name, bits), marked.where(~listed).drop(name, bits)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
