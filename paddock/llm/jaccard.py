@@ -88,8 +88,13 @@ def _profile(docs: DataFrame, ranges: int) -> DataFrame:
         ends = np.searchsorted(part[order], np.arange(ranges + 1))
         full = np.flatnonzero(np.diff(ends)).tolist()
         n, m = len(rows), len(full)
-        pad = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(m, kind)])
-        tail = lambda values, kind: pa.concat_arrays([pa.nulls(n, kind), pa.array(values, kind)])
+
+        def pad(values: object, kind: pa.DataType) -> pa.Array:
+            return pa.concat_arrays([pa.array(values, kind), pa.nulls(m, kind)])
+
+        def tail(values: object, kind: pa.DataType) -> pa.Array:
+            return pa.concat_arrays([pa.nulls(n, kind), pa.array(values, kind)])
+
         yield pa.RecordBatch.from_arrays([
             pa.concat_arrays([pa.array(ids), pa.nulls(m, pa.array(ids).type)]), pad(nodes, pa.int64()), pad(sizes, pa.int64()),
             pa.array([*range(flush, flush + n), *[flush] * m], pa.int64()), pad(here, pa.int64()), tail(full, pa.int32()),

@@ -126,18 +126,33 @@ def calibrate(model: LanguageModel, parts: list[np.ndarray], truth: list[int]) -
 def fit(docs: DataFrame, usable: Column) -> LanguageModel:
     """Train on the ``DOCUMENTS_PER_LANGUAGE`` usable documents of each language with the smallest hashed ids.
 
-    Rows with a null text or language are not used.
+    Rows with a null text, language or id are not used; rows that repeat an id and language count once.
+    Only the passages that training looks at leave the workers, however long the texts are.
     """
     shared_root(docs.sparkSession)
-    labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids")).collect()
+    if not sizes:
+        return train([], [])
+    # About twice as many ids as needed have a hash in this share of all hashes: only they are ranked.
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], 2.0 * DOCUMENTS_PER_LANGUAGE / r["ids"])])
     by_hash = Window.partitionBy("lang").orderBy("chance", "doc_id")
-    chosen = (labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("chance")).withColumn("place", F.row_number().over(by_hash))
+    chosen = (labelled.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < F.element_at(share, F.col("lang")))
+              .select("lang", "doc_id", F.xxhash64("doc_id").alias("chance")).distinct().withColumn("place", F.row_number().over(by_hash))
               .where(F.col("place") <= DOCUMENTS_PER_LANGUAGE).select("doc_id").distinct().checkpoint())
     near, _ = split_by_id(labelled.select("doc_id", "lang", "text"), chosen)
-    rows = near.join(chosen, "doc_id", "left_semi").orderBy("lang", F.xxhash64("doc_id"), "text").collect()
+    rows = (near.join(chosen, "doc_id", "left_semi").groupBy("lang", "doc_id").agg(F.min(example_passages()).alias("text"))
+            .orderBy("lang", F.xxhash64("doc_id"), "doc_id").collect())
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
+def example_passages() -> Column:
+    """The passages of a text that give training examples, joined; a text no longer than they are stays whole."""
+    cuts = [f"substring(text, CAST((char_length(text) - {EXAMPLE_CHARS}) * {k}L div {EXAMPLES - 1} AS INT) + 1, {EXAMPLE_CHARS})"
+            for k in range(EXAMPLES)]
+    return F.expr(f"CASE WHEN char_length(text) <= {EXAMPLE_CHARS * EXAMPLES} THEN text ELSE concat({', '.join(cuts)}) END")
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``accepted`` for every whole text.
 

@@ -141,8 +141,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
     vectors = vectors.select("vec_id", "v", F.size("v").alias("width"))
     asked, n = vectors.agg(F.count_if(is_query), F.count(F.lit(1))).first()
     query_blocks, blocks = 1 + asked // QUERIES_PER_BLOCK, 1 + n // CANDIDATES_PER_BLOCK
-    deal = lambda by: F.pmod(F.xxhash64("vec_id"), F.lit(by)).cast("int")
-    every = lambda by: F.explode(F.sequence(F.lit(0), F.lit(by - 1)))
+
+    def deal(by: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(by)).cast("int")
+
+    def every(by: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(by - 1)))
+
     queries = vectors.where(is_query).select("*", deal(query_blocks).alias("q"), every(blocks).alias("c")).groupBy("width", "q", "c")
     candidates = vectors.select("*", deal(blocks).alias("c"), every(query_blocks).alias("q")).groupBy("width", "q", "c")
 

@@ -122,7 +122,10 @@ def _seated(ranges: int):
             if sweep >= SWEEPS - SAMPLES:
                 kept.append((tables, np.bincount(word, tables, minlength=len(words)), root_tables))
         tables, sent, root_tables = (np.mean(x, 0) for x in zip(*kept, strict=True))
-        each = lambda x: np.bincount(context, x, minlength=CONTEXTS).tolist()
+
+        def each(x: np.ndarray) -> list[float]:
+            return np.bincount(context, x, minlength=CONTEXTS).tolist()
+
         return pa.table({"part": table["part"][:1], "words": [words.tobytes()], "total": [np.bincount(word, count, minlength=len(words)).astype("<i8").tobytes()],
                          "root": [(sent - DISCOUNT * root_tables).tobytes()], "pairs": [key.astype("<i8").tobytes()],
                          "own": [(count - DISCOUNT * tables).astype("<f4").tobytes()],
@@ -135,7 +138,9 @@ class Model:
     """The seated words of some ranges, with the sums over all ranges that predictions need."""
 
     def __init__(self, row: dict, sums: np.ndarray) -> None:
-        get = lambda name, kind: np.frombuffer(row[name], kind)
+        def get(name: str, kind: str) -> np.ndarray:
+            return np.frombuffer(row[name], kind)
+
         self.words, self.total, self.root = get("words", "<u8"), get("total", "<i8"), get("root", "<f8")
         self.pairs, self.own = get("pairs", "<i8"), get("own", "<f4")
         self.distinct, sent, root_tables = sums[:3]
@@ -215,7 +220,10 @@ def score(docs: DataFrame, model: DataFrame, ranges: int) -> DataFrame:
         order = np.argsort(part, kind="stable")
         ends = np.searchsorted(part[order], np.arange(ranges + 1)).tolist()
         flush, full = secrets.randbits(62), [i for i in range(ranges) if ends[i + 1] > ends[i]]
-        cut = lambda x: [None, *(x[order[ends[i] : ends[i + 1]]].tobytes() for i in full)]
+
+        def cut(x: np.ndarray) -> list[bytes | None]:
+            return [None, *(x[order[ends[i] : ends[i + 1]]].tobytes() for i in full)]
+
         none = [None] * len(full)
         yield pa.RecordBatch.from_arrays([
             pa.array([-1 - flush, *full], pa.int64()), pa.array([flush] * (1 + len(full)), pa.int64()), pa.array([ids, *none]),

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.llm import jaccard, language, licenses, quality, scoring
 
@@ -159,6 +160,21 @@ def test_languages_of_documents_not_learned_from(spark, sf):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_training_sees_passages_from_all_over_a_long_text(spark):
+    long = "".join(chr(97 + i * i % 26) + "é😀"[i % 2] for i in range(2503))
+    rows = spark.createDataFrame([(0, "short text"), (1, long)], "i int, text string").select("i", language.example_passages().alias("cut"))
+    starts = [(len(long) - language.EXAMPLE_CHARS) * k // (language.EXAMPLES - 1) for k in range(language.EXAMPLES)]
+    assert dict(map(tuple, rows.collect())) == {0: "short text", 1: "".join(long[a : a + language.EXAMPLE_CHARS] for a in starts)}
+
+
+def test_training_counts_repeated_rows_once_and_keeps_to_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(language, "DOCUMENTS_PER_LANGUAGE", 40)
+    monkeypatch.setattr(language, "train", lambda texts, labels: Counter(labels))
+    docs = spark.createDataFrame([(1, "the same row", "en")] * 300 + [(i, f"und die {i}", "de") for i in range(2, 2000)] + [(None, "no id", "fr")],
+                                 "doc_id long, text string, lang string")
+    assert language.fit(docs, F.lit(True)) == {"en": 1, "de": 40}
+
+
 def test_text_without_letters_has_no_language(spark):
     model = language.train(["the of and to"] * 20 + ["der die das und"] * 20, ["en"] * 20 + ["de"] * 20)
     docs = spark.createDataFrame([(1, None), (2, "12 %"), (3, "of the and"), (4, "und die")], "doc_id long, text string")
