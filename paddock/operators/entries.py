@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import place_number
 
 
-def race_entries(results: DataFrame, races: DataFrame) -> DataFrame:
-    """One row per distinct ``resultId`` whose race is known, with the race's season and date.
+def known_results(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Every result row whose race is known, with the race's season and date; re-sent rows stay in.
 
     Adds ``race_year``, ``race_date``, ``round``, ``circuitid``, ``race_name`` and ``place``
-    (``positionOrder`` read as a number). Results of unknown races drop out. Copies of a
-    result share its race, so results are partitioned once by race: the de-duplication on
-    (race, result) and a shuffled join on the race both use that one shuffle.
+    (``positionOrder`` read as a number). Enough for minima, maxima and distinct values, which
+    re-sent rows cannot change.
     """
     race_cols = races.select("raceId", F.col("year").alias("race_year"), F.col("date").alias("race_date"),
                              "round", "circuitid", F.col("name").alias("race_name"))
-    unique = results.repartition("raceId").dropDuplicates(["raceId", "resultId"])
-    return unique.join(race_cols, "raceId").withColumn("place", place_number("positionOrder"))
+    return results.join(race_cols, "raceId").withColumn("place", place_number("positionOrder"))
+
+
+def race_entries(results: DataFrame, races: DataFrame) -> DataFrame:
+    """``known_results`` with one row per distinct ``resultId``.
+
+    Copies of a result share its race, so results are partitioned once by race: the de-duplication
+    on (race, result) and a shuffled join on the race both use that one shuffle.
+    """
+    return known_results(results.repartition("raceId").dropDuplicates(["raceId", "resultId"]), races)
 
 
 def dated(entries: DataFrame) -> DataFrame:

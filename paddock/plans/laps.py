@@ -70,9 +70,13 @@ def laps_led_frame(lap_times: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def gaps(lap_times: DataFrame) -> DataFrame:
-    """Elapsed race time after every lap and its gap to the quickest car over as many laps."""
+    """Elapsed race time after every lap and its gap to the quickest car over as many laps.
+
+    Laps are partitioned once by race: the de-duplication and both windows use that one shuffle.
+    """
     run = _car_window().orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    laps = laps_by_car(lap_times).withColumn("cumulative_ms", F.sum("milliseconds").over(run).cast("bigint"))
+    laps = (lap_times.repartition("raceId").dropDuplicates(CAR + ["lap"])
+            .withColumn("cumulative_ms", F.sum("milliseconds").over(run).cast("bigint")))
     lead = F.min("cumulative_ms").over(Window.partitionBy("raceId", "lap"))
     return laps.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
                        "cumulative_ms", (F.col("cumulative_ms") - lead).alias("gap_ms"))

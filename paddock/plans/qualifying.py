@@ -35,11 +35,14 @@ def season_records(qualifying: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def versus_race(qualifying: DataFrame, results: DataFrame) -> DataFrame:
-    """Best qualifying position and lap against grid slot and finish, per car in both tables."""
-    q = (dedupe_raw(qualifying, "qualifying").groupBy(*CAR)
+    """Best qualifying position and lap against grid slot and finish, per car in both tables.
+
+    Re-sent rows cannot change a minimum, so they stay in.
+    """
+    q = (qualifying.groupBy(*CAR)
          .agg(F.min("position").alias("quali_position"),
               F.least(F.min(lap_ms("q1")), F.min(lap_ms("q2")), F.min(lap_ms("q3"))).alias("best_q_ms")))
-    r = (dedupe_raw(results, "results").groupBy(*CAR)
+    r = (results.groupBy(*CAR)
          .agg(F.min("grid").alias("grid"), F.min("position").alias("position")))
     return q.join(r, CAR).select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                                  "quali_position", "best_q_ms", "grid", "position")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from paddock.functions.columns import MISSING_MARKER, duration_ms, full_name, race_start
-from paddock.operators.dedupe import RAW_KEYS, dedupe_raw
+from paddock.operators.dedupe import RAW_KEYS
 from paddock.operators.laps import CAR, laps_by_car
 from paddock.plans.ingest import to_processed
 from paddock.session import scratch_path
@@ -83,18 +83,29 @@ def validate(spark: SparkSession, results: DataFrame, races: DataFrame, drivers:
 # -- orphan_report ------------------------------------------------------------------------
 
 def orphans(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, distinct values and NULLs of each reference that point at no parent row."""
-    parts = []
-    for child, ccol, parent, pcol in REFERENCES:
-        known = _known(tables[parent], pcol).withColumnRenamed("_id", ccol)
-        flagged = tables[child].select(ccol).join(known, ccol, "left")
-        orphan = F.col(ccol).isNotNull() & F.col("_known").isNull()
-        parts.append(flagged.agg(F.count_if(orphan).alias("orphan_rows"),
-                                 F.countDistinct(F.when(orphan, F.col(ccol))).alias("orphan_values"),
-                                 F.count_if(F.col(ccol).isNull()).alias("null_rows"))
-                     .select(F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pcol}").alias("parent"),
-                             "orphan_rows", "orphan_values", "null_rows"))
-    return _union(parts)
+    """Rows, distinct values and NULLs of each reference that point at no parent row.
+
+    Every table is scanned once for all its references. Rows are counted per id first, so only
+    distinct ids meet the parents' keys, however many rows one driver has.
+    """
+    def ids(table: str, column: int) -> DataFrame:
+        """The ids of a table under the number of each reference they take part in."""
+        own = [F.struct(F.lit(i).alias("_ref"), F.col(r[column + 1]).cast("bigint").alias("_id"))
+               for i, r in enumerate(REFERENCES) if r[column] == table]
+        return tables[table].select(F.inline(F.array(*own)))
+
+    children, parents = ([ids(t, column) for t in dict.fromkeys(r[column] for r in REFERENCES)] for column in (0, 2))
+    counts = _union(children).groupBy("_ref", "_id").agg(F.count(F.lit(1)).alias("_rows"))
+    known = _union(parents).distinct().withColumn("_known", F.lit(True))
+    orphan = F.col("_id").isNotNull() & F.col("_known").isNull()
+    found = (counts.join(known, ["_ref", "_id"], "left").groupBy("_ref")
+             .agg(F.sum(F.when(orphan, F.col("_rows"))).alias("orphan_rows"), F.count_if(orphan).alias("orphan_values"),
+                  F.sum(F.when(F.col("_id").isNull(), F.col("_rows"))).alias("null_rows")))
+    names = F.array(*[F.struct(F.lit(i).alias("_ref"), F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pcol}").alias("parent"))
+                      for i, (child, ccol, parent, pcol) in enumerate(REFERENCES)])
+    every = tables["races"].sparkSession.range(1).select(F.inline(names))
+    return every.join(found, "_ref", "left").select(
+        "child", "parent", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("orphan_rows", "orphan_values", "null_rows")))
 
 
 # -- duplicate_report ---------------------------------------------------------------------
@@ -170,7 +181,7 @@ def start_time_failures(races: DataFrame) -> DataFrame:
 
 def lap_consistency(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     """Each car's result (laps, race time) against its lap-by-lap record."""
-    r = (dedupe_raw(results, "results").groupBy(*CAR)
+    r = (results.groupBy(*CAR)
          .agg(F.max("laps").alias("result_laps"), F.max("milliseconds").alias("result_ms")))
     t = (laps_by_car(lap_times).groupBy(*CAR)
          .agg(F.count(F.lit(1)).alias("timed_laps"), F.max("lap").alias("max_lap"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.entries import race_entries
+from paddock.operators.entries import known_results
 from paddock.operators.graph import finish_pagerank, hops_from, min_label_components
 from paddock.session import shared_root
 from paddock.sources.readers import RawTables
@@ -13,13 +13,13 @@ from paddock.sources.readers import RawTables
 
 def race_places(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's place per race: the smallest finishing order of their rows there."""
-    return (race_entries(results, races).groupBy("raceId", "race_date", "driverId")
+    return (known_results(results, races).groupBy("raceId", "race_date", "driverId")
             .agg(F.min("place").alias("place")))
 
 
 def teammate_links(results: DataFrame, races: DataFrame) -> DataFrame:
     """Memberships (driver, constructor, season): drivers sharing one are teammates."""
-    return (race_entries(results, races).where(F.col("constructorId").isNotNull())
+    return (known_results(results, races).where(F.col("constructorId").isNotNull())
             .select("driverId", "constructorId", "race_year").distinct())
 
 

@@ -21,7 +21,7 @@ def car_lines(results: DataFrame, races: DataFrame, qualifying: DataFrame, pit_s
     on (race, driver) and never multiply rows.
     """
     entries = race_entries(results, races).select("resultId", *CAR, "grid", "position")
-    q = dedupe_raw(qualifying, "qualifying").groupBy(*CAR).agg(F.min("position").alias("quali_position"))
+    q = qualifying.groupBy(*CAR).agg(F.min("position").alias("quali_position"))
     p = (stops_by_car(pit_stops).groupBy(*CAR)
          .agg(F.count(F.lit(1)).alias("stops"), F.sum("milliseconds").cast("bigint").alias("pit_ms")))
     lap = (laps_by_car(lap_times).groupBy(*CAR)

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.dedupe import dedupe_raw
-from paddock.operators.entries import race_entries
+from paddock.operators.entries import known_results
 from paddock.sources.readers import RawTables
 
 
@@ -34,14 +33,14 @@ def race_places(entries: DataFrame) -> DataFrame:
 
 def quali_places(qualifying: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's best qualifying position per race and team."""
-    q = dedupe_raw(qualifying, "qualifying").join(races.select("raceId", F.col("year").alias("race_year")), "raceId")
+    q = qualifying.join(races.select("raceId", F.col("year").alias("race_year")), "raceId")
     return (q.where(F.col("constructorId").isNotNull())
             .groupBy("race_year", "raceId", "constructorId", "driverId").agg(F.min("position").alias("place")))
 
 
 def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return head_to_head(race_places(race_entries(raw.results, raw.races)), "races_together")
+    return head_to_head(race_places(known_results(raw.results, raw.races)), "races_together")
 
 
 def qualifying_teammate_battle(spark: SparkSession, root: str) -> DataFrame:

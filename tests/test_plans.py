@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from paddock.lake import Lake
-from paddock.plans import championship, laps, marts
+from paddock.plans import championship, laps, marts, quality
 from paddock.plans.ingest import to_processed
 from paddock.sources.readers import RawTables
 from paddock.sources.sinks import write_parquet
@@ -29,6 +29,15 @@ def test_lap_reports_shuffle_laps_once(spark, sf):
     assert "Python" not in plan
 
 
+def test_gaps_shuffle_laps_once(spark, sf):
+    assert _plan(laps.gaps(RawTables(spark, sf).lap_times)).count("Exchange hashpartitioning") == 1
+
+
+def test_orphan_report_scans_each_table_once_per_side(spark, sf):
+    plan = _plan(quality.orphan_report(spark, sf))
+    assert plan.count("FileScan parquet") == len({r[0] for r in quality.REFERENCES}) + len({r[2] for r in quality.REFERENCES})
+
+
 def test_classification_filter_reaches_the_scan(spark, sf):
     rr = marts.race_results(spark, sf)
     plan = _plan(marts.race_classification_frame(rr, 2020, "Abu Dhabi Grand Prix"))
