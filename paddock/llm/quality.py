@@ -18,9 +18,10 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: Shortest repeated passage that counts, in words.
 LEAST_REPEAT = 10
-#: Largest share of a text's words inside repeated passages, and longest repeated passage in words.
-MOST_COVERED = 0.5
-LONGEST_REPEAT = 200
+#: Largest share of a text's words inside repeated passages, and longest repeated passage in words. Such words
+#: also lie in repeated three-word windows, so the share only matters well below ``MOST_REPEATED_PERCENT``.
+MOST_COVERED = 0.3
+LONGEST_REPEAT = 100
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -100,6 +100,21 @@ def quality_of_four(text):
     return failed, not failed and covered <= quality.MOST_COVERED * n and longest <= quality.LONGEST_REPEAT
 
 
+def test_each_limit_on_repeated_passages_rejects_texts_that_pass_the_simple_counts():
+    def fresh(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    thrice = " ".join(f"{fresh('p', 150)} {fresh(x, 183)}" for x in "abc")
+    many_short = " ".join(f"{fresh(x, 40)} {fresh(x + 'own', 120)} {fresh(x, 40)}" for x in "abcde")
+    one_long = f"{fresh('p', 120)} {fresh('a', 2000)} {fresh('p', 120)}"
+    heading = f"{fresh('p', 20)} {fresh('a', 400)} {fresh('p', 20)}"
+    m = quality.text_measures([thrice, many_short, one_long, heading, fresh("a", 400)])
+    failed, kept = quality.verdicts(m)
+    assert not failed.any()
+    assert m["repeat_longest"][1] <= quality.LONGEST_REPEAT and m["repeat_covered"][2] <= quality.MOST_COVERED * m["n_words"][2]
+    assert kept.tolist() == [False, False, False, True, True]
+
+
 def test_scores_count_every_token_and_beat_single_words(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     rows = docs.select("doc_id", "text").collect()
