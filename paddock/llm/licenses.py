@@ -2,20 +2,21 @@
 
 Words that occur once in the template and once in a stretch of the text are anchors. The longest
 run of anchors in the same order on both sides is kept, and the gaps between them are aligned the
-same way. Coverage is the share of the template's words that found their place.
+same way. Coverage is the share of the template's words that found their place. Licenses share most
+of their wording, so the words that name a license and its version must be there besides.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from functools import lru_cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm.segments import HashIndex, plain_words, slices
+from paddock.llm.segments import HashIndex, Words, plain_words, slices
 from paddock.llm.texts import map_texts
 
 #: Notices as their licenses' publishers suggest them, and common short forms.
@@ -31,6 +32,18 @@ TEMPLATES = {
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+#: Phrases that tell a template's license from others; each must stand in the notice without gaps.
+NAMING = {
+    "Apache-2.0": ("Apache", "2.0"),
+    "Apache-2.0-header": ("Apache", "2.0"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0",),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "GPL-header": ("GNU General Public License",),
+    "MIT": ("MIT",),
+    "MIT-permission": ("this software and associated documentation files",),
+    "MPL-2.0": ("Mozilla Public License", "2.0"),
+}
 LEAST_COVERAGE = 0.8
 
 
@@ -78,16 +91,48 @@ def align(text: list, template: list) -> list[tuple[int, int]]:
     return pairs
 
 
+@cache
+def _versions() -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ways to write a whole version number (3, 3.0, v3, v3.0), sorted, and of the plain number."""
+    ways = [(f"{v}{n}{zero}", str(n)) for n in range(1, 10) for v in ("", "v") for zero in ("", ".0")]
+    written, plain = (plain_words([" ".join(x)])[2].hash for x in zip(*ways, strict=True))
+    order = np.argsort(written)
+    return written[order], plain[order]
+
+
+def _words_of(texts: list[str]) -> Words:
+    """The words of each text without punctuation, all ways to write a version number having the same hash."""
+    _, _, words = plain_words([_words_only(t) for t in texts])
+    written, plain = _versions()
+    at = np.minimum(np.searchsorted(written, words.hash), len(written) - 1)
+    return words._replace(hash=np.where(written[at] == words.hash, plain[at], words.hash))
+
+
+class Template(NamedTuple):
+    name: str
+    words: np.ndarray
+    naming: list[range]  # places of the phrases that name the license
+
+
 @lru_cache(maxsize=4)
-def _prepared(templates: tuple[tuple[str, str], ...]) -> tuple[list[str], list[np.ndarray], HashIndex, np.ndarray]:
-    """Template names, their words' hashes, an index of all words, and which template has which word."""
-    _, _, words = plain_words([_words_only(t) for _, t in templates])
-    own = [words.hash[words.text == i] for i in range(len(templates))]
+def _prepared(templates: tuple[tuple[str, str], ...]) -> tuple[list[Template], HashIndex, np.ndarray]:
+    """The templates' words and naming phrases, an index of all words, and which template has which word."""
+    words = _words_of([t for _, t in templates])
+    own = []
+    for i, (name, _) in enumerate(templates):
+        mine, phrases = words.hash[words.text == i], [_words_of([p]).hash for p in NAMING.get(name, ())]
+        own.append(Template(name, mine, [range(j, j + len(p)) for p in phrases for j in range(len(mine)) if np.array_equal(mine[j : j + len(p)], p)]))
     index = HashIndex()
     index.add(np.unique(words.hash))
     has = np.zeros((len(templates), index.size), np.int32)
     has[words.text, index.find(words.hash)] = 1
-    return [n for n, _ in templates], own, index, has
+    return own, index, has
+
+
+def _named(pairs: list[tuple[int, int]], naming: list[range]) -> bool:
+    """Whether every naming phrase is aligned, to words that follow one another."""
+    place = {j: i for i, j in pairs}
+    return all(place.get(j) is not None and place[j] - j == place.get(phrase[0], -1) - phrase[0] for phrase in naming for j in phrase)
 
 
 def _words_only(text: str) -> str:
@@ -96,11 +141,11 @@ def _words_only(text: str) -> str:
 
 
 def find_licenses(texts: list[str], templates: dict[str, str] = TEMPLATES, least: float = LEAST_COVERAGE) -> list[list[Match]]:
-    """Each text's notices: the best match with each template that it covers far enough."""
-    names, own, index, has = _prepared(tuple(templates.items()))
+    """Each text's notices: the best match with each template that it covers far enough and names."""
+    own, index, has = _prepared(tuple(templates.items()))
     found: list[list[Match]] = []
     for _, group in slices(texts):
-        _, _, words = plain_words([_words_only(t) for t in group])
+        words = _words_of(group)
         known = index.find(words.hash)
         at = np.flatnonzero(known >= 0)
         seen = np.zeros((len(group), index.size), np.int32)
@@ -109,25 +154,25 @@ def find_licenses(texts: list[str], templates: dict[str, str] = TEMPLATES, least
         ends = np.searchsorted(words.text, np.arange(len(group) + 1))
         for i, row in enumerate(likely):
             text = words.hash[ends[i] : ends[i + 1]]
-            found.append([m for t in np.flatnonzero(row).tolist() if (m := _best(text, own[t], names[t])) and m.coverage >= least])
+            found.append([m for t in np.flatnonzero(row).tolist() if (m := _best(text, own[t])) and m.coverage >= least])
     return found
 
 
-def _best(text: np.ndarray, template: np.ndarray, name: str) -> Match | None:
+def _best(text: np.ndarray, template: Template) -> Match | None:
     """The best alignment around any place of the template's words that the text has least often.
 
     With a coverage of 0.8 a fifth of the template's words may be missing, so a little more than a fifth
     of them, the rarest, are looked at.
     """
-    size, best, words = len(template), None, template.tolist()
+    size, best, words = len(template.words), None, template.words.tolist()
     places = ((np.flatnonzero(text == np.uint64(w)), words.index(w)) for w in set(words))
     rare = sorted(((p, j) for p, j in places if len(p)), key=lambda x: len(x[0]))[: size // 5 + 2]
     slack = size // 4 + 1
     for start in np.unique(np.concatenate([p - j for p, j in rare])).tolist():
         first = max(0, start - slack)
         pairs = align(text[first : max(0, start + size + slack)].tolist(), words)
-        if pairs and (best is None or len(pairs) / size > best.coverage):
-            best = Match(name, len(pairs) / size, first + pairs[0][0], first + pairs[-1][0])
+        if pairs and _named(pairs, template.naming) and (best is None or len(pairs) / size > best.coverage):
+            best = Match(template.name, len(pairs) / size, first + pairs[0][0], first + pairs[-1][0])
     return best
 
 

@@ -158,6 +158,21 @@ def test_licenses(spark):
     assert found == {0: set(), 1: set(), 2: set(), 3: {"Apache-2.0"}, 4: {"MIT"}, 5: {"Apache-2.0"}, 6: set()}
 
 
+def test_notices_of_other_licenses_are_not_taken_for_a_similar_one():
+    permission = "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation"
+    others = ["Released under the BSD License.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC 3.0.", permission,
+              "This work is licensed under the GNU General Public License, version 2.",
+              "This work is licensed under the GNU Lesser General Public License, version 3.",
+              "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+              "Licensed under the Apache License, Version 1.1.", licenses.TEMPLATES["GPL-header"].replace("GNU", "GNU Affero")]
+    assert licenses.find_licenses(others) == [[] for _ in others]
+    same = ["This work is licensed under the GNU General Public License, version 3.0.", "This work is licensed under the GNU General Public License v3",
+            *licenses.TEMPLATES.values()]
+    found = [{m.license for m in x} for x in licenses.find_licenses(same)]
+    assert found[:2] == [{"GPL-3.0"}] * 2
+    assert all(name in x for name, x in zip(licenses.TEMPLATES, found[2:], strict=True))
+
+
 def test_patience_alignment_rises_on_both_sides():
     rng = random.Random(4)
     for _ in range(200):
