@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from functools import cache, lru_cache
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -141,7 +142,7 @@ def _words_only(text: str) -> str:
 
 
 def find_licenses(texts: list[str], templates: dict[str, str] = TEMPLATES, least: float = LEAST_COVERAGE) -> list[list[Match]]:
-    """Each text's notices: the best match with each template that it covers far enough and names."""
+    """Each text's notices, template by template: all places that cover it far enough and name its license."""
     own, index, has = _prepared(tuple(templates.items()))
     found: list[list[Match]] = []
     for _, group in slices(texts):
@@ -154,26 +155,54 @@ def find_licenses(texts: list[str], templates: dict[str, str] = TEMPLATES, least
         ends = np.searchsorted(words.text, np.arange(len(group) + 1))
         for i, row in enumerate(likely):
             text = words.hash[ends[i] : ends[i + 1]]
-            found.append([m for t in np.flatnonzero(row).tolist() if (m := _best(text, own[t])) and m.coverage >= least])
+            found.append([m for t in np.flatnonzero(row).tolist() for m in _matches(text, own[t], least)])
     return found
 
 
-def _best(text: np.ndarray, template: Template) -> Match | None:
-    """The best alignment around any place of the template's words that the text has least often.
+def _may_miss(size: int, least: float) -> int:
+    """How many words of a template of ``size`` words a notice may lack."""
+    return int((1 - least) * size + 1e-9)
 
-    With a coverage of 0.8 a fifth of the template's words may be missing, so a little more than a fifth
-    of them, the rarest, are looked at.
+
+def _matches(text: np.ndarray, template: Template, least: float) -> list[Match]:
+    """All alignments that cover enough of the template, without overlaps, in reading order.
+
+    They are looked for around the places of words that every such alignment has: the rarest naming word,
+    or else one template word more than may be missing, the rarest. The fullest alignment comes first; one
+    that overlaps it is aligned anew with the words left on either side.
     """
-    size, best, words = len(template.words), None, template.words.tolist()
-    places = ((np.flatnonzero(text == np.uint64(w)), words.index(w)) for w in set(words))
-    rare = sorted(((p, j) for p, j in places if len(p)), key=lambda x: len(x[0]))[: size // 5 + 2]
-    slack = size // 4 + 1
-    for start in np.unique(np.concatenate([p - j for p, j in rare])).tolist():
-        first = max(0, start - slack)
-        pairs = align(text[first : max(0, start + size + slack)].tolist(), words)
-        if pairs and _named(pairs, template.naming) and (best is None or len(pairs) / size > best.coverage):
-            best = Match(template.name, len(pairs) / size, first + pairs[0][0], first + pairs[-1][0])
-    return best
+    size, words = len(template.words), template.words.tolist()
+    missing = _may_miss(size, least)
+    naming = [j for phrase in template.naming for j in phrase]
+    places = sorted(((np.flatnonzero(text == template.words[j]), j) for j in naming or {words.index(w) for w in words}), key=lambda x: len(x[0]))
+    starts = np.unique(np.concatenate([p - j for p, j in places[: 1 if naming else missing + 1]]))
+    found: list[tuple] = []
+
+    def look(first: int, end: int) -> bool:
+        """Note what is found there; says whether it is the whole template."""
+        if end - first < size - missing:
+            return False
+        pairs = align(text[first:end].tolist(), words)
+        if not pairs or len(pairs) < size - missing or not _named(pairs, template.naming):
+            return False
+        a, b = first + pairs[0][0], first + pairs[-1][0]
+        heappush(found, (-len(pairs), b - a, a, first, end))
+        return len(pairs) == size
+
+    for start in starts.tolist():
+        for slack in (size // 4 + 1, 0):  # close copies repeat each other's words, which then are no anchors
+            if look(max(0, start - slack), min(len(text), start + size + slack)):
+                break
+    taken: list[tuple[int, int, int]] = []
+    while found:
+        covered, length, a, first, end = heappop(found)
+        at = bisect_left(taken, (a + length + 1,)) - 1
+        if at >= 0 and taken[at][1] >= a:
+            look(first, taken[at][0])
+            look(taken[at][1] + 1, end)
+        else:
+            taken.insert(at + 1, (a, a + length, -covered))
+    return [Match(template.name, n / size, a, b) for a, b, n in taken]
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = LEAST_COVERAGE) -> DataFrame:

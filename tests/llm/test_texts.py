@@ -173,6 +173,18 @@ def test_notices_of_other_licenses_are_not_taken_for_a_similar_one():
     assert all(name in x for name, x in zip(licenses.TEMPLATES, found[2:], strict=True))
 
 
+def test_every_notice_of_a_license_is_found_with_its_place():
+    for name in ("MIT", "MIT-permission", "Apache-2.0-header", "BSD"):
+        notice = licenses.TEMPLATES[name]
+        n = len(notice.split())
+        for gap in (0, 1, 300):
+            code = " ".join(f"code{i}" for i in range(gap))
+            (found,) = licenses.find_licenses([f"{notice} {code} " * 4], {name: notice})
+            assert found == [(name, 1.0, k * (n + gap), k * (n + gap) + n - 1) for k in range(4)]
+    close = "released under MIT license " * 3
+    assert [m[2:] for m in licenses.find_licenses([close])[0]] == [(0, 3), (4, 7), (8, 11)]
+
+
 def test_patience_alignment_rises_on_both_sides():
     rng = random.Random(4)
     for _ in range(200):
