@@ -145,13 +145,14 @@ def find_licenses(texts: list[str], templates: dict[str, str] = TEMPLATES, least
     """Each text's notices, template by template: all places that cover it far enough and name its license."""
     own, index, has = _prepared(tuple(templates.items()))
     found: list[list[Match]] = []
+    enough = has.sum(1) - [_may_miss(len(t.words), least) for t in own]  # each missing word may be the only one of its kind
     for _, group in slices(texts):
         words = _words_of(group)
         known = index.find(words.hash)
         at = np.flatnonzero(known >= 0)
         seen = np.zeros((len(group), index.size), np.int32)
         seen[words.text[at], known[at]] = 1
-        likely = seen @ has.T >= least * has.sum(1)
+        likely = seen @ has.T >= enough
         ends = np.searchsorted(words.text, np.arange(len(group) + 1))
         for i, row in enumerate(likely):
             text = words.hash[ends[i] : ends[i + 1]]

@@ -185,6 +185,13 @@ def test_every_notice_of_a_license_is_found_with_its_place():
     assert [m[2:] for m in licenses.find_licenses([close])[0]] == [(0, 3), (4, 7), (8, 11)]
 
 
+def test_notice_with_as_many_changed_words_as_the_coverage_allows():
+    changed = {"program", "redistribute", "modify", "under", "published"}  # each stands once in the template
+    notice = " ".join("other" if w in changed else w for w in licenses.TEMPLATES["GPL-header"].split())
+    (found,) = licenses.find_licenses([notice])
+    assert [(m.license, m.coverage) for m in found] == [("GPL-header", pytest.approx(23 / 28))]
+
+
 def test_patience_alignment_rises_on_both_sides():
     rng = random.Random(4)
     for _ in range(200):
