@@ -3,6 +3,10 @@
 The model is small and is trained with NumPy on a bounded sample of labelled documents. For
 prediction, each piece's embedding is multiplied out to one score per language beforehand, so a
 text of any length costs one table lookup per character.
+
+Those probabilities only weigh the taught languages against each other. Whether a text is in the chosen
+language at all is judged by how usual its pieces are there, with a limit set between that language's own
+texts and texts that must be rejected: those of the other languages, and its own with shuffled letters.
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ DOCUMENTS_PER_LANGUAGE = 600
 EXAMPLE_CHARS = 300
 EXAMPLES = 6
 UNKNOWN = "und"
-#: Share of correctly recognised examples that calibration may reject.
-MAY_REJECT = 0.001
+#: Pieces of average usualness that are added to each text, so that a few odd words do not reject a short one.
+EXTRA_PIECES = 30
 
 
 def letter_pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,18 +54,19 @@ def letter_pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Scores per piece and language, the languages, and the score below which a text is rejected."""
+    """Scores per piece and language, the languages, and how usual each piece is in each language.
+
+    A text is accepted if its pieces are usual enough in its most probable language, see ``set_limits``.
+    """
 
     scores: np.ndarray
     languages: list[str]
-    threshold: float = 0.0
+    usual: np.ndarray | None = None
+    limits: np.ndarray | None = None
 
-    def accepts(self, names: list[str], score: np.ndarray) -> np.ndarray:
-        return (score >= self.threshold) & np.array([n != UNKNOWN for n in names], bool)
-
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Language and calibrated probability of each text; ``und`` and 0 without letters."""
-        names, best = [], np.zeros(len(texts))
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, calibrated probability and acceptance of each text; ``und``, 0 and false without letters."""
+        names, best, accepted = [], np.zeros(len(texts)), np.zeros(len(texts), bool)
         for first, group in slices(texts):
             bucket, text = letter_pieces(group)
             count = np.bincount(text, minlength=len(group))
@@ -69,7 +74,11 @@ class LanguageModel:
             chance = softmax(sums / np.maximum(count, 1)[:, None])
             names += [self.languages[i] if n else UNKNOWN for i, n in zip(chance.argmax(1).tolist(), count.tolist(), strict=True)]
             best[first : first + len(group)] = np.where(count > 0, chance.max(1), 0)
-        return names, best
+            if self.usual is not None:
+                own = chance.argmax(1)
+                total = np.bincount(text, self.usual[bucket, own[text]], minlength=len(group))
+                accepted[first : first + len(group)] = (count > 0) & (total / (count + EXTRA_PIECES) >= self.limits[own])
+        return names, best, accepted
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -78,7 +87,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.5, seed: int = 1) -> LanguageModel:
-    """Fit by stochastic gradient descent; a tenth of the texts calibrates scores and rejection.
+    """Fit by stochastic gradient descent; a tenth of the texts calibrates scores, whole texts set the limits of rejection.
 
     Without any labelled text the model knows no language and answers ``und``.
     """
@@ -109,18 +118,65 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.
             np.subtract.at(embed, piece, pull * (20 / len(piece)))
     model = LanguageModel(embed @ out, languages)
     calibrate(model, [parts[i] for i in held or taught], [examples[i][1] for i in held or taught])
+    set_limits(model, texts, labels, rng)
     return model
 
 
 def calibrate(model: LanguageModel, parts: list[np.ndarray], truth: list[int]) -> None:
-    """Scale the scores so that probabilities match hit rates, and set the rejection threshold."""
+    """Scale the scores so that probabilities match hit rates."""
     raw, y = np.stack([model.scores[p].mean(0) for p in parts]), np.array(truth)
     loss = {t: -np.log(softmax(raw * t)[np.arange(len(y)), y] + 1e-12).mean() for t in np.geomspace(0.1, 10, 41)}
     scale = min(loss, key=loss.get)
     model.scores = model.scores * scale
-    chance = softmax(raw * scale)
-    right = chance.max(1)[chance.argmax(1) == y]
-    model.threshold = float(min(np.quantile(right, MAY_REJECT), 0.5)) if len(right) else 0.0
+
+
+def _shuffled(text: str, rng: np.random.Generator) -> str:
+    """The text with its letters in random order; all else stays in place."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.int32).copy()
+    at = np.flatnonzero(character_classes()[points] == LETTER)
+    points[at] = points[rng.permutation(at)]
+    return points.tobytes().decode("utf-32-le", "surrogatepass")
+
+
+def set_limits(model: LanguageModel, texts: list[str], labels: list[str], rng: np.random.Generator) -> None:
+    """Measure how usual each piece is in each language, and how usual a text's pieces must be to be accepted.
+
+    Usualness is the log frequency of a piece less its mean over the language's texts. A text is measured
+    without its own share in the frequencies, as a new text would be.
+    """
+    size = 1 << BUCKET_BITS
+    parts, y = [letter_pieces([t])[0] for t in texts], np.array([model.languages.index(x) for x in labels])
+    model.usual, model.limits = np.zeros((size, len(model.languages)), np.float32), np.zeros(len(model.languages))
+    for k in range(len(model.languages)):
+        own = [i for i in np.flatnonzero(y == k).tolist() if len(parts[i])]
+        if not own:
+            continue
+        counts = np.bincount(np.concatenate([parts[i] for i in own]), minlength=size) + 0.1
+        usual, total = np.log(counts / counts.sum()), counts.sum()
+        sums = []
+        for i in own:
+            piece, place, times = np.unique(parts[i], return_inverse=True, return_counts=True)
+            less = np.log((counts[piece] - times) / (total - len(parts[i]))) if len(own) > 1 else usual[piece]
+            sums.append(less[place].sum())
+        lengths = np.array([len(parts[i]) for i in own])
+        mean = np.median(np.array(sums) / lengths)
+        model.usual[:, k] = usual - mean
+        inside = (np.array(sums) - mean * lengths) / (lengths + EXTRA_PIECES)
+        others = [parts[i] for i in np.flatnonzero(y != k).tolist()] + [letter_pieces([_shuffled(texts[i], rng)])[0] for i in own]
+        outside = np.array([model.usual[p, k].sum() / (len(p) + EXTRA_PIECES) for p in others if len(p) > EXTRA_PIECES])
+        model.limits[k] = _limit(inside, outside)
+
+
+def _limit(inside: np.ndarray, outside: np.ndarray) -> float:
+    """The limit that errs least on both sides, each counted by its share; within a gap, nearer to the inside."""
+    inside, outside = np.sort(inside), np.sort(outside)
+    if not len(outside):
+        return float(inside[0])
+    lost = np.arange(len(inside)) / len(inside)
+    passed = 1 - np.searchsorted(outside, inside) / len(outside)
+    best = int(np.argmin(lost + passed))
+    below = max(inside[best - 1] if best else -np.inf, outside[max(np.searchsorted(outside, inside[best]) - 1, 0)])
+    return float(inside[best] - max(inside[best] - below, 0) / 4)
 
 
 def fit(docs: DataFrame, usable: Column) -> LanguageModel:
@@ -163,8 +219,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def make(rows: dict) -> dict:
         known = pickle.loads(packed)
-        names, score = known.predict(rows["text"])
-        return {"doc_id": rows["doc_id"], "lang_pred": names, "score": score, "accepted": known.accepts(names, score)}
+        names, score, accepted = known.predict(rows["text"])
+        return {"doc_id": rows["doc_id"], "lang_pred": names, "score": score, "accepted": accepted}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_texts(docs, make, f"doc_id {kind}, lang_pred string, score double, accepted boolean", "doc_id")
@@ -176,7 +232,7 @@ def recognised(docs: DataFrame) -> DataFrame:
 
     def keep(texts: list[str]) -> np.ndarray:
         known = pickle.loads(packed)
-        return known.accepts(*known.predict(texts))
+        return known.predict(texts)[2]
 
     return filter_texts(docs, keep)
 

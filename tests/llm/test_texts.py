@@ -231,6 +231,18 @@ def test_text_without_letters_has_no_language(spark):
     assert language.fit(docs.limit(0).selectExpr("*", "'en' AS lang"), docs.doc_id > 0).predict(["x"])[0] == ["und"]
 
 
+def test_text_in_an_untaught_language_goes_when_two_are_taught(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet").where("length(text) > 300 AND lang IN ('en', 'fr', 'de')").select("doc_id", "text", "lang")
+    rng = random.Random(6)
+    junk = [(-i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(80)), None) for i in range(1, 21)]  # made up for the test
+    table = docs.withColumn("lang", F.expr("nullif(lang, 'de')")).union(spark.createDataFrame(junk, docs.schema))
+    kept = {r.doc_id for r in language.recognised(table).collect()}
+    ids = {name: {r.doc_id for r in docs.where(F.col("lang") == name).collect()} for name in ("en", "fr", "de")}
+    assert all(len(ids[name] & kept) > 0.97 * len(ids[name]) for name in ("en", "fr"))
+    assert len(ids["de"] & kept) < 0.05 * len(ids["de"])
+    assert min(kept) >= 0
+
+
 def test_one_row_stays_of_repeated_ones(spark):
     text = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(2, text, "a"), (2, text, "b"), (5, text, "c"), (7, "other words here", "d"), (None, "no id on this row", "e")],
