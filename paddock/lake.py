@@ -10,7 +10,8 @@ class Lake:
     """Root URIs of the raw, processed and presentation layers.
 
     ``raw`` holds the archive exports, ``processed`` one Parquet folder per loaded table,
-    ``presentation`` the published reporting tables. Any URI Spark can read works.
+    ``presentation`` the published reporting tables, ``quarantine`` the records that no load could
+    read (beside the processed layer unless given). Any URI Spark can read works.
     """
 
     raw: str
@@ -18,6 +19,7 @@ class Lake:
     presentation: str
     processed_db: str = "f1_processed"
     presentation_db: str = "f1_presentation"
+    quarantine: str | None = None
 
     @classmethod
     def under(cls, root: str, raw: str | None = None) -> "Lake":
@@ -30,3 +32,6 @@ class Lake:
 
     def presentation_path(self, table: str) -> str:
         return f"{self.presentation}/{table}"
+
+    def quarantine_path(self, dataset: str) -> str:
+        return f"{self.quarantine or self.processed.rstrip('/') + '_quarantine'}/{dataset}"

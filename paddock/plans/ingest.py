@@ -2,8 +2,10 @@
 
 One generic loader, driven by a spec per dataset, replaces a hand-written job per file:
 read the export with its declared schema, rename to snake case, derive and stamp columns,
-and replace the processed Parquet folder. Every input row becomes one output row; nothing
-is trimmed, re-cased, de-duplicated or turned from marker to NULL.
+and replace the processed Parquet folder. Every readable record becomes one output row; nothing
+is trimmed, re-cased, de-duplicated or turned from marker to NULL. A record with a value that is not
+of its declared type is never loaded with that value emptied: it is set aside whole, with its text, in
+the quarantine folder of its dataset, or fails the load if asked.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import audit_time, full_name, race_start
@@ -87,6 +89,22 @@ def read_raw(spark: SparkSession, path: str, dataset: str, **options: str) -> Da
     return readers.read_json_documents(spark, path, schema, **options)
 
 
+def read_checked(spark: SparkSession, path: str, dataset: str, **options: str) -> DataFrame:
+    """One raw export with the text of malformed records in ``_rejected`` and each record's ``_file``."""
+    spec, schema = SPECS[dataset], raw_schema(dataset)
+    if spec.fmt.startswith("csv"):
+        return readers.read_csv_checked(spark, path, schema, header=spec.fmt == "csv_header", **options)
+    return readers.read_json_checked(spark, path, schema, documents=spec.fmt == "json_documents", **options)
+
+
+def quarantined(checked: DataFrame, dataset: str, at: dt.datetime | str | None = None) -> DataFrame:
+    """Malformed records: dataset, original text, the fields that could be read (as JSON), file and load time."""
+    fields = [c for c in checked.columns if c not in (readers.REJECTED, readers.SOURCE_FILE)]
+    return checked.where(F.col(readers.REJECTED).isNotNull()).select(
+        F.lit(dataset).alias("dataset"), F.col(readers.REJECTED).alias("record"), F.to_json(F.struct(*fields)).alias("readable_fields"),
+        F.col(readers.SOURCE_FILE).alias("source_file"), audit_time(at).alias("ingestion_date"))
+
+
 def to_processed(raw: DataFrame, dataset: str, data_source: str | None = "",
                  at: dt.datetime | str | None = None) -> DataFrame:
     """Reshape a raw table into its processed form (pure; no I/O).
@@ -97,18 +115,32 @@ def to_processed(raw: DataFrame, dataset: str, data_source: str | None = "",
 
 
 def ingest(spark: SparkSession, lake: Lake, dataset: str, data_source: str | None = "",
-           at: dt.datetime | str | None = None, **reader_options: str) -> DataFrame:
+           at: dt.datetime | str | None = None, strict: bool = False, **reader_options: str) -> DataFrame:
     """Load one raw export into its processed Parquet folder and return the folder as written.
 
     Reads ``<lake.raw>/<file>`` with the declared schema, reshapes it and replaces
     ``<lake.processed>/<dataset>``; races get one folder per ``race_year``. The returned frame
     rereads the folder, with columns in the declared order.
+
+    Malformed records replace what the dataset's quarantine folder held. With ``strict`` the first one
+    fails the load instead. A reader ``mode`` of the caller's own is followed and sets nothing aside.
     """
-    spec = SPECS[dataset]
-    raw = read_raw(spark, f"{lake.raw.rstrip('/')}/{spec.file}", dataset, **reader_options)
+    spec, path = SPECS[dataset], lake.processed_path(dataset)
+    if strict:
+        reader_options["mode"] = "FAILFAST"
+    source, bad = f"{lake.raw.rstrip('/')}/{spec.file}", None
+    if "mode" in reader_options:
+        raw = read_raw(spark, source, dataset, **reader_options)
+    else:
+        checked, bad = read_checked(spark, source, dataset, **reader_options), Observation()
+        rejected = F.col(readers.REJECTED)
+        raw = checked.observe(bad, F.count_if(rejected.isNotNull()).alias("rows")).where(rejected.isNull())
     out = to_processed(raw, dataset, data_source, at)
-    path = lake.processed_path(dataset)
     write_parquet(out, path, spec.partition_by or None, cluster_by=["race_id"] if spec.partition_by else None)
+    if bad:
+        # Exports are mostly clean: they are read again only if the load met malformed records.
+        rejects = quarantined(checked, dataset, at)
+        write_parquet(rejects if bad.get["rows"] else spark.createDataFrame([], rejects.schema), lake.quarantine_path(dataset))
     return readers.read_parquet(spark, path).select(*out.columns)
 
 
@@ -159,8 +191,8 @@ def ingest_all(spark: SparkSession, lake: Lake, data_source: str | None = "",
     """Load all eight raw exports and report ``(dataset, row_count)`` per processed table.
 
     All loads share one load time. A failing load raises, failing the whole job; a rerun
-    replaces every table. ``reader_options`` such as ``mode="FAILFAST"``, which fails the job on a
-    malformed record, apply to every export.
+    replaces every table. ``strict=True``, which fails the job on a malformed record, and
+    ``reader_options`` apply to every export.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     # The loads are independent; submitting them from threads runs their Spark jobs side by
@@ -173,6 +205,14 @@ def ingest_all(spark: SparkSession, lake: Lake, data_source: str | None = "",
     return row_counts(spark, {n: lake.processed_path(n) for n in RAW_TABLES})
 
 
+def ingest_report(spark: SparkSession, lake: Lake, data_source: str | None = "",
+                  at: dt.datetime | str | None = None) -> DataFrame:
+    """Load all eight raw exports and report rows loaded and records set aside, per dataset."""
+    loaded = ingest_all(spark, lake, data_source, at).withColumnRenamed("row_count", "loaded_rows")
+    rejected = row_counts(spark, {n: lake.quarantine_path(n) for n in RAW_TABLES}).withColumnRenamed("row_count", "rejected_rows")
+    return loaded.join(rejected, "dataset")
+
+
 def load_audit(spark: SparkSession, path: str, partition_keys: list[str] | None = None) -> DataFrame:
     """Reread a written Parquet folder and count rows per partition value.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.sources.schemas import raw_schema
@@ -42,6 +43,41 @@ def read_json_documents(spark: SparkSession, path: str, schema: StructType | str
     return spark.read.schema(_schema(schema)).option("multiLine", True).options(**options).json(path)
 
 
+# Columns that checked reads add: the text of a malformed record (NULL for readable ones), and its file.
+REJECTED, SOURCE_FILE = "_rejected", "_file"
+
+
+def read_csv_checked(spark: SparkSession, path: str, schema: StructType | str, header: bool = True,
+                     **options: str) -> DataFrame:
+    """``read_csv`` that also marks malformed records: any value not of its declared type, or a wrong number of values.
+
+    Column pruning is off, so that a record is judged the same whichever columns are used.
+    """
+    marked = StructType(_schema(schema).fields).add(REJECTED, "string")
+    options = {"columnPruning": "false", "columnNameOfCorruptRecord": REJECTED, **options}
+    return read_csv(spark, path, marked, header, **options).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
+def read_json_checked(spark: SparkSession, path: str, schema: StructType | str, documents: bool = False,
+                      **options: str) -> DataFrame:
+    """JSON Lines, or documents that span lines, with malformed records marked one by one.
+
+    An element of an array document is a record of its own, so a bad one leaves its neighbours readable; a
+    document that is not JSON at all is one malformed record.
+    """
+    marked = StructType(_schema(schema).fields).add(REJECTED, "string")
+    options = {"columnNameOfCorruptRecord": REJECTED, **options}
+    texts = spark.read.text(path, wholetext=documents).select("value", F.col("_metadata.file_path").alias(SOURCE_FILE))
+    if documents:
+        elements = F.when(~F.col("value").rlike(r"^\s*\{"), F.from_json("value", "array<string>"))
+        texts = texts.select(F.explode(F.coalesce(elements, F.array("value"))).alias("value"), SOURCE_FILE)
+    parsed = (texts.where(F.coalesce(F.col("value").rlike(r"\S"), F.lit(True)))
+              .select(F.from_json("value", marked, options).alias("record"), "value", SOURCE_FILE))
+    rejected = F.when(F.col("record").isNull(), F.coalesce("value", F.lit("null"))).otherwise(F.col(f"record.{REJECTED}"))
+    return parsed.select(*[F.col("record").getField(f.name).alias(f.name) for f in marked.fields[:-1]],
+                         rejected.alias(REJECTED), SOURCE_FILE)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder; partition folders such as ``race_year=2020`` come back as columns."""
     return spark.read.parquet(path)

@@ -121,6 +121,37 @@ def test_a_malformed_record_fails_the_load_of_all_if_asked(spark, lake):
     assert ingest.ingest_all(spark, lake).count() == 8
     _write(f"{lake.raw}/circuits.csv/part-1.csv", "circuitId,circuitRef,name,location,country,lat,lng,alt,url\nx3,bad,Bad Ring,,,,,,u\n")
     with pytest.raises(Exception, match="MALFORMED"):
-        ingest.ingest_all(spark, lake, mode="FAILFAST")
+        ingest.ingest_all(spark, lake, strict=True)
     with pytest.raises(Exception, match="MALFORMED"):
-        ingest.ingest_circuits(spark, lake, mode="FAILFAST")
+        ingest.ingest_circuits(spark, lake, strict=True)
+
+
+BAD = {  # made up: one field of each record can't be read as declared
+    "circuits": ("circuits.csv/part-1.csv", "circuitId,circuitRef,name,location,country,lat,lng,alt,url\nx3,bad,Bad Ring,,,,,,u\n", "x3,bad,Bad Ring,,,,,,u"),
+    "lap_times": ("lap_times/part-9.csv", "10,1,one,1,1:30.000,90000\n10,2,9,,1:31.000,91000\n", "10,1,one,1,1:30.000,90000"),
+    "results": ("results.json/part-9.json", '{"resultId":90,"raceId":10,"points":"many"}\n\n{"resultId":91,"raceId":10}\n', '{"resultId":90,"raceId":10,"points":"many"}'),
+    "qualifying": ("qualifying/part-9.json", '[{"qualifyId":90,\n"number":"x7"}, {"qualifyId":91}]', '{"qualifyId":90,"number":"x7"}'),
+    "pit_stops": ("pit_stops.json/part-9.json", '[{"raceId":90, "lap"', '[{"raceId":90, "lap"'),
+}
+
+
+@pytest.mark.parametrize("dataset", BAD)
+def test_a_malformed_record_is_set_aside_whole(spark, lake, dataset):
+    clean = ingest.ingest(spark, lake, dataset).count()
+    file, text, record = BAD[dataset]
+    _write(f"{lake.raw}/{file}", text)
+    good = {"circuits": 0, "pit_stops": 0}.get(dataset, 1)
+    assert ingest.ingest(spark, lake, dataset).count() == clean + good
+    found = spark.read.parquet(lake.quarantine_path(dataset)).collect()
+    assert [(r.dataset, r.record) for r in found] == [(dataset, record)] and found[0].source_file.endswith(file.split("/")[-1])
+    with pytest.raises(Exception, match="MALFORMED"):
+        ingest.ingest(spark, lake, dataset, strict=True)
+    os.remove(f"{lake.raw}/{file}")
+    assert ingest.ingest(spark, lake, dataset).count() == clean
+    assert spark.read.parquet(lake.quarantine_path(dataset)).count() == 0
+
+
+def test_the_report_counts_rows_loaded_and_set_aside(spark, lake):
+    _write(f"{lake.raw}/{BAD['results'][0]}", BAD["results"][1] * 2)
+    report = {r.dataset: (r.loaded_rows, r.rejected_rows) for r in ingest.ingest_report(spark, lake).collect()}
+    assert len(report) == 8 and report["results"] == (5, 2) and report["drivers"] == (2, 0)
