@@ -114,3 +114,46 @@ def test_long_chains_are_followed_to_their_end(spark):
     members = spark.createDataFrame([(i, g) for g in range(40) for i in (g, g + 1)], "node long, team long")
     assert {r.component for r in min_label_components(members, "node", ["team"]).collect()} == {0}
     assert {r.node: r.hops for r in hops_from(members, "node", ["team"], 0).collect()} == {i: i for i in range(41)}
+
+
+def _shares(folder):
+    """Driver, car and share of rivals beaten per entry, in plain Python."""
+    con = duckdb.connect()
+    rows = con.execute(f"""
+        SELECT r.raceId, r.driverId, r.constructorId, ra.year, r.positionOrder::INT
+        FROM (SELECT DISTINCT * FROM read_parquet('{folder}/results.parquet')) r
+        JOIN read_parquet('{folder}/races.parquet') ra ON ra.raceId = r.raceId WHERE r.constructorId IS NOT NULL""").fetchall()
+    by_race = defaultdict(list)
+    for race, driver, team, year, place in rows:
+        by_race[race].append((driver, (team, year), place))
+    return [(d, c, sum(q > p for _, _, q in field) / (len(field) - 1)) for field in by_race.values() if len(field) > 1 for d, c, p in field]
+
+
+def test_skill_matches_a_dense_solution(spark, small):
+    rows = _shares(small)
+    drivers, cars = ({x: i for i, x in enumerate(sorted({r[k] for r in rows}))} for k in (0, 1))
+    mean, size = np.mean([r[2] for r in rows]), len(drivers) + len(cars)
+    a = np.zeros((len(rows) + size, size))
+    for i, (d, c, _) in enumerate(rows):
+        a[i, drivers[d]] = a[i, len(drivers) + cars[c]] = 1
+    a[len(rows):] = np.sqrt(5) * np.eye(size)
+    best = np.linalg.lstsq(a, np.array([r[2] - mean for r in rows] + [0] * size), rcond=None)[0]
+    got = {r.driver_id: r for r in ratings.driver_skill_ratings(spark, small).collect()}
+    assert got.keys() == drivers.keys() and sum(r.entries for r in got.values()) == len(rows)
+    for d, i in drivers.items():
+        assert got[d].skill == pytest.approx(mean + best[i], abs=1e-9)
+
+
+def test_skill_tells_the_driver_from_the_car(spark):
+    """Made up: driver 1 wins in the fast car; in the same car driver 2 is beaten, but beats the slow one."""
+    places = {2000: [(1, 7), (2, 7), (3, 8), (4, 8)], 2001: [(1, 8), (3, 7), (2, 8), (4, 7)]}
+    results, races = [], []
+    for race in range(60):
+        year = 2000 + race % 2
+        races.append((race, year, None, 1, 1, "r"))
+        results += [(race * 10 + i, race, d, c, str(i)) for i, (d, c) in enumerate(places[year])]
+    results = spark.createDataFrame([*results, *results[:50]], "resultId long, raceId long, driverId long, constructorId long, positionOrder string")
+    races = spark.createDataFrame(races, "raceId long, year int, date date, round int, circuitid long, name string")
+    skill = {r.driver_id: r.skill for r in ratings.skill_ratings(results, races).collect()}
+    assert skill[1] > skill[2] > skill[4] and skill[1] > skill[3] > skill[4]
+    assert ratings.skill_ratings(results.limit(0), races).count() == 0
