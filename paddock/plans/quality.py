@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructType
 from paddock.functions.columns import MISSING_MARKER, duration_ms, full_name, race_start
 from paddock.operators.dedupe import RAW_KEYS
 from paddock.operators.laps import CAR, laps_by_car
+from paddock.operators.similar import similar_texts
 from paddock.plans.ingest import to_processed
 from paddock.session import scratch_path
 from paddock.sources.readers import RawTables, read_parquet
@@ -206,6 +207,18 @@ def namesakes(drivers: DataFrame, constructors: DataFrame) -> DataFrame:
         shared(constructors, "constructor", F.col("name"), "constructorId"))
 
 
+def match_names(listed: DataFrame, drivers: DataFrame, edits: int = 2) -> DataFrame:
+    """Drivers whose name is at most ``edits`` characters away from a listed one (``listed_id``, ``name``).
+
+    Case does not matter; spaces and accents do. Every match counts, not only the nearest. Each distinct name is
+    compared once, however many drivers share it.
+    """
+    names = drivers.select(F.col("driverId").alias("driver_id"), F.lower(full_name("name.forename", "name.surname")).alias("right"))
+    listed = listed.select("listed_id", F.lower("name").alias("left"))
+    pairs = similar_texts(listed.select(F.col("left").alias("text")), names.select(F.col("right").alias("text")), edits)
+    return listed.join(pairs, "left").join(names, "right").select("listed_id", "driver_id", "edits")
+
+
 # -- queries over raw tables kept as Parquet snapshots ------------------------------------
 
 def validate_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Race strategy: did pitting before the car just ahead gain the place (the undercut)?"""
+"""Race strategy: the undercut (pitting before the car just ahead to gain its place), and the race around each stop."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.laps import laps_by_car, stops_by_car
+from paddock.operators.laps import CAR, laps_by_car, stops_by_car
 from paddock.sources.readers import RawTables
 
 
@@ -46,6 +46,30 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame, window: int = 5) -> Da
                       (F.col("position_after") < F.col("rival_position_after")).alias("gained"))
 
 
+def race_states(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """For every pit stop and other car, the last lap that car had finished when the stop was made.
+
+    All cars start their clocks together; a stop happens at the end of its lap. Each lap is current from its
+    end to the end of the car's next one, so a stop meets one lap per car and no latest one has to be picked
+    afterwards. Laps and stops are dealt out by race once, and every step stays within its race.
+    """
+    laps = lap_times.repartition("raceId").dropDuplicates([*CAR, "lap"])
+    stops = pit_stops.repartition("raceId").dropDuplicates([*CAR, "stop"]).select(*CAR, "stop", "lap")
+    car = Window.partitionBy(*CAR).orderBy("lap")
+    clock = laps.withColumn("at", F.sum("milliseconds").over(car)).withColumn("until", F.lead("at").over(car))
+    moments = stops.join(clock.select(*CAR, "lap", F.col("at").alias("moment")), [*CAR, "lap"]).drop("lap")
+    other = clock.select("raceId", F.col("driverId").alias("other_driver_id"), "lap", "position", "at", "until")
+    current = (F.col("at") <= F.col("moment")) & (F.col("until").isNull() | (F.col("moment") < F.col("until")))
+    return (moments.join(other, "raceId").where(current & (F.col("other_driver_id") != F.col("driverId")))
+            .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "other_driver_id", "lap", "position",
+                    (F.col("moment") - F.col("at")).alias("since_ms")))
+
+
+def race_state_at_stop(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return race_states(raw.lap_times, raw.pit_stops)
+
+
 def undercut_analysis(spark: SparkSession, root: str, window: int = 5) -> DataFrame:
     raw = RawTables(spark, root)
     return undercuts(raw.lap_times, raw.pit_stops, window)
@@ -68,3 +92,14 @@ SELECT x.raceId AS race_id, x.driverId AS driver_id, x.rival_id, x.stop_lap, x.r
 FROM x LEFT JOIN l p ON p.raceId = x.raceId AND p.driverId = x.driverId AND p.lap = x.rival_stop_lap + 1
 LEFT JOIN l q ON q.raceId = x.raceId AND q.driverId = x.rival_id AND q.lap = x.rival_stop_lap + 1
 """
+
+RACE_STATE_AT_STOP_SQL = """
+WITH l AS (SELECT *, sum(milliseconds) OVER (PARTITION BY raceId, driverId ORDER BY lap)::BIGINT AS at
+           FROM (SELECT DISTINCT * FROM lap_times)),
+s AS (SELECT p.raceId, p.driverId, p.stop, l.at AS moment
+      FROM (SELECT DISTINCT * FROM pit_stops) p JOIN l USING (raceId, driverId, lap))
+SELECT s.raceId AS race_id, s.driverId AS driver_id, s.stop, o.driverId AS other_driver_id, max(o.lap) AS lap,
+       arg_max_null(o.position, o.lap) AS position, s.moment - arg_max(o.at, o.lap) AS since_ms
+FROM s JOIN l o ON o.raceId = s.raceId AND o.driverId <> s.driverId AND o.at <= s.moment
+GROUP BY s.raceId, s.driverId, s.stop, s.moment, o.driverId
+"""
