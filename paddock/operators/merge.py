@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rows per bucket and fewest buckets of a new table; a merge rewrites whole buckets.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 2_000_000, 16
 _BUCKET = "key_bucket_of_"  # followed by the number of buckets, so the table carries it
 
 
@@ -20,12 +22,16 @@ def _bucket(key: str, buckets: int):
 
 
 def _clustered(df: DataFrame, bucket: str) -> DataFrame:
-    """Rows of one bucket together, so that each is written as one file."""
-    return df.repartition(bucket)
+    """Rows of one bucket together in few files; Spark splits large buckets over several tasks."""
+    return df.hint("rebalance", bucket)
 
 
-def write_keyed(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
-    """Write ``df`` as a table partitioned by ``buckets`` hash buckets of ``key``, replacing ``path``."""
+def write_keyed(df: DataFrame, path: str, key: str, buckets: int | None = None) -> None:
+    """Write ``df`` as a table partitioned by hash buckets of ``key``, replacing ``path``.
+
+    Unless given, the number of buckets follows from the number of rows.
+    """
+    buckets = buckets or max(LEAST_BUCKETS, -(-df.count() // ROWS_PER_BUCKET))
     bucket = f"{_BUCKET}{buckets}"
     (_clustered(df.withColumn(bucket, _bucket(key, buckets)), bucket).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(bucket).parquet(path))

@@ -10,7 +10,7 @@ from paddock.operators.laps import CAR
 from paddock.sources.readers import RawTables
 
 # Qualifying lap times are m:ss.mmm.
-_LAP = r"^([0-9]{1,2}):([0-9]{2})\.([0-9]{3})$"
+_LAP = r"^([0-9]):([0-9]{2})\.([0-9]{3})\z"
 
 
 def lap_ms(text: Column | str) -> Column:

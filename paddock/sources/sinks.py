@@ -37,9 +37,19 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
      .partitionBy(*partition_by).parquet(path))
 
 
+def empty_partition(df: DataFrame, path: str, key: str, value: object) -> None:
+    """Replace the rows of one partition folder by none; ``df`` gives the table's columns."""
+    df.limit(0).drop(key).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{key}={value}")
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a catalog database at ``location`` if it is missing."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION " + _quoted(location), {"name": f"`{database}`"})
+
+
+def _quoted(text: str) -> str:
+    """A SQL string literal, also for texts with quotes and backslashes."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def publish_table(spark: SparkSession, df: DataFrame, database: str, location: str, table: str) -> DataFrame:

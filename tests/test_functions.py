@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from paddock.plans.qualifying import lap_ms
 from paddock.functions.columns import duration_ms, full_name, is_marker, place_number, race_start, strip_missing
 
 
@@ -56,3 +57,9 @@ def test_place_number_reads_text_as_number(spark):
 def test_durations_reject_two_hour_digits_and_line_breaks(spark):
     df = spark.createDataFrame([("1:02:03.004",), ("11:02:03.004",), ("1:02.003\n",), ("59.001",)], "t string")
     assert [r[0] for r in df.select(duration_ms("t")).collect()] == [3723004, None, None, 59001]
+
+
+def test_qualifying_times_have_one_minute_digit_and_nothing_after(spark):
+    texts = {"1:20.345": 80345, "11:20.345": None, "1:20.345\n": None, "1:20.34": None, "": None, "\\N": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ms for r in df.select("t", lap_ms("t").alias("ms")).collect()} == texts

@@ -1,9 +1,11 @@
 """Comparing deliveries, and refreshing stored reports season by season."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.lake import Lake
 from paddock.operators.changes import row_changes
+from paddock.plans import refresh
 from paddock.plans.ingest import to_processed
 from paddock.plans.marts import driver_standings_frame, race_results_frame
 from paddock.plans.refresh import refresh_reports, store_reports
@@ -37,3 +39,35 @@ def test_refreshed_reports_equal_new_ones_and_spare_other_seasons(spark, sf):
         assert found.count() == expected.count() and not found.exceptAll(expected).count()
     kept = {f for f, year in before.items() if year < 2019}
     assert kept and kept <= set(files())
+
+
+def _check(spark, lake, results, dims):
+    """The stored standings equal those built anew from the results."""
+    want = driver_standings_frame(race_results_frame(results, *(dims[n] for n in ("races", "circuits", "drivers", "constructors"))))
+    found = spark.read.parquet(lake.presentation_path("driver_standings")).select(*want.columns)
+    assert found.count() == want.count() and not found.exceptAll(want).count()
+
+
+def test_a_stopped_refresh_is_finished_by_the_next_and_empty_seasons_go(spark, sf, monkeypatch):
+    raw, lake = RawTables(spark, sf), Lake.under(scratch_path(spark, "stopped"))
+    dims = {n: to_processed(getattr(raw, n), n) for n in ("races", "circuits", "drivers", "constructors")}
+    years = dims["races"].select("race_id", "race_year")
+    results = to_processed(raw.results, "results").dropDuplicates(["result_id"]).drop("ingestion_date").checkpoint()
+    stored = results.join(years.where("race_year in (2017, 2018)"), "race_id", "left_semi")
+    store_reports(spark, lake, stored, dims)
+    # Every result of 2018 turns out to belong to a race of 2019.
+    race = years.where("race_year = 2019").first().race_id
+    moved = stored.join(years.where("race_year = 2018"), "race_id", "left_semi").withColumn("race_id", F.lit(race))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "_rebuild", stop)
+        with pytest.raises(RuntimeError):
+            refresh_reports(spark, lake, moved, dims)
+    refresh_reports(spark, lake, moved, dims)
+    now = stored.join(moved, "result_id", "left_anti").unionByName(moved)
+    _check(spark, lake, now, dims)
+    refresh_reports(spark, lake, moved, dims)
+    _check(spark, lake, now, dims)
