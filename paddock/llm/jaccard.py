@@ -4,10 +4,10 @@ Two sets link when their Jaccard similarity is 0.8 or more. The work narrows in
 
 1. Equal sets become one node. Half of each set's shingles (those with the smallest hashes) go to
    ranges by hash, and a set stays in play only if enough of that half occurs in other sets.
-2. Any two linked sets share one of their first shingles. All sets with a common first shingle go
-   to the group named by the smallest node among them, so linked sets always meet. Large groups are
-   split into blocks that meet pair by pair.
-3. Within a group, index lists are searched only where size and position still allow a link, and the
+2. Any two linked sets share one of their first shingles. These alone go to groups, named by the smallest node
+   with the shingle, where they bound what two sets can share. Sets that may still link belong to one family.
+3. Each text goes to its family once. Large families are split into blocks that meet pair by pair.
+4. Within a family, index lists are read only as far as size and position still allow a link, and the
    overlaps of a set much like the one before are derived from that one's: lists of shingles that came
    are added and lists of shingles that went are taken off.
 
@@ -34,8 +34,12 @@ SHINGLE_WORDS = 5
 DOCUMENTS_PER_RANGE = 4000
 #: Shingles that a task gathers before it passes them on.
 SHINGLES_AT_ONCE = 1_000_000
+#: Stands for the owners of a shingle that several documents of a task have; so many documents a task gathers at most.
+SHARED = (1 << 16) - 1
 #: Sets of a group that are compared in one task with as many others.
 BLOCK = 4096
+#: Positions that a block of an index list covers.
+POSITIONS = 8
 _TURN = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -80,11 +84,11 @@ def _profile(docs: DataFrame, ranges: int) -> DataFrame:
         first = np.concatenate([[True], tokens[1:] != tokens[:-1]]) if len(tokens) else np.zeros(0, bool)
         alone = first & np.append(first[1:], True)[: len(first)]
         here = np.bincount(owner[~alone], minlength=len(rows))
-        owner = np.where(alone, owner, (1 << 24) - 1)[first]  # shared in this task already: one row stands for all
+        owner = np.where(alone, owner, SHARED)[first]  # shared in this task already: one row stands for all
         tokens = tokens[first]
         part = ((tokens >> np.uint64(32)) & np.uint64(0xFFFFFF)) * np.uint64(ranges) >> np.uint64(24)
         order = np.argsort(part, kind="stable")
-        tokens, owner = (tokens[order] & np.uint64(0xFFFFFFFF)).astype("<u4"), owner[order].astype("<i4")
+        tokens, owner = (tokens[order] & np.uint64(0xFFFFFFFF)).astype("<u4"), owner[order].astype("<u2")
         ends = np.searchsorted(part[order], np.arange(ranges + 1))
         full = np.flatnonzero(np.diff(ends)).tolist()
         n, m = len(rows), len(full)
@@ -112,7 +116,7 @@ def _profile(docs: DataFrame, ranges: int) -> DataFrame:
                 seen.add(node)
                 rows.append((doc, node, len(own), half))
                 size += len(half) + 1
-                if size > SHINGLES_AT_ONCE:
+                if size > SHINGLES_AT_ONCE or len(rows) == SHARED:
                     yield from gathered(rows)
                     rows, size, seen = [], 0, set()
         if rows:
@@ -125,8 +129,8 @@ def _profile(docs: DataFrame, ranges: int) -> DataFrame:
 def _seen_elsewhere(table: pa.Table) -> pa.Table:
     """For each task, its documents once for every shingle of this range that another task's documents have too."""
     tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), "<u4")
-    owners = [np.frombuffer(x, "<i4").astype(np.int64) for x in table["owners"].to_pylist()]
-    refs = np.concatenate([np.where(x < (1 << 24) - 1, x + flush, -1) for x, flush in zip(owners, table["ref"].to_pylist(), strict=True)])
+    owners = [np.frombuffer(x, "<u2").astype(np.int64) for x in table["owners"].to_pylist()]
+    refs = np.concatenate([np.where(x < SHARED, x + flush, -1) for x, flush in zip(owners, table["ref"].to_pylist(), strict=True)])
     order = np.argsort(tokens)
     tokens, refs = tokens[order], refs[order]
     new = np.concatenate([[True], tokens[1:] != tokens[:-1], [True]])
@@ -145,15 +149,51 @@ def _in_play(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
 
 
 def _first_shingles(docs: DataFrame) -> DataFrame:
-    """``node``, its whole set, and the shingles among which it shares one with each set it links to."""
+    """``node``, its size, its text, and the shingles among which it shares one with each set it links to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            rows = [(node, own.tobytes(), own[: len(own) // 5 + 1].astype(np.int64))
-                    for node, own in zip(batch.column("node").to_pylist(), shingle_sets(batch.column("text").to_pylist()), strict=True) if digest(own) == node]
-            node, own, first = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(own, pa.binary()), pa.array(first, pa.list_(pa.int64()))], ["node", "own", "first"])
+            texts = batch.column("text").to_pylist()
+            rows = [(node, len(own), text, own[: len(own) // 5 + 1].view(np.int64))
+                    for node, text, own in zip(batch.column("node").to_pylist(), texts, shingle_sets(texts), strict=True) if digest(own) == node]
+            node, n, text, first = zip(*rows, strict=True) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(n, pa.int64()), pa.array(text, pa.string()), pa.array(first, pa.list_(pa.int64()))],
+                                             ["node", "n", "text", "first"])
 
-    return docs.select("node", "text").mapInArrow(run, "node long, own binary, first array<long>")
+    return docs.select("node", "text").mapInArrow(run, "node long, n long, text string, first array<long>")
+
+
+def may_link(sizes: np.ndarray, firsts: list[np.ndarray]) -> np.ndarray:
+    """Which sets may link to another, judged by their first shingles (sorted) and sizes alone.
+
+    Common shingles up to where the first of two lists ends stand in both lists; beyond it there can only be as many
+    as the set of that list has left.
+    """
+    m = len(firsts)
+    listed = np.array([len(f) for f in firsts])
+    ends = np.array([f[-1] for f in firsts])
+    token = np.unique(np.concatenate(firsts), return_inverse=True)[1]
+    holder = np.repeat(np.arange(m), listed)[np.argsort(token, kind="stable")]
+    count = np.bincount(token)
+    begin, starts = np.cumsum(count) - count, np.cumsum(listed) - listed
+    found = np.zeros(m, bool)
+    for i in range(m):
+        if found[i]:
+            continue  # sets that may link only to this one find it themselves
+        own = token[starts[i] : starts[i] + listed[i]]
+        near, shared = np.unique(holder[spread(begin[own], count[own])], return_counts=True)
+        beyond = np.where(ends[i] <= ends[near], sizes[i] - listed[i], sizes[near] - listed[near])
+        near = near[(near != i) & (9 * (shared + beyond) >= 4 * (sizes[i] + sizes[near]))]
+        if len(near):
+            found[near] = found[i] = True
+    return found
+
+
+def _relatives(table: pa.Table) -> pa.Table:
+    """The sets of one group that may link to another one there."""
+    _, order = np.unique(table["node"].to_numpy(), return_index=True)
+    chosen = table.take(pa.array(order))
+    firsts = [np.array(x, np.int64).view(np.uint64) for x in chosen["first"].to_pylist()]
+    return chosen.select(["node", "head", "a", "b"]).filter(pa.array(may_link(chosen["n"].to_numpy(), firsts)))
 
 
 def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -171,26 +211,33 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
     starts = np.concatenate([[0], np.cumsum(sizes)])
     place = np.arange(len(token)) - starts[owner]
     index = np.argsort(token * m + owner)
-    keys, holder, place = (token * m + owner)[index], owner[index], place[index]
+    keys, holder = (token * m + owner)[index], owner[index]
+    # The same lists once more in blocks of positions, so that entries too far back are never read.
+    width = int(place.max(initial=0)) // POSITIONS + 1
+    by_place = np.argsort(token * width + place // POSITIONS, kind="stable")
+    blocks, block_holder, place = (token * width + place // POSITIONS)[by_place], owner[by_place], place[by_place]
 
-    def lists(tokens: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-        """Entries of the tokens' lists for sets first to last - 1, and the number for each token."""
-        a, b = np.searchsorted(keys, tokens * m + first), np.searchsorted(keys, tokens * m + last)
-        return spread(a, b - a), b - a
+    def holders(tokens: np.ndarray) -> np.ndarray:
+        """The sets on the tokens' lists."""
+        a, b = np.searchsorted(keys, tokens * m), np.searchsorted(keys, tokens * m + m)
+        return holder[spread(a, b - a)]
 
     base, overlaps = np.zeros(0, np.int64), np.zeros(m, np.int64)
     for i in range(1, m):
         n, own = sizes[i], token[starts[i] : starts[i + 1]]
         low = int(np.searchsorted(sizes, -(-4 * n // 5)))
         ahead = own[: n // 5 + 1]
-        entry, each = lists(ahead, low, i)
-        rest = np.minimum(np.repeat(n - np.arange(len(ahead)), each), sizes[holder[entry]] - place[entry])
-        if not (9 * rest >= 4 * (n + sizes[holder[entry]])).any():
+        # A smaller set that links has its first common shingle in its first ninth.
+        a, b = np.searchsorted(blocks, ahead * width), np.searchsorted(blocks, ahead * width + min(n // 9 // POSITIONS + 1, width))
+        entry = spread(a, b - a)
+        other = block_holder[entry]
+        rest = np.minimum(np.repeat(n - np.arange(len(ahead)), b - a), sizes[other] - place[entry])
+        if not ((other >= low) & (other < i) & (9 * rest >= 4 * (n + sizes[other]))).any():
             continue  # at these positions no list holds a set that could still overlap enough
         came, went = np.setdiff1d(own, base, assume_unique=True), np.setdiff1d(base, own, assume_unique=True)
         if len(came) + len(went) >= n:
             came, went, overlaps = own, own[:0], np.zeros(m, np.int64)
-        overlaps = overlaps + np.bincount(holder[lists(came, 0, m)[0]], minlength=m) - np.bincount(holder[lists(went, 0, m)[0]], minlength=m)
+        overlaps = overlaps + np.bincount(holders(came), minlength=m) - np.bincount(holders(went), minlength=m)
         base = own
         common = overlaps[low:i]
         found = np.unique(label[by_size[low + np.flatnonzero(100 * common >= 80 * (n + sizes[low:i] - common))]])
@@ -201,14 +248,21 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _linked(table: pa.Table) -> pa.Table:
-    """The sets of one group that link to others in it, each with the smallest node it reaches there."""
+    """The sets of one family, or two blocks of it, that link to others there, each with the smallest node it reaches."""
     nodes, order = np.unique(table["node"].to_numpy(), return_index=True)
-    own = table["own"].to_pylist()
-    label = linked_sets([np.frombuffer(own[i], np.uint64) for i in order])
+    label = linked_sets(list(shingle_sets(table["text"].take(pa.array(order)).to_pylist())))
     kept = np.bincount(label, minlength=len(label))[label] > 1
     return pa.table({"node": nodes[kept], "bunch": nodes[label[kept]]})
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members (``head``, ``node``) of groups dealt to blocks, once for each pair of blocks (``a``, ``b``) they are in."""
+    blocks = members.groupBy("head").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (members.join(blocks, "head").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("node", "head", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """For every document its number of shingles and the smallest ``doc_id`` reachable by links.
 
@@ -229,22 +283,20 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     wanted = nodes.join(in_play, "node").select("node", F.col("first_doc").alias("doc_id")).checkpoint()
     near, _ = split_by_id(docs.select("doc_id", "text"), wanted.select("doc_id"))
-    sets = _first_shingles(near.join(wanted, "doc_id")).checkpoint()
-    first = sets.select("node", (F.octet_length("own") / 8).alias("n"), F.posexplode("first").alias("place", "shingle"))
+    sets = _first_shingles(near.join(wanted, near["doc_id"].eqNullSafe(wanted["doc_id"]))).checkpoint()
+    first = sets.select("node", "n", F.posexplode("first").alias("place", "shingle"))
     # The smaller of two linked sets has their first common shingle in its first ninth.
     heads = (first.groupBy("shingle").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.min(9 * F.col("place") - F.col("n")).alias("early"))
              .where("last > head and early <= 0").select("shingle", "head"))
-    routes = first.join(heads, "shingle").select("head", "node").distinct()
-    blocks = routes.groupBy("head").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    meets = (routes.join(blocks, "head").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "head", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
-    bunches = (meets.join(sets.select("node", "own"), "node").groupBy("head", "a", "b")
+    groups = _in_blocks(first.join(heads, "shingle").select("head", "node").distinct())
+    related = groups.join(sets.select("node", "n", "first"), "node").groupBy("head", "a", "b").applyInArrow(_relatives, "node long, head long, a int, b int")
+    families = min_label_components(related, "node", ["head", "a", "b"]).withColumnRenamed("component", "head")
+    bunches = (_in_blocks(families).join(sets.select("node", "text"), "node").groupBy("head", "a", "b")
                .applyInArrow(_linked, "node long, bunch long").distinct())
     labels = min_label_components(bunches, "node", ["bunch"])
     named = nodes.join(labels, "node").groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    groups = nodes.join(labels, "node", "left").join(named, "component", "left").select("node", F.coalesce("component_id", "first_doc").alias("component_id"))
-    full = each.join(groups, "node").select("doc_id", "n_shingles", "component_id")
+    placed = nodes.join(labels, "node", "left").join(named, "component", "left").select("node", F.coalesce("component_id", "first_doc").alias("component_id"))
+    full = each.join(placed, "node").select("doc_id", "n_shingles", "component_id")
     empty = rows.where("part is null and n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return full.unionByName(empty)
 

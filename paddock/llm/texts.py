@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-#: Bits of the table that says which ids may be in a list: a megabyte, whatever the list's length.
-HINT_BITS = 1 << 23
+#: Fewest and most bits of the table that says which ids may be in a list: 1 to 32 megabytes.
+HINT_BITS = 1 << 23, 1 << 28
 
 
 def unused_name(table: DataFrame, name: str) -> str:
@@ -25,10 +25,12 @@ def unused_name(table: DataFrame, name: str) -> str:
 def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents that may be listed in ``ids`` (one column, ``doc_id``), and those that surely are not.
 
-    Each id sets a bit of a fixed-size table, which is sent to the documents, so that their texts need not
-    be shuffled to find the few that matter. Longer lists only leave more documents in doubt.
+    Each id sets a bit of a table, which is sent to the documents, so that their texts need not be shuffled
+    to find the few that matter. It has 16 bits an id up to its largest size; longer lists only leave more
+    documents in doubt.
     """
-    slot, bit = (f"pmod(xxhash64(doc_id), {HINT_BITS}L) {x}" for x in ("div 64", "% 64"))
+    size = min(HINT_BITS[1], max(HINT_BITS[0], 1 << (16 * ids.count()).bit_length()))
+    slot, bit = (f"pmod(xxhash64(doc_id), {size}L) {x}" for x in ("div 64", "% 64"))
     name, bits = unused_name(docs, "slot"), unused_name(docs, "bits")
     table = ids.groupBy(F.expr(slot).alias(name)).agg(F.expr(f"bit_or(shiftleft(1L, CAST({bit} AS INT)))").alias(bits))
     marked = docs.withColumn(name, F.expr(slot)).join(F.broadcast(table), name, "left")
