@@ -4,10 +4,12 @@ Two sets link when their Jaccard similarity is 0.8 or more. The work narrows in
 
 1. Equal sets become one node. Half of each set's shingles (those with the smallest hashes) go to
    ranges by hash, and a set stays in play only if enough of that half occurs in other sets.
-2. Any two linked sets share one of their first shingles. These alone go to groups, named by the smallest node
-   with the shingle, where they bound what two sets can share. Sets that may still link belong to one family.
-3. Each text goes to its family once. Large families are split into blocks that meet pair by pair.
-4. Within a family, index lists are read only as far as size and position still allow a link, and the
+2. Any two linked sets share one of their first shingles. These alone, and a short table of bits for the whole
+   set, go to groups named by the smallest node with the shingle, where they bound what two sets can share.
+   Large groups are split into blocks that meet pair by pair.
+3. Texts follow only to the groups where they may still link to another, and not to groups whose sets have all
+   met before.
+4. Within a group, index lists are read only as far as size and position still allow a link, and the
    overlaps of a set much like the one before are derived from that one's: lists of shingles that came
    are added and lists of shingles that went are taken off.
 
@@ -149,26 +151,50 @@ def _in_play(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
 
 
 def _first_shingles(docs: DataFrame) -> DataFrame:
-    """``node``, its size, its text, and the shingles among which it shares one with each set it links to."""
+    """``node``, its size, text and parity bits, and the shingles among which it shares one with each set it links to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
-            rows = [(node, len(own), text, own[: len(own) // 5 + 1].view(np.int64))
+            rows = [(node, len(own), text, parity_bits(own), own[: len(own) // 5 + 1].view(np.int64))
                     for node, text, own in zip(batch.column("node").to_pylist(), texts, shingle_sets(texts), strict=True) if digest(own) == node]
-            node, n, text, first = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(n, pa.int64()), pa.array(text, pa.string()), pa.array(first, pa.list_(pa.int64()))],
-                                             ["node", "n", "text", "first"])
+            node, n, text, bits, first = zip(*rows, strict=True) if rows else ((), (), (), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(n, pa.int64()), pa.array(text, pa.string()), pa.array(bits, pa.binary()),
+                                              pa.array(first, pa.list_(pa.int64()))], ["node", "n", "text", "bits", "first"])
 
-    return docs.select("node", "text").mapInArrow(run, "node long, n long, text string, first array<long>")
+    return docs.select("node", "text").mapInArrow(run, "node long, n long, text string, bits binary, first array<long>")
 
 
-def may_link(sizes: np.ndarray, firsts: list[np.ndarray]) -> np.ndarray:
-    """Which sets may link to another, judged by their first shingles (sorted) and sizes alone.
+def parity_bits(own: np.ndarray) -> bytes:
+    """Whether an odd number of a set's shingles falls on each of 64 or more places, about four a shingle.
+
+    A shingle that only one of two sets has changes one place, so the sets differ in at least as many shingles as
+    their tables do in places.
+    """
+    size = 1 << max(6, (4 * len(own) - 1).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1).tobytes()
+
+
+def _folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """Tables of parity bits as they would be with fewer places."""
+    while bits.shape[1] > width:
+        half = bits.shape[1] // 2
+        bits = bits[:, :half] ^ bits[:, half:]
+    return bits
+
+
+def may_link(sizes: np.ndarray, firsts: list[np.ndarray], bits: list[bytes]) -> np.ndarray:
+    """Which sets may link to another, judged by their sizes, first shingles (sorted) and parity bits.
 
     Common shingles up to where the first of two lists ends stand in both lists; beyond it there can only be as many
-    as the set of that list has left.
+    as the set of that list has left. Linked sets differ in at most a ninth of their shingles together.
     """
     m = len(firsts)
+    widths = np.array([len(b) for b in bits])
+    place, tables = np.zeros(m, np.int64), {}
+    for width in np.unique(widths).tolist():
+        alike = np.flatnonzero(widths == width)
+        place[alike] = np.arange(len(alike))
+        tables[width] = np.frombuffer(b"".join(bits[i] for i in alike), np.uint8).reshape(-1, width)
     listed = np.array([len(f) for f in firsts])
     ends = np.array([f[-1] for f in firsts])
     token = np.unique(np.concatenate(firsts), return_inverse=True)[1]
@@ -183,6 +209,13 @@ def may_link(sizes: np.ndarray, firsts: list[np.ndarray]) -> np.ndarray:
         near, shared = np.unique(holder[spread(begin[own], count[own])], return_counts=True)
         beyond = np.where(ends[i] <= ends[near], sizes[i] - listed[i], sizes[near] - listed[near])
         near = near[(near != i) & (9 * (shared + beyond) >= 4 * (sizes[i] + sizes[near]))]
+        close = []
+        for width in np.unique(widths[near]).tolist():
+            some = near[widths[near] == width]
+            short = min(width, int(widths[i]))
+            apart = np.bitwise_count(_folded(tables[width][place[some]], short) ^ _folded(tables[int(widths[i])][place[i] : place[i] + 1], short)).sum(1, dtype=np.int64)
+            close.append(some[9 * apart <= sizes[i] + sizes[some]])
+        near = np.concatenate(close) if close else near
         if len(near):
             found[near] = found[i] = True
     return found
@@ -193,7 +226,7 @@ def _relatives(table: pa.Table) -> pa.Table:
     _, order = np.unique(table["node"].to_numpy(), return_index=True)
     chosen = table.take(pa.array(order))
     firsts = [np.array(x, np.int64).view(np.uint64) for x in chosen["first"].to_pylist()]
-    return chosen.select(["node", "head", "a", "b"]).filter(pa.array(may_link(chosen["n"].to_numpy(), firsts)))
+    return chosen.select(["node", "head", "a", "b"]).filter(pa.array(may_link(chosen["n"].to_numpy(), firsts, chosen["bits"].to_pylist())))
 
 
 def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -205,11 +238,11 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
     values, token, count = np.unique(np.concatenate([sets[i] for i in by_size]), return_inverse=True, return_counts=True)
     rank = np.empty(len(values), np.int64)
     rank[np.argsort(count, kind="stable")] = np.arange(len(values))
-    owner = np.repeat(np.arange(m), sizes)
+    owner = np.repeat(np.arange(m, dtype=np.int32), sizes)
     order = np.lexsort((rank[token], owner))
     token = rank[token][order]  # each set's shingles, the rarest first
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    place = np.arange(len(token)) - starts[owner]
+    place = (np.arange(len(token)) - starts[owner]).astype(np.int32)
     index = np.argsort(token * m + owner)
     keys, holder = (token * m + owner)[index], owner[index]
     # The same lists once more in blocks of positions, so that entries too far back are never read.
@@ -248,7 +281,7 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _linked(table: pa.Table) -> pa.Table:
-    """The sets of one family, or two blocks of it, that link to others there, each with the smallest node it reaches."""
+    """The sets of one group that link to others in it, each with the smallest node it reaches there."""
     nodes, order = np.unique(table["node"].to_numpy(), return_index=True)
     label = linked_sets(list(shingle_sets(table["text"].take(pa.array(order)).to_pylist())))
     kept = np.bincount(label, minlength=len(label))[label] > 1
@@ -289,9 +322,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     heads = (first.groupBy("shingle").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.min(9 * F.col("place") - F.col("n")).alias("early"))
              .where("last > head and early <= 0").select("shingle", "head"))
     groups = _in_blocks(first.join(heads, "shingle").select("head", "node").distinct())
-    related = groups.join(sets.select("node", "n", "first"), "node").groupBy("head", "a", "b").applyInArrow(_relatives, "node long, head long, a int, b int")
-    families = min_label_components(related, "node", ["head", "a", "b"]).withColumnRenamed("component", "head")
-    bunches = (_in_blocks(families).join(sets.select("node", "text"), "node").groupBy("head", "a", "b")
+    related = (groups.join(sets.select("node", "n", "bits", "first"), "node").groupBy("head", "a", "b")
+               .applyInArrow(_relatives, "node long, head long, a int, b int").checkpoint())
+    # Sets that may link have met in every group they share. One where all of them come from the same other group is spared.
+    home = related.groupBy("node").agg(F.min("head").alias("home"))
+    needed = (related.join(home, "node").groupBy("head").agg(F.min("home").alias("home"), F.max("home").alias("other"))
+              .where("home <> other or home = head").select("head"))
+    bunches = (related.join(needed, "head").join(sets.select("node", "text"), "node").groupBy("head", "a", "b")
                .applyInArrow(_linked, "node long, bunch long").distinct())
     labels = min_label_components(bunches, "node", ["bunch"])
     named = nodes.join(labels, "node").groupBy("component").agg(F.min("first_doc").alias("component_id"))
