@@ -19,6 +19,7 @@ Groups report which sets belong together, never pairs.
 from __future__ import annotations
 
 import secrets
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.segments import mix, plain_words, slices, spread
-from paddock.llm.texts import small_batches, split_by_id, unused_name
+from paddock.llm.texts import HINT_BITS, small_batches, split_by_id, unused_name
 from paddock.operators.graph import min_label_components
 from paddock.session import scratch_path, shared_root
 
@@ -151,26 +152,26 @@ def _in_play(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
 
 
 def _first_shingles(docs: DataFrame) -> DataFrame:
-    """``node``, its size, text and parity bits, and the shingles among which it shares one with each set it links to."""
+    """``node``, its size, packed text and parity bits, and the shingles among which it shares one with each set it links to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = batch.column("text").to_pylist()
-            rows = [(node, len(own), text, parity_bits(own), own[: len(own) // 5 + 1].view(np.int64))
-                    for node, text, own in zip(batch.column("node").to_pylist(), texts, shingle_sets(texts), strict=True) if digest(own) == node]
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            rows = [(digest(own), len(own), zlib.compress(text.encode()), parity_bits(own), own[: len(own) // 5 + 1].view(np.int64))
+                    for text, own in zip(texts, shingle_sets(texts), strict=True) if len(own)]
             node, n, text, bits, first = zip(*rows, strict=True) if rows else ((), (), (), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(n, pa.int64()), pa.array(text, pa.string()), pa.array(bits, pa.binary()),
+            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(n, pa.int64()), pa.array(text, pa.binary()), pa.array(bits, pa.binary()),
                                               pa.array(first, pa.list_(pa.int64()))], ["node", "n", "text", "bits", "first"])
 
-    return docs.select("node", "text").mapInArrow(run, "node long, n long, text string, bits binary, first array<long>")
+    return docs.select("text").mapInArrow(run, "node long, n long, text binary, bits binary, first array<long>")
 
 
 def parity_bits(own: np.ndarray) -> bytes:
-    """Whether an odd number of a set's shingles falls on each of 64 or more places, about four a shingle.
+    """Whether an odd number of a set's shingles falls on each of 64 or more places, two to four a shingle.
 
     A shingle that only one of two sets has changes one place, so the sets differ in at least as many shingles as
     their tables do in places.
     """
-    size = 1 << max(6, (4 * len(own) - 1).bit_length())
+    size = 1 << max(6, (2 * len(own) - 1).bit_length())
     return np.packbits(np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1).tobytes()
 
 
@@ -283,7 +284,8 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
 def _linked(table: pa.Table) -> pa.Table:
     """The sets of one group that link to others in it, each with the smallest node it reaches there."""
     nodes, order = np.unique(table["node"].to_numpy(), return_index=True)
-    label = linked_sets(list(shingle_sets(table["text"].take(pa.array(order)).to_pylist())))
+    packed = table["text"].to_pylist()
+    label = linked_sets(list(shingle_sets([zlib.decompress(packed[i]).decode() for i in order])))
     kept = np.bincount(label, minlength=len(label))[label] > 1
     return pa.table({"node": nodes[kept], "bunch": nodes[label[kept]]})
 
@@ -315,8 +317,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nodes = each.groupBy("node").agg(F.min("doc_id").alias("first_doc")).checkpoint()
 
     wanted = nodes.join(in_play, "node").select("node", F.col("first_doc").alias("doc_id")).checkpoint()
+    # A few documents in doubt do no harm here; only lists too long for the table of bits are joined.
     near, _ = split_by_id(docs.select("doc_id", "text"), wanted.select("doc_id"))
-    sets = _first_shingles(near.join(wanted, near["doc_id"].eqNullSafe(wanted["doc_id"]))).checkpoint()
+    if 16 * wanted.count() > HINT_BITS[1]:
+        near = near.join(wanted, near["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
+    sets = _first_shingles(near).checkpoint()
     first = sets.select("node", "n", F.posexplode("first").alias("place", "shingle"))
     # The smaller of two linked sets has their first common shingle in its first ninth.
     heads = (first.groupBy("shingle").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.min(9 * F.col("place") - F.col("n")).alias("early"))

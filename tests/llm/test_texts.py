@@ -48,6 +48,24 @@ def test_groups_are_the_components_of_all_pairs(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(reach.values())
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    base = [f"w{i}" for i in range(90)]
+    docs = spark.createDataFrame([(None, " ".join([*base, "end"])), (7, " ".join(base)), (8, "another text")], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in jaccard.similar_groups(docs).collect()} == {(None, 7), (7, 7), (8, 8)}
+    assert {r.doc_id for r in jaccard.one_of_each(docs).collect()} == {7, 8}
+
+
+def test_parity_bits_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for n in (1, 20, 400):
+        a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
+        b = np.unique(np.concatenate([a[n // 9 :], rng.integers(0, 2**63, n // 3).astype(np.uint64)]))
+        x, y = (np.frombuffer(jaccard.parity_bits(s), np.uint8)[None] for s in (a, b))
+        width = min(x.shape[1], y.shape[1])
+        apart = int(np.bitwise_count(jaccard._folded(x, width) ^ jaccard._folded(y, width)).sum())
+        assert 0 <= apart <= len(np.setxor1d(a, b)) and (n < 20 or apart > 0)
+
+
 def test_group_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK", 8)
     base = [f"w{i}" for i in range(60)]
