@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import secrets
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,7 @@ POSITIONS = 8
 _TURN = np.uint64(0xD6E8FEB86659FD93)
 
 
-def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str]) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in lower case (A-Z); one for a text of 1 to 4 words."""
     for _, group in slices(texts):
         _, _, words = plain_words(group)
@@ -239,6 +239,7 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
     values, token, count = np.unique(np.concatenate([sets[i] for i in by_size]), return_inverse=True, return_counts=True)
     rank = np.empty(len(values), np.int64)
     rank[np.argsort(count, kind="stable")] = np.arange(len(values))
+    del values, count  # the lists of a large group take most of a worker's memory
     owner = np.repeat(np.arange(m, dtype=np.int32), sizes)
     order = np.lexsort((rank[token], owner))
     token = rank[token][order]  # each set's shingles, the rarest first
@@ -246,10 +247,12 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
     place = (np.arange(len(token)) - starts[owner]).astype(np.int32)
     index = np.argsort(token * m + owner)
     keys, holder = (token * m + owner)[index], owner[index]
+    del index, order
     # The same lists once more in blocks of positions, so that entries too far back are never read.
     width = int(place.max(initial=0)) // POSITIONS + 1
     by_place = np.argsort(token * width + place // POSITIONS, kind="stable")
     blocks, block_holder, place = (token * width + place // POSITIONS)[by_place], owner[by_place], place[by_place]
+    del by_place, owner
 
     def holders(tokens: np.ndarray) -> np.ndarray:
         """The sets on the tokens' lists."""
@@ -285,7 +288,7 @@ def _linked(table: pa.Table) -> pa.Table:
     """The sets of one group that link to others in it, each with the smallest node it reaches there."""
     nodes, order = np.unique(table["node"].to_numpy(), return_index=True)
     packed = table["text"].to_pylist()
-    label = linked_sets(list(shingle_sets([zlib.decompress(packed[i]).decode() for i in order])))
+    label = linked_sets(list(shingle_sets(zlib.decompress(packed[i]).decode() for i in order)))
     kept = np.bincount(label, minlength=len(label))[label] > 1
     return pa.table({"node": nodes[kept], "bunch": nodes[label[kept]]})
 
