@@ -1,40 +1,47 @@
 """Log-probabilities of texts under a hierarchical Pitman-Yor model of words.
 
-Every word is drawn in a context, the last letter of the word before. Each context is a restaurant
-whose customers are the words that followed; opening a table there sends a customer to the root
-restaurant, which all contexts share as their parent. Seating is sampled by Gibbs: a dish's customers
-leave their restaurant and are seated again given all others. Predictions average several samples.
-
-Words are dealt to ranges by hash, and each range is seated and looked up in its own task. Words that
-make up a ten-thousandth of the corpus or more are at most ten thousand; they are scored where the
-texts are, so no range is loaded with them.
+Every word is drawn in the context of the word before; behind that stand the words that follow any word
+with the same last letter, and behind those all words (see ``seating``). Previous words that make up less
+than a millionth of the corpus share their letter's context, so there are never more than a million.
+
+Words are dealt to ranges by hash. Each range is seated in its own task, given the tables of every context
+in the whole corpus; these are summed by Spark after each round. Texts then ask the ranges for the words
+that they hold. Ranges with very frequent words are copied, and the questions spread over the copies.
 """
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from paddock.llm.seating import LETTERS, SAMPLES, Seating, Totals, first_totals
 from paddock.llm.segments import mix, plain_words, slices
 from paddock.session import scratch_path
 
-CONTEXTS = 64
-DISCOUNT, STRENGTH = 0.75, 5.0
-SWEEPS, SAMPLES = 5, 3
-#: Share of all tokens from which on a word is scored beside the texts.
+#: Share of all tokens from which on a previous word is a context of its own.
+OWN_CONTEXT = 1e-6
+#: Share of all tokens from which on a range may be copied; there are at most ten thousand such ranges.
 FREQUENT = 1e-4
+ROUNDS = 3
 DOCUMENTS_PER_RANGE = 8000
 TOKENS_AT_ONCE = 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 
+#: What a range finds for one text.
+FOUND = np.dtype([("place", "<i4"), ("known", "<u4"), ("base", "<f8"), ("score", "<f4")])
+
+
+def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text and hash of every token, hash of the token before (0 at the start) and that one's last letter.
 
-def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, word hash and context of every token; each text ends with one end token."""
+    Each text ends with one end token. Letters are numbers below ``LETTERS``, 0 at the start.
+    """
     parts = []
     for first, group in slices(texts):
         _, points, words = plain_words(group)
@@ -42,10 +49,12 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         text = np.insert(words.text, ends, np.arange(len(group)))
         code = np.insert(words.hash, ends, END)
         last = np.insert(points[words.end - 1] if len(points) else points, ends, 0)
-        context = np.zeros(len(code), np.uint8)
-        context[1:] = mix(last[:-1].astype(np.uint64) + np.uint64(1)) % np.uint64(CONTEXTS - 1) + np.uint64(1)
-        context[np.concatenate([[0], ends[:-1] + np.arange(1, len(group))])] = 0
-        parts.append((text + first, code, context))
+        before, letter = np.zeros(len(code), np.uint64), np.zeros(len(code), np.int32)
+        before[1:] = code[:-1]
+        letter[1:] = mix(last[:-1].astype(np.uint64) + np.uint64(1)) % np.uint64(LETTERS - 1) + np.uint64(1)
+        starts = np.concatenate([[0], ends[:-1] + np.arange(1, len(group))])
+        before[starts], letter[starts] = 0, 0
+        parts.append((text + first, code, before, letter))
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
@@ -53,223 +62,198 @@ def _range_of(code: np.ndarray, ranges: int) -> np.ndarray:
     return ((code >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int64)
 
 
-def _count(docs: DataFrame, ranges: int) -> DataFrame:
-    """How often each word follows each context, summed up within each task."""
-    def summed(parts: list) -> Iterator[pa.RecordBatch]:
-        code, context = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.lexsort((context, code))
-        code, context = code[order], context[order]
-        at = np.flatnonzero(np.concatenate([[True], (code[1:] != code[:-1]) | (context[1:] != context[:-1])]))
-        count = np.diff(at, append=len(code)).astype("<u4")
-        code, context = code[at], context[at]
-        ends = np.searchsorted(_range_of(code, ranges), np.arange(ranges + 1)).tolist()
-        spans = [(a, b) for a, b in zip(ends, ends[1:], strict=False)]
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(ranges), pa.int32())} | {
-            name: [x[a:b].tobytes() for a, b in spans] for name, x in (("code", code), ("context", context), ("n", count))})
+def _contexts(before: np.ndarray, letter: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Numbers of the contexts: the previous word's own, if it has one, else its letter's."""
+    at = np.minimum(np.searchsorted(words, before), max(len(words) - 1, 0))
+    return np.where(words[at] == before, at + LETTERS, letter).astype(np.int32) if len(words) else letter
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for batch in batches:
-            for _, group in slices([t or "" for t in batch.column(0).to_pylist()]):
-                parts.append(tokens(group)[1:])
-                size += len(parts[-1][0])
-                if size > TOKENS_AT_ONCE:
-                    yield from summed(parts)
-                    parts, size = [], 0
-        if parts:
-            yield from summed(parts)
 
-    return docs.select("text").mapInArrow(run, "part int, code binary, context binary, n binary")
+def _distinct(code: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts pairs of word and context, and where in it each distinct pair begins."""
+    order = np.lexsort((context, code))
+    code, context = code[order], context[order]
+    return order, np.flatnonzero(np.concatenate([[True], (code[1:] != code[:-1]) | (context[1:] != context[:-1])]))
 
 
-def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables that each dish's customers take when seated one by one.
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, tuple]]:
+    """The tokens of about ``TOKENS_AT_ONCE`` at a time, with the first column's values of their texts."""
+    ids, parts, size = [], [], 0
+    for batch in batches:
+        own = batch.column(0).to_pylist()
+        for first, group in slices([t or "" for t in batch.column("text").to_pylist()]):
+            text, *rest = tokens(group)
+            parts.append((text + len(ids), *rest))
+            ids += own[first : first + len(group)]
+            size += len(text)
+            if size > TOKENS_AT_ONCE:
+                yield ids, tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+                ids, parts, size = [], [], 0
+    if parts:
+        yield ids, tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
-    ``pull`` is the weight of opening a table: the restaurant's strength times the parent's probability
-    of the dish. From the 33rd customer on they come in parties of an eighth of those seated.
-    """
-    tables = np.minimum(customers, 1).astype(np.float64)
-    here, seated = np.flatnonzero(customers > 1), 1
-    while len(here):
-        party = max(1, seated // 8) if seated >= 32 else 1
-        came = np.minimum(customers[here] - seated, party)
-        chance = pull[here] / (seated - DISCOUNT * tables[here] + pull[here])
-        tables[here] += rng.binomial(came, chance)
-        seated += party
-        here = here[customers[here] > seated]
-    return tables
-
-
-def _seated(ranges: int):
-    def run(table: pa.Table) -> pa.Table:
-        """Seat one range of words; keeps mean customers less discounts, by word and by word in context."""
-        code, context, n = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("code", "<u8"), ("context", "u1"), ("n", "<u4")))
-        words, word = np.unique(code, return_inverse=True)
-        key, pair = np.unique(word * CONTEXTS + context, return_inverse=True)
-        count = np.bincount(pair, n, minlength=len(key)).astype(np.int64)
-        word, context = key // CONTEXTS, key % CONTEXTS
-        rng = np.random.default_rng(int(words[0] % 2**32) if len(words) else 0)
-        base = 1 / (ranges * len(words) + 1)  # ranges are alike, so this one's share stands for the others
-        tables, root_tables = np.maximum(1, count**DISCOUNT), np.ones(len(words))
-        kept = []
-        for sweep in range(SWEEPS):
-            sent = np.bincount(word, tables, minlength=len(words))
-            root_pull = STRENGTH + DISCOUNT * ranges * root_tables.sum()
-            root_tables = seat(sent.astype(np.int64), np.full(len(words), root_pull * base), rng)
-            root = (sent - DISCOUNT * root_tables + root_pull * base) / (STRENGTH + ranges * sent.sum())
-            opened = np.bincount(context, tables, minlength=CONTEXTS) * ranges
-            tables = seat(count, (STRENGTH + DISCOUNT * opened[context]) * root[word], rng)
-            if sweep >= SWEEPS - SAMPLES:
-                kept.append((tables, np.bincount(word, tables, minlength=len(words)), root_tables))
-        tables, sent, root_tables = (np.mean(x, 0) for x in zip(*kept, strict=True))
-
-        def each(x: np.ndarray) -> list[float]:
-            return np.bincount(context, x, minlength=CONTEXTS).tolist()
-
-        return pa.table({"part": table["part"][:1], "words": [words.tobytes()], "total": [np.bincount(word, count, minlength=len(words)).astype("<i8").tobytes()],
-                         "root": [(sent - DISCOUNT * root_tables).tobytes()], "pairs": [key.astype("<i8").tobytes()],
-                         "own": [(count - DISCOUNT * tables).astype("<f4").tobytes()],
-                         "sums": [[float(len(words)), float(sent.sum()), float(root_tables.sum()), *each(count), *each(tables)]]})
-
-    return run
-
-
-class Model:
-    """The seated words of some ranges, with the sums over all ranges that predictions need."""
-
-    def __init__(self, row: dict, sums: np.ndarray) -> None:
-        def get(name: str, kind: str) -> np.ndarray:
-            return np.frombuffer(row[name], kind)
-
-        self.words, self.total, self.root = get("words", "<u8"), get("total", "<i8"), get("root", "<f8")
-        self.pairs, self.own = get("pairs", "<i8"), get("own", "<f4")
-        self.distinct, sent, root_tables = sums[:3]
-        self.size = sums[3 : 3 + CONTEXTS].sum()
-        self.base = (STRENGTH + DISCOUNT * root_tables) / (self.distinct + 1), STRENGTH + sent
-        self.customers = STRENGTH + sums[3 : 3 + CONTEXTS]
-        self.open = STRENGTH + DISCOUNT * sums[3 + CONTEXTS :]
-
-    def look_up(self, code: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Training count, log10 probability, and log10 of the smoothed frequency of each token."""
-        at = np.minimum(np.searchsorted(self.words, code), max(len(self.words) - 1, 0))
-        known = self.words[at] == code if len(self.words) else np.zeros(len(code), bool)
-        total, root = np.zeros(len(code), np.int64), np.zeros(len(code))
-        total[known], root[known] = self.total[at[known]], self.root[at[known]]
-        chance = self.open[context] * (root + self.base[0]) / self.base[1]
-        key = at * CONTEXTS + context
-        pair = np.minimum(np.searchsorted(self.pairs, key), max(len(self.pairs) - 1, 0))
-        met = np.flatnonzero(known)
-        met = met[self.pairs[pair[met]] == key[met]]
-        chance[met] += self.own[pair[met]]
-        return total, np.log10(chance / self.customers[context]), np.log10((total + 0.1) / (self.size + 0.1 * (self.distinct + 1)))
-
-
-def fit(docs: DataFrame, ranges: int) -> DataFrame:
-    """The model of all texts, one row per range of words, kept in the shared folder. Null texts count as empty."""
-    path = scratch_path(docs.sparkSession, "seating")
-    (_count(docs, ranges).groupBy("part").applyInArrow(
-        _seated(ranges), "part int, words binary, total binary, root binary, pairs binary, own binary, sums array<double>").write.parquet(path))
-    return docs.sparkSession.read.parquet(path)
-
-
-def _frequent(model: DataFrame, sums: np.ndarray) -> dict:
-    """The model restricted to frequent words, of which there are at most 1 / ``FREQUENT``."""
+
+def _count(docs: DataFrame, ranges: int, words: np.ndarray | None = None) -> DataFrame:
+    """How often each word follows each context; without ``words``, how often each previous word and its letter occur."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                part = Model(row, sums)
-                chosen = np.flatnonzero(part.total >= FREQUENT * part.size)
-                place = np.searchsorted(chosen, part.pairs // CONTEXTS)
-                kept = np.isin(part.pairs // CONTEXTS, chosen)
-                yield pa.RecordBatch.from_pydict({
-                    "words": [part.words[chosen].tobytes()], "total": [part.total[chosen].tobytes()], "root": [part.root[chosen].tobytes()],
-                    "pairs": [(place * CONTEXTS + part.pairs % CONTEXTS)[kept].astype("<i8").tobytes()], "own": [part.own[kept].tobytes()], "part": pa.array([row["part"]], pa.int32())})
+        for _, (_, code, before, letter) in _gathered(batches):
+            code, context = (before, letter) if words is None else (code, _contexts(before, letter, words))
+            order, at = _distinct(code, context)
+            n = np.diff(at, append=len(order)).astype("<i8")
+            code, context = code[order[at]], context[order[at]]
+            part, ends = _held(_range_of(code, ranges))
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), _cut(code, ends), _cut(context, ends), _cut(n.astype("<u4"), ends)],
+                                             ["part", "code", "context", "n"])
+
+    def summed(table: pa.Table) -> pa.Table:
+        code, context, n = _columns(table)
+        order, at = _distinct(code, context)
+        n = np.add.reduceat(n[order].astype("<i8"), at)
+        code, context = code[order[at]], context[order[at]]
+        return pa.table({"part": table["part"][:1], "code": [code.tobytes()], "context": [context.tobytes()],
+                         "n": [n.tobytes()], "size": [int(n.sum())]})
+
+    counted = docs.select("text").mapInArrow(run, "part int, code binary, context binary, n binary")
+    return counted.groupBy("part").applyInArrow(summed, "part int, code binary, context binary, n binary, size long")
 
-    rows = sorted(model.mapInArrow(run, "words binary, total binary, root binary, pairs binary, own binary, part int").collect(), key=lambda r: r["part"])
-    shift = np.cumsum([0, *(len(r["words"]) // 8 for r in rows)])
-    return {c: b"".join(bytes(r[c]) for r in rows) for c in ("words", "total", "root", "own")} | {
-        "pairs": b"".join((np.frombuffer(r["pairs"], "<i8") + by * CONTEXTS).tobytes() for r, by in zip(rows, shift.tolist(), strict=False))}
 
+def _held(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges that hold words, and where each one's words begin, with the end; ``part`` ascends."""
+    at = np.flatnonzero(np.diff(part, prepend=-1))
+    return part[at], np.append(at, len(part))
 
-def _summed(place: np.ndarray, n: int, found: tuple) -> np.ndarray:
-    total, score, base = found
-    return np.stack([np.bincount(place, x, minlength=n) for x in (score, base, total > 0)])
 
+def _cut(x: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.array([x[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
 
-def score(docs: DataFrame, model: DataFrame, ranges: int) -> DataFrame:
+
+def _columns(table: pa.Table | pa.RecordBatch, n: str = "<u4") -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("code", "<u8"), ("context", "<i4"), ("n", n))]
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _begin(docs: DataFrame, ranges: int) -> Totals:
+    """The contexts, with the number of tokens in each, and the size of the corpus."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                code, letter, n = _columns(batch.slice(i, 1), "<i8")
+                yield pa.RecordBatch.from_arrays([pa.array(code.view("<i8")), pa.array(letter), pa.array(n)], ["word", "letter", "n"])
+
+    counted = _stored(_count(docs, ranges).select("code", "context", "n").mapInArrow(rows, "word long, letter int, n long"), "words")
+    size, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    frequent = (F.col("n") >= OWN_CONTEXT * size) & (F.col("word") != 0)
+    own = counted.where(frequent).toArrow()
+    words, letters, n = (own[c].to_numpy() for c in ("word", "letter", "n"))
+    order = np.argsort(words.view("<u8"))
+    direct = np.zeros(LETTERS + len(words), np.int64)
+    direct[LETTERS:] = n[order]
+    for letter, rest in counted.where(~frequent).groupBy("letter").agg(F.sum("n")).collect():
+        direct[letter] = rest
+    return first_totals(words.view("<u8")[order], letters[order], direct, size, distinct)
+
+
+def _next_round(counts: DataFrame, totals: Totals) -> Totals:
+    """Seat all words given ``totals`` and sum up the tables that this gives; one row per context comes back."""
+    names = [f"tables_{i}" for i in range(SAMPLES)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = np.zeros((SAMPLES, len(totals.direct) + 1))  # the root comes last
+        for batch in batches:
+            for i in range(batch.num_rows):
+                for to, (own, root) in zip(tables, Seating(*_columns(batch.slice(i, 1), "<i8"), totals).tables, strict=True):
+                    to[:-1] += own
+                    to[-1] += root
+        at = np.flatnonzero(tables.any(0))
+        yield pa.RecordBatch.from_pydict({"context": pa.array(at, pa.int32())} | dict(zip(names, tables[:, at], strict=True)))
+
+    seated = counts.select("code", "context", "n").mapInArrow(run, ", ".join(["context int", *(f"{n} double" for n in names)]))
+    sums = seated.groupBy("context").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
+    tables = np.zeros((SAMPLES, len(totals.direct) + 1))
+    tables[:, sums["context"].to_numpy()] = [sums[n].to_numpy() for n in names]
+    return totals._replace(tables=tables[:, :-1], root_tables=tables[:, -1])
+
+
+def fit(docs: DataFrame, ranges: int) -> tuple[DataFrame, Totals, Totals]:
+    """Learn from all texts: the counts of each range of words, kept in the shared folder, and the totals
+    before and after the last round of seating. A null text counts as empty."""
+    before = _begin(docs, ranges)
+    counts = _stored(_count(docs, ranges, before.words), "counts")
+    after = _next_round(counts, before)
+    for _ in range(ROUNDS - 1):
+        before, after = after, _next_round(counts, after)
+    return counts, before, after
+
+
+def score(docs: DataFrame, model: tuple[DataFrame, Totals, Totals], ranges: int) -> DataFrame:
     """Each text's number of tokens, how many of them training knew, and its log10 probabilities.
 
     Columns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``. A null or empty text is one end
-    token. Repeated rows are each scored; an empty table gives no rows.
+    token. Repeated rows are each scored; an empty table gives no rows. ``ranges`` is that of ``fit``.
     """
-    sums = np.array([r["sums"] for r in model.select("sums").collect()] or [[0.0] * (3 + 2 * CONTEXTS)]).sum(0)
-    frequent, kind = _frequent(model, sums), docs.schema["doc_id"].dataType.simpleString()
-    schema = f"part long, flush long, ids array<{kind}>, code binary, context binary, place binary, sums binary, sizes array<long>"
-
-    def sent(rows: list, near: Model) -> Iterator[pa.RecordBatch]:
-        ids = [i for own, _ in rows for i in own]
-        starts = np.cumsum([0, *(len(own) for own, _ in rows)])
-        place = np.concatenate([t[0] + by for (_, t), by in zip(rows, starts.tolist(), strict=False)])
-        code, context = (np.concatenate([t[k] for _, t in rows]) for k in (1, 2))
-        at = np.minimum(np.searchsorted(near.words, code), max(len(near.words) - 1, 0))
-        here = near.words[at] == code if len(near.words) else np.zeros(len(code), bool)
-        local = _summed(place[here], len(ids), near.look_up(code[here], context[here].astype(np.int64)))
-        sizes = np.bincount(place, minlength=len(ids))
-        code, context, place = code[~here], context[~here], place[~here].astype("<i4")
-        part = _range_of(code, ranges)
-        order = np.argsort(part, kind="stable")
-        ends = np.searchsorted(part[order], np.arange(ranges + 1)).tolist()
-        flush, full = secrets.randbits(62), [i for i in range(ranges) if ends[i + 1] > ends[i]]
-
-        def cut(x: np.ndarray) -> list[bytes | None]:
-            return [None, *(x[order[ends[i] : ends[i + 1]]].tobytes() for i in full)]
-
-        none = [None] * len(full)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([-1 - flush, *full], pa.int64()), pa.array([flush] * (1 + len(full)), pa.int64()), pa.array([ids, *none]),
-            *(pa.array(cut(x), pa.binary()) for x in (code, context, place)), pa.array([local.tobytes(), *none], pa.binary()),
-            pa.array([sizes.tolist(), *([len(ids)] for _ in full)], pa.list_(pa.int64()))],
-            ["part", "flush", "ids", "code", "context", "place", "sums", "sizes"])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        near, rows, size = Model(frequent, sums), [], 0
-        order = np.argsort(near.words)
-        if len(order) and (np.diff(order) < 0).any():
-            raise ValueError("frequent words must come in order of their ranges")
-        for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            for first, group in slices([t or "" for t in batch.column("text").to_pylist()]):
-                rows.append((ids[first : first + len(group)], tokens(group)))
-                size += len(rows[-1][1][0])
-                if size > TOKENS_AT_ONCE:
-                    yield from sent(rows, near)
-                    rows, size = [], 0
-        if rows:
-            yield from sent(rows, near)
-
-    def looked_up(texts: pa.Table, seated: pa.Table) -> pa.Table:
-        names = ["flush", "ids", "sums", "sizes"]
-        if texts.num_rows == 0 or texts["part"][0].as_py() < 0:
-            return texts.select(names)
-        row = seated.to_pylist()[0] if seated.num_rows else dict.fromkeys(("words", "total", "root", "pairs", "own"), b"")
-        own = Model(row, sums)
-        made = []
-        for x in texts.to_pylist():
-            code, context, place = (np.frombuffer(x[c], t) for c, t in (("code", "<u8"), ("context", "u1"), ("place", "<i4")))
-            made.append(_summed(place, x["sizes"][0], own.look_up(code, context.astype(np.int64))).tobytes())
-        return texts.select(names).set_column(2, "sums", pa.array(made, pa.binary()))
+    counts, before, totals = model
+    kind, words = docs.schema["doc_id"].dataType.simpleString(), totals.words
+    usual = max(totals.size / ranges, FREQUENT * totals.size, 1)
+    hot = counts.where(F.col("size") > 2 * usual).select("part", F.ceil(F.col("size") / usual).cast("int").alias("copies"))
+    copies = dict(sorted(map(tuple, hot.collect())))
+    hot_parts, hot_copies = np.array([*copies, ranges]), np.array([*copies.values(), 1])
+    schema = f"part long, flush long, ids array<{kind}>, sizes array<long>, code binary, context binary, n binary, place binary"
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row with the ids of some texts, and one with their words in each range; both carry a number that a repeated task gives again."""
+        for flush, (ids, (text, code, last, letter)) in enumerate(_gathered(batches), TaskContext.get().partitionId() << 32):
+            sizes = np.bincount(text, minlength=len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array([-1 - flush]), pa.array([flush]), pa.array([ids], ids_type), pa.array([sizes]),
+                                              *[pa.nulls(1, pa.binary())] * 4], names)
+            context = _contexts(last, letter, words)
+            order, at = _distinct(code, context)
+            first = np.append(at, len(order))
+            code, context, place = code[order[at]], context[order[at]], text[order].astype("<i4")
+            part, ends = _held(_range_of(code, ranges))
+            near = np.searchsorted(hot_parts, part)
+            copy = (flush + (flush >> 32)) % np.where(hot_parts[near] == part, hot_copies[near], 1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(part + ranges * copy), pa.array(np.full(len(part), flush)), pa.nulls(len(part), ids_type), pa.nulls(len(part), pa.list_(pa.int64())),
+                _cut(code, ends), _cut(context, ends), _cut(np.diff(first).astype("<u4"), ends), _cut(place, first[ends])], names)
+
+    names = ["part", "flush", "ids", "sizes", "code", "context", "n", "place"]
+    ids_type = pa.list_(to_arrow_type(docs.schema["doc_id"].dataType))
+
+    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        """Sums over the tokens of each text that lie in this range."""
+        if asked.num_rows == 0 or asked["part"][0].as_py() < 0:
+            return asked.select(["flush", "ids", "sizes"]).append_column("found", pa.nulls(asked.num_rows, pa.binary()))
+        nothing = np.zeros(0, "<u8"), np.zeros(0, "<i4"), np.zeros(0, "<i8")
+        seated, made = Seating(*(_columns(counted, "<i8") if counted.num_rows else nothing), before), []
+        for i in range(asked.num_rows):
+            code, context, n = _columns(asked.slice(i, 1))
+            place, at = np.unique(np.frombuffer(asked["place"][i].as_py(), "<i4"), return_inverse=True)
+            count, chance = seated.look_up(code, context, totals)
+            base = np.log10((count + 0.1) / (totals.size + 0.1 * (totals.distinct + 1)))
+            sums = np.zeros(len(place), FOUND)
+            sums["place"] = place
+            for name, x in (("score", np.log10(chance)), ("base", base), ("known", count > 0)):
+                sums[name] = np.bincount(at, np.repeat(x, n), minlength=len(place))
+            made.append(sums.tobytes())
+        return asked.select(["flush", "ids", "sizes"]).append_column("found", pa.array(made, pa.binary()))
 
     def added(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        head = next(r for r in rows if r["ids"] is not None)
-        total = sum(np.frombuffer(r["sums"], "<f8") for r in rows).reshape(3, -1)
-        return pa.table({"doc_id": pa.array(head["ids"], table.schema.field("ids").type.value_type), "n_tokens": pa.array(head["sizes"], pa.int64()),
-                         "n_known": np.rint(total[2]).astype(np.int64), "train_tokens": np.full(len(head["ids"]), int(sums[3 : 3 + CONTEXTS].sum())),
-                         "base_score": total[1], "score": total[0]})
-
-    asked = docs.select("doc_id", "text").mapInArrow(read, schema)
-    answers = (asked.groupBy("part").cogroup(model.select(F.col("part").cast("long").alias("part"), "words", "total", "root", "pairs", "own").groupBy("part"))
-               .applyInArrow(looked_up, f"flush long, ids array<{kind}>, sums binary, sizes array<long>"))
+        head = table.filter(table["ids"].is_valid())
+        ids, sizes = head["ids"].combine_chunks().flatten(), head["sizes"].combine_chunks().flatten()
+        found = np.frombuffer(b"".join(x for x in table["found"].to_pylist() if x), FOUND)
+        total, base, known = (np.bincount(found["place"], found[c], minlength=len(ids)) for c in ("score", "base", "known"))
+        return pa.table({"doc_id": ids, "n_tokens": sizes, "n_known": np.rint(known).astype(np.int64),
+                         "train_tokens": np.full(len(ids), totals.size), "base_score": base, "score": total})
+
+    copied = (counts.join(F.broadcast(hot), "part", "left")
+              .select("*", F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)).alias("copy"))
+              .select((F.col("part").cast("long") + ranges * F.col("copy")).alias("part"), "code", "context", "n"))
+    answers = (docs.select("doc_id", "text").mapInArrow(ask, schema).groupBy("part").cogroup(copied.groupBy("part"))
+               .applyInArrow(answer, f"flush long, ids array<{kind}>, sizes array<long>, found binary"))
     return answers.groupBy("flush").applyInArrow(
         added, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import jaccard, language, licenses, quality, scoring
+from paddock.llm import jaccard, language, licenses, quality, scoring, seating
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -151,20 +151,77 @@ def test_scores_count_every_token_and_beat_single_words(spark, sf):
 
 def test_model_probabilities_add_up_to_one(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(["a b a c", "b a b", None, "c a b a"])], "doc_id long, text string")
-    model = scoring.fit(docs, 1)
-    row = model.first().asDict()
-    own = scoring.Model(row, np.array(row["sums"]))
+    counts, before, totals = scoring.fit(docs, 1)
+    row = counts.first()
+    own = seating.Seating(*(np.frombuffer(row[c], t) for c, t in (("code", "<u8"), ("context", "<i4"), ("n", "<i8"))), before)
     codes = np.append(own.words, np.uint64(12345))  # all known words and an unknown one
-    for context in range(scoring.CONTEXTS):
-        _, chance, _ = own.look_up(codes, np.full(len(codes), context))
-        assert (10**chance).sum() == pytest.approx(1, abs=1e-4)
-
-
-def test_scoring_without_training_text(spark):
+    assert len(totals.words) == 3
+    for context in range(len(totals.direct)):
+        assert own.look_up(codes, np.full(len(codes), context), totals)[1].sum() == pytest.approx(1, abs=1e-4)
+
+
+def seated_one_by_one(customers: int, weight: float, moves: int) -> float:
+    """Mean number of tables when single customers leave and are seated again, many times over."""
+    rng, tables, seen = np.random.default_rng(7), [1] * customers, 0
+    for move in range(-moves // 5, moves):  # the first fifth only leads away from the start
+        at = rng.choice(len(tables), p=np.array(tables) / customers)
+        tables[at] -= 1
+        tables = [t for t in tables if t]
+        pull = np.array([*(t - seating.DISCOUNT for t in tables), weight])
+        at = rng.choice(len(pull), p=pull / pull.sum())
+        tables = [*tables, 1] if at == len(tables) else [t + (i == at) for i, t in enumerate(tables)]
+        seen += len(tables) * (move >= 0)
+    return seen / moves
+
+
+@pytest.mark.parametrize(("customers", "weight", "mean"), [(2, 1.0, 0), (8, 0.3, 0), (30, 1.0, 2.44), (90, 6.0, 0)])
+def test_tables_are_as_many_as_when_reseating_single_customers(customers, weight, mean):
+    chance = (np.arange(5000) + 0.5) / 5000
+    drawn = seating.draw_tables(np.full(5000, customers), np.full(5000, weight), chance).mean()
+    assert drawn == pytest.approx(seated_one_by_one(customers, weight, 30000), rel=0.06)
+    assert not mean or drawn == pytest.approx(mean, abs=0.01)
+
+
+def test_scores_equal_those_of_plain_formulas_for_any_number_of_ranges(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "FREQUENT", 0.01)
+    texts = ["the cat sat on the mat", "the cat ate the rat " * 30, None, "", "a rat sat", "on the mat the cat sat", "unseen words here"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
+    model = scoring.fit(docs.where("doc_id < 6"), 1)
+    found = {r.doc_id: r.score for r in scoring.score(docs, model, 1).collect()}
+    split = {r.doc_id: r.score for r in scoring.score(docs.repartition(3), scoring.fit(docs.where("doc_id < 6"), 7), 7).collect()}
+    assert split == pytest.approx(found, rel=1e-5)
+
+    row, totals = model[0].first(), model[2]
+    own = seating.Seating(*(np.frombuffer(row[c], t) for c, t in (("code", "<u8"), ("context", "<i4"), ("n", "<i8"))), model[1])
+    d, strength = seating.DISCOUNT, seating.STRENGTH
+    for i, text in enumerate(texts):
+        _, codes, before, letters = (x.tolist() for x in scoring.tokens([text or ""]))
+        total = 0
+        for code, last, letter in zip(codes, before, letters, strict=True):
+            chances = []
+            for s, (pairs, middle, root) in enumerate(own.samples):
+                tables = totals.tables[s]
+                word = own.words.tolist().index(code) if code in own.words else None
+                left = root[word] if word is not None else 0
+                p = (left + (strength + d * totals.root_tables[s]) / (totals.distinct + 1)) / (strength + tables[:seating.LETTERS].sum())
+                sent = totals.direct[letter] + sum(t for t, x in zip(tables[seating.LETTERS:], totals.letters, strict=True) if x == letter)
+                left = dict(zip(own.middle.tolist(), middle, strict=True)).get(word * seating.LETTERS + letter, 0) if word is not None else 0
+                p = (left + (strength + d * tables[letter]) * p) / (strength + sent)
+                if last in totals.words:
+                    context = seating.LETTERS + totals.words.tolist().index(last)
+                    left = dict(zip(own.pairs.tolist(), pairs, strict=True)).get(word * own.contexts + context, 0) if word is not None else 0
+                    p = (left + (strength + d * tables[context]) * p) / (strength + totals.direct[context])
+                chances.append(p)
+            total += math.log10(sum(chances) / len(chances))
+        assert found[i] == pytest.approx(total, rel=1e-4)
+
+
+def test_scoring_of_empty_tables_and_long_texts(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
-    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
-    found = {r.doc_id: r.n_tokens for r in scoring.score(docs, scoring.fit(empty, 2), 2).collect()}
-    assert found == {1: 3, 2: 1}
+    docs = spark.createDataFrame([(1, "a b"), (2, None), (2, None), (None, "word " * 300_000)], "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.n_tokens) for r in scoring.score(docs, scoring.fit(empty, 2), 2).collect())
+    assert found == [(0, 300_001), (1, 3), (2, 1), (2, 1)]
+    assert scoring.score(empty, scoring.fit(docs, 2), 2).count() == 0
 
 
 def test_licenses(spark):
