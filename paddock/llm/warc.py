@@ -34,15 +34,14 @@ def page_chunks(pages: DataFrame) -> DataFrame:
 
     Columns ``page_id, url, size, digest, refers_to, last, chunk``; ``refers_to`` names the page that a
     revisit repeats, and such a page has one row without a chunk. A null html is an empty payload. Rows
-    repeated with their id are written as often as they occur.
+    repeated with their id are written as often as they occur, also if their html differs.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select("page_id", "url", payload.alias("payload"))
     digests = pages.where(F.octet_length("payload") >= LEAST_REVISIT).select("page_id", F.sha2("payload", 256).alias("digest"))
     heads = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("latest")).where("latest > refers_to")
     revisits = digests.join(heads, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
-    full = pages.join(revisits.withColumnRenamed("digest", "same"), "page_id", "left").withColumn("digest", F.sha2("payload", 256))
-    full = full.withColumn("refers_to", F.when(F.col("same") == F.col("digest"), F.col("refers_to")))
+    full = pages.withColumn("digest", F.sha2("payload", 256)).join(revisits, ["page_id", "digest"], "left")
     count = F.when(F.col("refers_to").isNotNull(), 1).otherwise(F.greatest(F.lit(1), F.ceil(F.octet_length("payload") / CHUNK)))
     chunk = F.when(F.col("refers_to").isNull(), F.substring("payload", F.col("at") * CHUNK + 1, F.lit(CHUNK)))
     return (full.select("*", count.cast("int").alias("chunks"), F.octet_length("payload").alias("size"))

@@ -45,6 +45,14 @@ def test_archives_return_their_pages(spark, monkeypatch):
     assert gzip.open(path).read().startswith(b"WARC/1.1\r\n")
 
 
+def test_repeated_page_ids_with_different_html_give_one_record_a_row(spark):
+    one, other = "<p>one</p>" * 20, "<p>other</p>" * 20
+    pages = spark.createDataFrame([(1, "u", one), (1, "u", other), (2, "u", one), (2, "u", other)], "page_id long, url string, html string")
+    rows = warc.page_chunks(pages).select("page_id", "digest", "refers_to").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [(page, hashlib.sha256(html.encode()).hexdigest(), 1 if page == 2 else None) for page in (1, 2) for html in (one, other)], key=str)
+
+
 def test_no_pages(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(warc.page_chunks(empty), scratch_path(spark, "warc-none"))).count() == 0
