@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from paddock.llm.seating import LETTERS, SAMPLES, Seating, Totals, first_totals
 from paddock.llm.segments import mix, plain_words, slices
+from paddock.llm.texts import small_batches
 from paddock.session import scratch_path
 
 #: Share of all tokens from which on a previous word is a context of its own.
@@ -31,6 +32,7 @@ FREQUENT = 1e-4
 ROUNDS = 3
 DOCUMENTS_PER_RANGE = 8000
 TOKENS_AT_ONCE = 1_000_000
+PAIRS_AT_ONCE = 250_000
 END = np.uint64(0x5851F42D4C957F2D)
 
 #: What a range finds for one text.
@@ -75,28 +77,49 @@ def _distinct(code: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.nda
     return order, np.flatnonzero(np.concatenate([[True], (code[1:] != code[:-1]) | (context[1:] != context[:-1])]))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, tuple]]:
-    """The tokens of about ``TOKENS_AT_ONCE`` at a time, with the first column's values of their texts."""
+def _gathered(batches: Iterator[pa.RecordBatch], words: np.ndarray | None) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, word and context of about ``TOKENS_AT_ONCE`` tokens at a time, after the first column's values of their texts.
+
+    Without ``words`` that have a context, the previous word and its last letter come instead.
+    """
     ids, parts, size = [], [], 0
-    for batch in batches:
+    for batch in small_batches(batches):
         own = batch.column(0).to_pylist()
         for first, group in slices([t or "" for t in batch.column("text").to_pylist()]):
-            text, *rest = tokens(group)
-            parts.append((text + len(ids), *rest))
+            text, code, before, letter = tokens(group)
+            parts.append(((text + len(ids)).astype(np.int32), *((before, letter) if words is None else (code, _contexts(before, letter, words)))))
             ids += own[first : first + len(group)]
             size += len(text)
             if size > TOKENS_AT_ONCE:
-                yield ids, tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+                yield ids, *_joined(parts)
                 ids, parts, size = [], [], 0
     if parts:
-        yield ids, tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+        yield ids, *_joined(parts)
+
+
+def _joined(parts: list[tuple]) -> list[np.ndarray]:
+    """The columns of all parts end to end; empties the list."""
+    columns = list(zip(*parts, strict=True))
+    parts.clear()
+    return [np.concatenate(columns.pop(0)) for _ in range(len(columns))]
+
+
+def _pieces(code: np.ndarray, *others: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Consecutive parts of about ``PAIRS_AT_ONCE`` pairs, with all pairs of a word in the same part; at least one."""
+    a = 0
+    while True:
+        b = a + PAIRS_AT_ONCE
+        b = int(np.searchsorted(code, code[b], "right")) if b < len(code) else len(code)
+        yield code[a:b], *(x[a:b] for x in others)
+        a = b
+        if a == len(code):
+            return
 
 
 def _count(docs: DataFrame, ranges: int, words: np.ndarray | None = None) -> DataFrame:
-    """How often each word follows each context; without ``words``, how often each previous word and its letter occur."""
+    """How often each word follows each context; without ``words``, a row for each previous word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (_, code, before, letter) in _gathered(batches):
-            code, context = (before, letter) if words is None else (code, _contexts(before, letter, words))
+        for _, _, code, context in _gathered(batches, words):
             order, at = _distinct(code, context)
             n = np.diff(at, append=len(order)).astype("<i8")
             code, context = code[order[at]], context[order[at]]
@@ -109,11 +132,15 @@ def _count(docs: DataFrame, ranges: int, words: np.ndarray | None = None) -> Dat
         order, at = _distinct(code, context)
         n = np.add.reduceat(n[order].astype("<i8"), at)
         code, context = code[order[at]], context[order[at]]
-        return pa.table({"part": table["part"][:1], "code": [code.tobytes()], "context": [context.tobytes()],
-                         "n": [n.tobytes()], "size": [int(n.sum())]})
+        if words is None:
+            return pa.table({"word": code.view("<i8"), "letter": context, "n": n})
+        pieces = list(_pieces(code, context, n))
+        return pa.table({"part": pa.array([table["part"][0].as_py()] * len(pieces), pa.int32()), "size": [int(p[2].sum()) for p in pieces]}
+                        | {name: [p[i].tobytes() for p in pieces] for i, name in enumerate(("code", "context", "n"))})
 
     counted = docs.select("text").mapInArrow(run, "part int, code binary, context binary, n binary")
-    return counted.groupBy("part").applyInArrow(summed, "part int, code binary, context binary, n binary, size long")
+    return counted.groupBy("part").applyInArrow(
+        summed, "word long, letter int, n long" if words is None else "part int, code binary, context binary, n binary, size long")
 
 
 def _held(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,13 +165,7 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
 
 def _begin(docs: DataFrame, ranges: int) -> Totals:
     """The contexts, with the number of tokens in each, and the size of the corpus."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                code, letter, n = _columns(batch.slice(i, 1), "<i8")
-                yield pa.RecordBatch.from_arrays([pa.array(code.view("<i8")), pa.array(letter), pa.array(n)], ["word", "letter", "n"])
-
-    counted = _stored(_count(docs, ranges).select("code", "context", "n").mapInArrow(rows, "word long, letter int, n long"), "words")
+    counted = _stored(_count(docs, ranges), "words")
     size, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = (F.col("n") >= OWN_CONTEXT * size) & (F.col("word") != 0)
     own = counted.where(frequent).toArrow()
@@ -179,7 +200,7 @@ def _next_round(counts: DataFrame, totals: Totals) -> Totals:
 
 
 def fit(docs: DataFrame, ranges: int) -> tuple[DataFrame, Totals, Totals]:
-    """Learn from all texts: the counts of each range of words, kept in the shared folder, and the totals
+    """Learn from all texts: the counts of each range of words, in pieces of whole words, and the totals
     before and after the last round of seating. A null text counts as empty."""
     before = _begin(docs, ranges)
     counts = _stored(_count(docs, ranges, before.words), "counts")
@@ -198,21 +219,20 @@ def score(docs: DataFrame, model: tuple[DataFrame, Totals, Totals], ranges: int)
     counts, before, totals = model
     kind, words = docs.schema["doc_id"].dataType.simpleString(), totals.words
     usual = max(totals.size / ranges, FREQUENT * totals.size, 1)
-    hot = counts.where(F.col("size") > 2 * usual).select("part", F.ceil(F.col("size") / usual).cast("int").alias("copies"))
+    hot = counts.groupBy("part").agg(F.sum("size").alias("size")).where(F.col("size") > 2 * usual).select("part", F.ceil(F.col("size") / usual).cast("int").alias("copies"))
     copies = dict(sorted(map(tuple, hot.collect())))
     hot_parts, hot_copies = np.array([*copies, ranges]), np.array([*copies.values(), 1])
     schema = f"part long, flush long, ids array<{kind}>, sizes array<long>, code binary, context binary, n binary, place binary"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row with the ids of some texts, and one with their words in each range; both carry a number that a repeated task gives again."""
-        for flush, (ids, (text, code, last, letter)) in enumerate(_gathered(batches), TaskContext.get().partitionId() << 32):
+        for flush, (ids, text, code, context) in enumerate(_gathered(batches, words), TaskContext.get().partitionId() << 32):
             sizes = np.bincount(text, minlength=len(ids))
             yield pa.RecordBatch.from_arrays([pa.array([-1 - flush]), pa.array([flush]), pa.array([ids], ids_type), pa.array([sizes]),
                                               *[pa.nulls(1, pa.binary())] * 4], names)
-            context = _contexts(last, letter, words)
             order, at = _distinct(code, context)
             first = np.append(at, len(order))
-            code, context, place = code[order[at]], context[order[at]], text[order].astype("<i4")
+            code, context, place = code[order[at]], context[order[at]], text[order]
             part, ends = _held(_range_of(code, ranges))
             near = np.searchsorted(hot_parts, part)
             copy = (flush + (flush >> 32)) % np.where(hot_parts[near] == part, hot_copies[near], 1)
@@ -227,12 +247,22 @@ def score(docs: DataFrame, model: tuple[DataFrame, Totals, Totals], ranges: int)
         """Sums over the tokens of each text that lie in this range."""
         if asked.num_rows == 0 or asked["part"][0].as_py() < 0:
             return asked.select(["flush", "ids", "sizes"]).append_column("found", pa.nulls(asked.num_rows, pa.binary()))
-        nothing = np.zeros(0, "<u8"), np.zeros(0, "<i4"), np.zeros(0, "<i8")
-        seated, made = Seating(*(_columns(counted, "<i8") if counted.num_rows else nothing), before), []
-        for i in range(asked.num_rows):
-            code, context, n = _columns(asked.slice(i, 1))
+        questions = [_columns(asked.slice(i, 1)) for i in range(asked.num_rows)]
+        answers = [(np.zeros(len(code), np.int64), np.zeros(len(code))) for code, _, _ in questions]
+        done = [0] * len(questions)
+        pieces = sorted((_columns(counted.slice(i, 1), "<i8") for i in range(counted.num_rows)), key=lambda piece: piece[0][0])
+        seated = Seating(*_columns(counted.slice(0, 0), "<i8"), before)
+        for piece in pieces:
+            seated = Seating(*piece, before)
+            for i, (code, context, _) in enumerate(questions):
+                a, b = done[i], np.searchsorted(code, piece[0][-1], "right")
+                answers[i][0][a:b], answers[i][1][a:b] = seated.look_up(code[a:b], context[a:b], totals)
+                done[i] = b
+        made = []
+        for i, ((code, context, n), (count, chance)) in enumerate(zip(questions, answers, strict=True)):
+            a = done[i]  # words after the last known one
+            count[a:], chance[a:] = seated.look_up(code[a:], context[a:], totals)
             place, at = np.unique(np.frombuffer(asked["place"][i].as_py(), "<i4"), return_inverse=True)
-            count, chance = seated.look_up(code, context, totals)
             base = np.log10((count + 0.1) / (totals.size + 0.1 * (totals.distinct + 1)))
             sums = np.zeros(len(place), FOUND)
             sums["place"] = place

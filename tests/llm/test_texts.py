@@ -188,6 +188,7 @@ def test_scores_equal_those_of_plain_formulas_for_any_number_of_ranges(spark, mo
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
     model = scoring.fit(docs.where("doc_id < 6"), 1)
     found = {r.doc_id: r.score for r in scoring.score(docs, model, 1).collect()}
+    monkeypatch.setattr(scoring, "PAIRS_AT_ONCE", 3)
     split = {r.doc_id: r.score for r in scoring.score(docs.repartition(3), scoring.fit(docs.where("doc_id < 6"), 7), 7).collect()}
     assert split == pytest.approx(found, rel=1e-5)
 
