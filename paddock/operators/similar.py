@@ -24,9 +24,12 @@ def similar_texts(left: DataFrame, right: DataFrame, edits: int = 2) -> DataFram
     Both tables have one column, ``text``; NULLs match nothing. An edit inserts, deletes or replaces one
     character (code point). Texts that close together share one of their shortened forms, as a replaced character is taken
     out on both sides; so only texts with a common form meet, and their distance is then measured.
+
+    A text has over a hundred forms, which Spark's estimates leave out; the merge join keeps it from
+    sending them all to every task.
     """
     def forms(texts: DataFrame, name: str) -> DataFrame:
         return texts.distinct().select(F.col("text").alias(name), F.explode(_shortened(F.col("text"), edits)).alias("form")).select(name, F.xxhash64("form").alias("form"))
 
-    pairs = forms(left, "left").join(forms(right, "right"), "form").select("left", "right").distinct()
+    pairs = forms(left, "left").join(forms(right, "right").hint("merge"), "form").select("left", "right").distinct()
     return pairs.withColumn("edits", F.levenshtein("left", "right", edits)).where(F.col("edits") >= 0)

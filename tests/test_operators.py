@@ -96,6 +96,12 @@ def test_similar_texts_are_those_of_all_pairs(spark, edits):
     assert found == sorted((a, b, d) for a in left for b in right if (d := distance(a, b)) <= edits)
 
 
+def test_shortened_forms_are_not_sent_to_every_task(spark, capsys):
+    names = spark.createDataFrame([("ann lee",), ("bo lee",)], "text string")
+    similar_texts(names, names).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 # -- title odds -----------------------------------------------------------------------------
 
 def season(points):
@@ -108,13 +114,13 @@ def exact_odds(points):
     """Odds by playing out every possible rest of the season."""
     ran = points[: -(-len(points) // 2)]
     drivers = sorted({d for race in ran for d in race})
-    odds, ways = dict.fromkeys(drivers, 0.0), list(itertools.product(ran, repeat=len(points) - len(ran)))
+    chances, ways = dict.fromkeys(drivers, 0.0), list(itertools.product(ran, repeat=len(points) - len(ran)))
     for rest in ways:
         total = {d: (sum(r.get(d, 0) for r in [*ran, *rest]), sum(r.get(d) == 10 for r in [*ran, *rest])) for d in drivers}
         first = [d for d in drivers if total[d] == max(total.values())]
         for d in first:
-            odds[d] += 1 / len(first) / len(ways)
-    return odds
+            chances[d] += 1 / len(first) / len(ways)
+    return chances
 
 
 def test_odds_match_all_ways_to_end_the_season(spark):
