@@ -12,6 +12,8 @@ from paddock.sources.readers import RawTables
 
 #: Seasons played out in one go, with random numbers of their own.
 SEASONS_AT_ONCE = 5000
+#: Results of drivers looked up at the same time, over all seasons played out together.
+RESULTS_AT_ONCE = 2_000_000
 
 
 def _shares(points: np.ndarray, wins: np.ndarray) -> np.ndarray:
@@ -22,6 +24,19 @@ def _shares(points: np.ndarray, wins: np.ndarray) -> np.ndarray:
     return (first / first.sum(1, keepdims=True)).sum(0)
 
 
+def _totals(times: np.ndarray, race: np.ndarray, driver: np.ndarray, value: np.ndarray, drivers: int) -> np.ndarray:
+    """Each driver's sum of ``value`` over the races, each as often as ``times`` says, one simulated season per row.
+
+    Only results that count for something are gone through; they come in order of drivers.
+    """
+    some = np.flatnonzero(value)
+    race, driver, value = race[some], driver[some], value[some]
+    first, out = np.flatnonzero(np.diff(driver, prepend=-1)), np.zeros((len(times), drivers))
+    if len(first):
+        out[:, driver[first]] = np.add.reduceat(times[:, race] * value, first, axis=1)
+    return out
+
+
 def mid_season_odds(results: DataFrame, races: DataFrame, run_share: float = 0.5, seasons: int = 20_000, seed: int = 1) -> DataFrame:
     """Every driver's odds of the title after the first ``run_share`` of a season's races.
 
@@ -42,13 +57,17 @@ def mid_season_odds(results: DataFrame, races: DataFrame, run_share: float = 0.5
 
     def play(rows: pd.DataFrame) -> pd.DataFrame:
         year, group = int(rows["race_year"].iloc[0]), int(rows["group"].iloc[0])
+        rows = rows.sort_values(["driverId", "race"])
         drivers, driver = np.unique(rows["driverId"], return_inverse=True)
         ran, left = int(rows["run"].iloc[0]), int(rows["races"].iloc[0] - rows["run"].iloc[0])
-        points, wins = np.zeros((ran, len(drivers))), np.zeros((ran, len(drivers)))
-        points[rows["race"] - 1, driver], wins[rows["race"] - 1, driver] = rows["points"], rows["wins"]
+        race, points, wins = rows["race"].to_numpy() - 1, rows["points"].to_numpy(), rows["wins"].to_numpy()
         size = min(SEASONS_AT_ONCE, seasons - group * SEASONS_AT_ONCE)
-        times = 1 + np.random.default_rng([seed, year, group]).multinomial(left, np.full(ran, 1 / ran), size)
-        return pd.DataFrame({"race_year": year, "driver_id": drivers, "titles": _shares(times @ points, times @ wins)})
+        random, titles = np.random.default_rng([seed, year, group]), np.zeros(len(drivers))
+        together = max(1, RESULTS_AT_ONCE // len(rows))
+        for done in range(0, size, together):
+            times = 1 + random.multinomial(left, np.full(ran, 1 / ran), min(together, size - done))
+            titles += _shares(*(_totals(times, race, driver, x, len(drivers)) for x in (points, wins)))
+        return pd.DataFrame({"race_year": year, "driver_id": drivers, "titles": titles})
 
     played = dealt.groupBy("race_year", "group").applyInPandas(play, "race_year int, driver_id long, titles double")
     return played.groupBy("race_year", "driver_id").agg(F.round(F.sum("titles") / seasons, 12).alias("odds"))

@@ -10,7 +10,7 @@ import pytest
 from paddock.operators import versions
 from paddock.operators.segments import cheapest_cuts
 from paddock.operators.similar import similar_texts
-from paddock.plans import pace
+from paddock.plans import odds, pace
 from paddock.plans.odds import mid_season_odds
 
 
@@ -141,3 +141,12 @@ def test_a_season_of_one_race_is_decided(spark):
     results = spark.createDataFrame(results, "resultId long, raceId long, driverId long, constructorId long, position int, positionOrder string, points float")
     races = spark.createDataFrame(races, "raceId long, year int, date date, round int, circuitid long, name string")
     assert {r.driver_id: r.odds for r in mid_season_odds(results, races, seasons=7).collect()} == {1: 0.5, 2: 0.5, 3: 0.0}
+
+
+def test_odds_do_not_depend_on_how_many_seasons_are_held_at_once(spark, monkeypatch):
+    results, races = season([{1: 10, 2: 6, 3: 4}, {2: 10, 1: 6}, {3: 10, 1: 5}, {1: 4, 2: 10}])
+    results = spark.createDataFrame(results, "resultId long, raceId long, driverId long, constructorId long, position int, positionOrder string, points float")
+    races = spark.createDataFrame(races, "raceId long, year int, date date, round int, circuitid long, name string")
+    at_once = {r.driver_id: r.odds for r in mid_season_odds(results, races, seasons=500).collect()}
+    monkeypatch.setattr(odds, "RESULTS_AT_ONCE", 50)
+    assert {r.driver_id: r.odds for r in mid_season_odds(results, races, seasons=500).collect()} == pytest.approx(at_once)
