@@ -11,12 +11,26 @@ from pyspark.sql import DataFrame
 
 CAR = ["raceId", "driverId"]
 
+#: Rows per task, on average, from which on rows are dealt to more tasks than the session's setting.
+ROWS_PER_TASK = 1_000_000
+
+
+def dealt(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
+    """Rows hash-partitioned by ``keys``, over so many tasks that each can sort its share in memory.
+
+    The rows are counted for that, which only reads the footers of Parquet files. With ``like``, that table's rows
+    count instead: two tables dealt alike by the same keys meet in a join without another shuffle.
+    """
+    tasks = (rows if like is None else like).count() // ROWS_PER_TASK
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
+
 
 def laps_by_car(lap_times: DataFrame) -> DataFrame:
     """Lap rows clustered by car with re-sent laps removed (one row per car and lap)."""
-    return lap_times.repartition(*CAR).dropDuplicates(CAR + ["lap"])
+    return dealt(lap_times, *CAR).dropDuplicates(CAR + ["lap"])
 
 
-def stops_by_car(pit_stops: DataFrame) -> DataFrame:
-    """Pit-stop rows clustered by car with re-sent stops removed (one row per car and stop)."""
-    return pit_stops.repartition(*CAR).dropDuplicates(CAR + ["stop"])
+def stops_by_car(pit_stops: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Pit-stop rows clustered by car with re-sent stops removed (one row per car and stop); ``like`` as in ``dealt``."""
+    return dealt(pit_stops, *CAR, like=like).dropDuplicates(CAR + ["stop"])

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.laps import CAR, laps_by_car, stops_by_car
+from paddock.operators.laps import CAR, dealt, laps_by_car, stops_by_car
 from paddock.session import scratch_path
 from paddock.sources.readers import RawTables, read_parquet
 from paddock.sources.sinks import replace_partitions, write_parquet
@@ -75,7 +75,7 @@ def gaps(lap_times: DataFrame) -> DataFrame:
     Laps are partitioned once by race: the de-duplication and both windows use that one shuffle.
     """
     run = _car_window().orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    laps = (lap_times.repartition("raceId").dropDuplicates(CAR + ["lap"])
+    laps = (dealt(lap_times, "raceId").dropDuplicates(CAR + ["lap"])
             .withColumn("cumulative_ms", F.sum("milliseconds").over(run).cast("bigint")))
     lead = F.min("cumulative_ms").over(Window.partitionBy("raceId", "lap"))
     return laps.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
@@ -90,7 +90,7 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     formed, so a car with many stops costs no more than its rows.
     """
     laps = laps_by_car(lap_times).select(*CAR, "lap", "milliseconds", F.lit(0).alias("_pit"))
-    pits = (stops_by_car(pit_stops).select(*CAR, "lap").dropDuplicates(CAR + ["lap"])
+    pits = (stops_by_car(pit_stops, like=lap_times).select(*CAR, "lap").dropDuplicates(CAR + ["lap"])
             .select(*CAR, "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("_pit")))
     order = (_car_window().orderBy("lap", "_pit")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -148,7 +148,7 @@ def neutralisations(lap_times: DataFrame, factor: float = 1.2) -> DataFrame:
     partitioned by race once, and every later step works on that partitioning.
     """
     race = Window.partitionBy("raceId")
-    pace = (lap_times.repartition("raceId").dropDuplicates(CAR + ["lap"]).groupBy("raceId", "lap")
+    pace = (dealt(lap_times, "raceId").dropDuplicates(CAR + ["lap"]).groupBy("raceId", "lap")
             .agg(F.median("milliseconds").alias("pace")).withColumn("normal", F.median("pace").over(race)))
     slow = pace.where(F.col("pace") > F.lit(factor) * F.col("normal"))
     phase = F.col("lap") - F.row_number().over(race.orderBy("lap"))  # the same for laps without a gap between them
