@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.laps import CAR, laps_by_car, stops_by_car
+from paddock.operators.laps import CAR, dealt, laps_by_car, stops_by_car
 from paddock.sources.readers import RawTables
 
 
@@ -19,7 +19,7 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame, window: int = 5) -> Da
     position) or (race, driver), so each stop meets only the one car ahead of it.
     """
     laps = laps_by_car(lap_times).select("raceId", "driverId", "lap", "position")
-    stop_laps = stops_by_car(pit_stops).select("raceId", "driverId", "lap").dropDuplicates()
+    stop_laps = stops_by_car(pit_stops, like=lap_times).select("raceId", "driverId", "lap").dropDuplicates()
     before = laps.select("raceId", "driverId", (F.col("lap") + 1).alias("stop_lap"),
                          F.col("position").alias("position_before"))
     attempts = (stop_laps.withColumnRenamed("lap", "stop_lap").join(before, ["raceId", "driverId", "stop_lap"])
@@ -53,8 +53,8 @@ def race_states(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     end to the end of the car's next one, so a stop meets one lap per car and no latest one has to be picked
     afterwards. Laps and stops are dealt out by race once, and every step stays within its race.
     """
-    laps = lap_times.repartition("raceId").dropDuplicates([*CAR, "lap"])
-    stops = pit_stops.repartition("raceId").dropDuplicates([*CAR, "stop"]).select(*CAR, "stop", "lap")
+    laps = dealt(lap_times, "raceId").dropDuplicates([*CAR, "lap"])
+    stops = dealt(pit_stops, "raceId", like=lap_times).dropDuplicates([*CAR, "stop"]).select(*CAR, "stop", "lap")
     car = Window.partitionBy(*CAR).orderBy("lap")
     clock = laps.withColumn("at", F.sum("milliseconds").over(car)).withColumn("until", F.lead("at").over(car))
     moments = stops.join(clock.select(*CAR, "lap", F.col("at").alias("moment")), [*CAR, "lap"]).drop("lap")
