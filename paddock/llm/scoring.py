@@ -31,7 +31,7 @@ OWN_CONTEXT = 1e-6
 FREQUENT = 1e-4
 ROUNDS = 3
 DOCUMENTS_PER_RANGE = 8000
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 500_000
 PAIRS_AT_ONCE = 250_000
 END = np.uint64(0x5851F42D4C957F2D)
 
