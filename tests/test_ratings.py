@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from paddock.operators import graph
 from paddock.operators.graph import hops_from, min_label_components
 from paddock.plans import ratings
 
@@ -34,6 +35,28 @@ def _links(folder):
         WHERE r.constructorId IS NOT NULL""").fetchall()
 
 
+def test_pagerank_needs_few_steps_on_rivals_who_seldom_meet(spark, monkeypatch):
+    """Two made-up fields that share two races mix slowly: plain steps from the last scores take 127."""
+    rows = [(race, 10 * (race % 2) + (k + race // 4) % 10, k) for race in range(12) for k in range(10)]
+    rows += [(99, 3, 1), (99, 13, 2), (98, 14, 1), (98, 4, 2)]
+    jobs = []
+    kept = graph._checkpoint
+    monkeypatch.setattr(graph, "_checkpoint", lambda df: jobs.append(1) or kept(df))
+    places = spark.createDataFrame(rows, "raceId long, driverId long, place int")
+    got = {r.driver_id: r.score for r in graph.finish_pagerank(places).collect()}
+    w = np.zeros((20, 20))
+    for race, d, p in rows:
+        for other, e, q in rows:
+            w[d, e] += race == other and p > q
+    out = w.sum(1)
+    s, steps, change = np.full(20, 1 / 20), 0, 1.0
+    while change >= 1e-12:
+        new = 0.15 / 20 + 0.85 * (np.where(out > 0, s / np.maximum(out, 1), 0) @ w + s[out == 0].sum() / 20)
+        s, steps, change = new, steps + 1, np.abs(new - s).sum()
+    assert got.keys() == set(range(20)) and all(abs(got[d] - s[d]) < 1e-11 for d in got)
+    assert len(jobs) < steps * 0.6
+
+
 def test_pagerank_matches_dense_power_iteration(spark, small):
     rows = _places(small)
     ids = sorted({d for _, _, d, _ in rows})
