@@ -30,7 +30,8 @@ OWN_CONTEXT = 1e-6
 #: Share of all tokens from which on a range may be copied; there are at most ten thousand such ranges.
 FREQUENT = 1e-4
 ROUNDS = 3
-DOCUMENTS_PER_RANGE = 8000
+#: Sets the size of a range: a task holds all its counts, and all questions to it, at once.
+DOCUMENTS_PER_RANGE = 2000
 TOKENS_AT_ONCE = 500_000
 PAIRS_AT_ONCE = 250_000
 END = np.uint64(0x5851F42D4C957F2D)

@@ -325,3 +325,12 @@ def test_one_row_stays_of_repeated_ones(spark):
                                  "doc_id long, text string, slot string")
     kept = jaccard.one_of_each(docs).collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "no id on this row"), (2, text), (7, "other words here")]
+
+
+def test_words_are_dealt_to_ranges_of_few_documents(spark, tmp_path, monkeypatch):
+    """A task holds all counts of a range and all questions to it, so a range must not stand for many documents."""
+    spark.range(24_000).selectExpr("id AS doc_id", "concat('made up ', id % 7) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    dealt, fit = [], scoring.fit
+    monkeypatch.setattr(scoring, "fit", lambda docs, ranges: dealt.append(ranges) or fit(docs, ranges))
+    found = scoring.scored_corpus(spark, str(tmp_path))
+    assert 24_000 / dealt[0] <= 2000 and found.count() == 24_000
