@@ -7,23 +7,30 @@ run without another shuffle; a hot driver is spread over all the races they drov
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 CAR = ["raceId", "driverId"]
 
-#: Rows per task, on average, from which on rows are dealt to more tasks than the session's setting.
+#: Rows per task, on average, at most.
 ROWS_PER_TASK = 1_000_000
 
 
 def dealt(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
     """Rows hash-partitioned by ``keys``, over so many tasks that each can sort its share in memory.
 
-    The rows are counted for that, which only reads the footers of Parquet files. With ``like``, that table's rows
-    count instead: two tables dealt alike by the same keys meet in a join without another shuffle.
+    The rows are counted for that, which only reads the footers of Parquet files. Their number of tasks is stated,
+    as Spark would otherwise merge small partitions: lap rows pack so well that millions of them pass for a small one.
+    With ``like``, that table's rows count instead: two tables dealt alike by the same keys meet in a join without
+    another shuffle.
     """
-    tasks = (rows if like is None else like).count() // ROWS_PER_TASK
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
+    tasks = math.ceil((rows if like is None else like).count() / ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    spark = rows.sparkSession
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(tasks, usual), *keys)
 
 
 def laps_by_car(lap_times: DataFrame) -> DataFrame:
