@@ -73,9 +73,13 @@ def _contexts(before: np.ndarray, letter: np.ndarray, words: np.ndarray) -> np.n
 
 def _distinct(code: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that sorts pairs of word and context, and where in it each distinct pair begins."""
-    order = np.lexsort((context, code))
-    code, context = code[order], context[order]
-    return order, np.flatnonzero(np.concatenate([[True], (code[1:] != code[:-1]) | (context[1:] != context[:-1])]))
+    order = np.argsort(code)
+    code, rank = code[order], np.empty(len(code), np.int64)
+    rank[order] = np.cumsum(np.diff(code, prepend=code[:1]) != 0)
+    pair = rank << 32 | context  # one number each sorts faster than two columns
+    order = np.argsort(pair)
+    pair = pair[order]
+    return order, np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], words: np.ndarray | None) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
@@ -263,12 +267,13 @@ def score(docs: DataFrame, model: tuple[DataFrame, Totals, Totals], ranges: int)
         for i, ((code, context, n), (count, chance)) in enumerate(zip(questions, answers, strict=True)):
             a = done[i]  # words after the last known one
             count[a:], chance[a:] = seated.look_up(code[a:], context[a:], totals)
-            place, at = np.unique(np.frombuffer(asked["place"][i].as_py(), "<i4"), return_inverse=True)
+            at = np.frombuffer(asked["place"][i].as_py(), "<i4")
+            place = np.flatnonzero(np.bincount(at))
             base = np.log10((count + 0.1) / (totals.size + 0.1 * (totals.distinct + 1)))
             sums = np.zeros(len(place), FOUND)
             sums["place"] = place
             for name, x in (("score", np.log10(chance)), ("base", base), ("known", count > 0)):
-                sums[name] = np.bincount(at, np.repeat(x, n), minlength=len(place))
+                sums[name] = np.bincount(at, np.repeat(x, n))[place]
             made.append(sums.tobytes())
         return asked.select(["flush", "ids", "sizes"]).append_column("found", pa.array(made, pa.binary()))
 

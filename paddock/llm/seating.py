@@ -81,9 +81,10 @@ def mean_tables(customers: np.ndarray, weight: np.ndarray) -> np.ndarray:
     power of ``1 - y`` gives that sum on average.
     """
     low, high = np.full(len(customers), -700.0), np.zeros(len(customers))  # logarithm of y
+    log_weight, log_customers = np.log(weight), np.log(customers)
     for _ in range(50):
         middle = (low + high) / 2
-        more = np.log(weight) + np.log(-np.expm1(middle)) + (DISCOUNT - 1) * middle > np.log(customers)
+        more = log_weight + np.log(-np.expm1(middle)) + (DISCOUNT - 1) * middle > log_customers
         low, high = np.where(more, middle, low), np.where(more, high, middle)
     return np.minimum(customers, 1 - weight / DISCOUNT * np.expm1(DISCOUNT * low))
 
@@ -94,14 +95,18 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, chance: np.ndarray) -
     many = np.flatnonzero(customers > EXACT)
     tables[many] = np.floor(mean_tables(customers[many], weight[many]) + chance[many])
     some = np.flatnonzero((customers > 1) & (customers <= EXACT))
-    some = some[np.argsort(customers[some], kind="stable")]
+    some = some[np.argsort(customers[some].astype(np.int8), kind="stable")]
     ends = np.searchsorted(customers[some], np.arange(2, EXACT + 2))
+    logs, wanted, drawn = np.log(weight[some]), chance[some], np.ones(len(some))
     for n, a, b in zip(range(2, EXACT + 1), ends, ends[1:], strict=False):
-        if a < b:
-            at = some[a:b]
-            share = _stirling()[n, 1 : n + 1] + np.log(weight[at])[:, None] * np.arange(1, n + 1)
-            share = np.cumsum(np.exp(share - share.max(1, keepdims=True)), 1)
-            tables[at] = 1 + (share[:, :-1] < chance[at, None] * share[:, -1:]).sum(1)
+        if a < b:  # a row for each number of tables, so that every step runs along many dishes
+            share = _stirling()[n, 1 : n + 1, None] + logs[a:b] * np.arange(1, n + 1)[:, None]
+            share -= share.max(0)
+            np.exp(share, out=share)
+            for t in range(1, n):
+                share[t] += share[t - 1]
+            drawn[a:b] += (share[:-1] < wanted[a:b] * share[-1]).sum(0, dtype=np.uint8)
+    tables[some] = drawn
     return tables
 
 

@@ -174,6 +174,13 @@ def seated_one_by_one(customers: int, weight: float, moves: int) -> float:
     return seen / moves
 
 
+def test_tables_of_many_dishes_are_drawn_as_for_each_alone():
+    rng = np.random.default_rng(4)
+    customers, weight, chance = rng.integers(0, 100, 500), 10 ** rng.uniform(-6, 4, 500), rng.random(500)
+    alone = [seating.draw_tables(customers[i : i + 1], weight[i : i + 1], chance[i : i + 1])[0] for i in range(500)]
+    assert seating.draw_tables(customers, weight, chance).tolist() == alone
+
+
 @pytest.mark.parametrize(("customers", "weight", "mean"), [(2, 1.0, 0), (8, 0.3, 0), (30, 1.0, 2.44), (90, 6.0, 0)])
 def test_tables_are_as_many_as_when_reseating_single_customers(customers, weight, mean):
     chance = (np.arange(5000) + 0.5) / 5000
