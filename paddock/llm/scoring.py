@@ -11,7 +11,7 @@ that they hold. Ranges with very frequent words are copied, and the questions sp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ ROUNDS = 3
 DOCUMENTS_PER_RANGE = 2000
 TOKENS_AT_ONCE = 500_000
 PAIRS_AT_ONCE = 250_000
+#: Stored in one row, a word's pairs together: rows of many megabytes would fill Spark's memory with large blocks.
+PAIRS_PER_ROW = 5000
 END = np.uint64(0x5851F42D4C957F2D)
 
 #: What a range finds for one text.
@@ -110,10 +112,10 @@ def _joined(parts: list[tuple]) -> list[np.ndarray]:
 
 
 def _pieces(code: np.ndarray, *others: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Consecutive parts of about ``PAIRS_AT_ONCE`` pairs, with all pairs of a word in the same part; at least one."""
+    """Consecutive parts of about ``PAIRS_PER_ROW`` pairs, with all pairs of a word in the same part; at least one."""
     a = 0
     while True:
-        b = a + PAIRS_AT_ONCE
+        b = a + PAIRS_PER_ROW
         b = int(np.searchsorted(code, code[b], "right")) if b < len(code) else len(code)
         yield code[a:b], *(x[a:b] for x in others)
         a = b
@@ -121,6 +123,19 @@ def _pieces(code: np.ndarray, *others: np.ndarray) -> Iterator[tuple[np.ndarray,
             return
 
 
+def _together(pieces: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """The pieces, joined end to end until they hold ``PAIRS_AT_ONCE`` pairs."""
+    parts, size = [], 0
+    for piece in pieces:
+        parts.append(piece)
+        size += len(piece[0])
+        if size >= PAIRS_AT_ONCE:
+            yield _joined(parts)
+            size = 0
+    if parts:
+        yield _joined(parts)
+
+
 def _count(docs: DataFrame, ranges: int, words: np.ndarray | None = None) -> DataFrame:
     """How often each word follows each context; without ``words``, a row for each previous word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,8 +178,9 @@ def _columns(table: pa.Table | pa.RecordBatch, n: str = "<u4") -> list[np.ndarra
 
 
 def _stored(table: DataFrame, name: str) -> DataFrame:
+    """The table, written and read again; in small row groups, as Spark may hold all of a group at once."""
     path = scratch_path(table.sparkSession, name)
-    table.write.parquet(path)
+    table.write.option("parquet.block.size", 8 << 20).parquet(path)
     return table.sparkSession.read.parquet(path)
 
 
@@ -189,11 +205,10 @@ def _next_round(counts: DataFrame, totals: Totals) -> Totals:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((SAMPLES, len(totals.direct) + 1))  # the root comes last
-        for batch in batches:
-            for i in range(batch.num_rows):
-                for to, (own, root) in zip(tables, Seating(*_columns(batch.slice(i, 1), "<i8"), totals).tables, strict=True):
-                    to[:-1] += own
-                    to[-1] += root
+        for piece in _together(_columns(batch.slice(i, 1), "<i8") for batch in batches for i in range(batch.num_rows)):
+            for to, (own, root) in zip(tables, Seating(*piece, totals).tables, strict=True):
+                to[:-1] += own
+                to[-1] += root
         at = np.flatnonzero(tables.any(0))
         yield pa.RecordBatch.from_pydict({"context": pa.array(at, pa.int32())} | dict(zip(names, tables[:, at], strict=True)))
 
@@ -257,7 +272,7 @@ def score(docs: DataFrame, model: tuple[DataFrame, Totals, Totals], ranges: int)
         done = [0] * len(questions)
         pieces = sorted((_columns(counted.slice(i, 1), "<i8") for i in range(counted.num_rows)), key=lambda piece: piece[0][0])
         seated = Seating(*_columns(counted.slice(0, 0), "<i8"), before)
-        for piece in pieces:
+        for piece in _together(pieces):
             seated = Seating(*piece, before)
             for i, (code, context, _) in enumerate(questions):
                 a, b = done[i], np.searchsorted(code, piece[0][-1], "right")

@@ -189,6 +189,16 @@ def test_tables_are_as_many_as_when_reseating_single_customers(customers, weight
     assert not mean or drawn == pytest.approx(mean, abs=0.01)
 
 
+def test_counts_are_stored_in_small_rows_and_seated_together(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> concat('w', i * (id + 1) % 9973))) AS text")
+    model = scoring.fit(docs, 1)
+    sizes = [len(r["context"]) // 4 for r in model[0].collect()]
+    assert sum(sizes) > 10_000 and max(sizes) < 6000  # all pairs of a word, here at most 300, stay together
+    found = {r.doc_id: r.score for r in scoring.score(docs, model, 1).collect()}
+    split = {r.doc_id: r.score for r in scoring.score(docs, scoring.fit(docs, 7), 7).collect()}
+    assert split == pytest.approx(found, rel=1e-5)
+
+
 def test_scores_equal_those_of_plain_formulas_for_any_number_of_ranges(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT", 0.01)
     texts = ["the cat sat on the mat", "the cat ate the rat " * 30, None, "", "a rat sat", "on the mat the cat sat", "unseen words here"]
