@@ -164,9 +164,10 @@ def exact_percentiles(lap_times: DataFrame, races: DataFrame, fractions=(0.5, 0.
     Laps are first counted per (circuit, lap time); the cumulative count over distinct lap
     times then finds, for each fraction q, the smallest time with at least ceil(q x laps)
     laps at or below it. A circuit's work is bounded by its number of distinct lap times,
-    not its number of laps, so a busy circuit never gathers its laps in one task.
+    not its number of laps, so a busy circuit never gathers its laps in one task. Laps are
+    partitioned once by race, where they also meet a table of races too large to broadcast.
     """
-    laps = laps_by_car(lap_times).join(races.select("raceId", "circuitid"), "raceId")
+    laps = dealt(lap_times, "raceId").dropDuplicates(CAR + ["lap"]).join(races.select("raceId", "circuitid"), "raceId")
     hist = laps.groupBy("circuitid", "milliseconds").agg(F.count(F.lit(1)).alias("n"))
     per = Window.partitionBy("circuitid")
     cum = per.orderBy("milliseconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
