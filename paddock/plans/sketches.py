@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.laps import laps_by_car
+from paddock.operators.laps import CAR, dealt
 from paddock.sources.readers import RawTables
 
 
@@ -25,8 +25,11 @@ def distinct_drivers(results: DataFrame, races: DataFrame, rsd: float = 0.01) ->
 
 def lap_quantiles(lap_times: DataFrame, races: DataFrame, fractions=(0.5, 0.9, 0.99),
                   accuracy: int = 1000) -> DataFrame:
-    """Approximate lap-time quantiles per circuit; rank error at most 1/``accuracy`` of the laps."""
-    laps = laps_by_car(lap_times).join(races.select("raceId", "circuitid"), "raceId")
+    """Approximate lap-time quantiles per circuit; rank error at most 1/``accuracy`` of the laps.
+
+    Laps are partitioned once by race, where they also meet a table of races too large to broadcast.
+    """
+    laps = dealt(lap_times, "raceId").dropDuplicates(CAR + ["lap"]).join(races.select("raceId", "circuitid"), "raceId")
     q = F.percentile_approx("milliseconds", list(fractions), accuracy)
     out = laps.groupBy(F.col("circuitid").alias("circuit_id")).agg(F.count(F.lit(1)).alias("laps"), q.alias("_q"))
     return out.select("circuit_id", "laps",
