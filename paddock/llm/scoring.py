op3_lm_scoring: look words up without preparing tables of all contexts

Symptom: scoring texts took more CPU per GB the larger the corpus was, and its longest task grew with it.
Evidence: the stage that answers the texts' questions took 170 of about 450 task seconds on 0.51 GB. Every group of texts made a task compute weights and customers of all contexts anew, twice, so the cost grew as groups times ranges times contexts.
Fix: the tables that each last letter's words send are summed once per round of seating; a look-up reads the few contexts that it asks for.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 788 -> 763 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 11659 -> 5872 s, shuffle 32.55 -> 32.55 GB, spill 0.00 -> 0.00 GB, read 23.20 -> 23.20 GB, longest task 83 -> 25 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 0.6 GB of input CPU 428 -> 393 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from paddock.llm.seating import LETTERS, SAMPLES, Seating, Totals, first_totals
+from paddock.llm.seating import LETTERS, SAMPLES, Seating, Totals, first_totals, next_totals
 from paddock.llm.segments import mix, plain_words, slices
 from paddock.llm.texts import small_batches
 from paddock.session import scratch_path
@@ -216,7 +216,7 @@ def _next_round(counts: DataFrame, totals: Totals) -> Totals:
     sums = seated.groupBy("context").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
     tables = np.zeros((SAMPLES, len(totals.direct) + 1))
     tables[:, sums["context"].to_numpy()] = [sums[n].to_numpy() for n in names]
-    return totals._replace(tables=tables[:, :-1], root_tables=tables[:, -1])
+    return next_totals(totals, tables[:, :-1], tables[:, -1])
 
 
 def fit(docs: DataFrame, ranges: int) -> tuple[DataFrame, Totals, Totals]:

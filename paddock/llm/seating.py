@@ -34,32 +34,46 @@ class Totals(NamedTuple):
     letters: np.ndarray  # and the last letter of each
     direct: np.ndarray  # tokens seated in each context
     tables: np.ndarray  # tables of each context, by sample
+    sent: np.ndarray  # tables of all words with the same last letter, by sample
     root_tables: np.ndarray  # by sample
     size: int  # tokens
     distinct: int  # different words
 
 
 class Level(NamedTuple):
-    """Weight of new tables and number of customers with strength, in every context and in the root."""
+    """Number of customers with strength in every letter's context and in the root, and weight of new tables."""
 
-    weight: np.ndarray
+    tables: np.ndarray
     customers: np.ndarray
     root_weight: float  # times the base probability of a word
     root_customers: float
 
+    def weight(self, context: np.ndarray) -> np.ndarray:
+        return STRENGTH + DISCOUNT * self.tables[context]
+
 
 def level(totals: Totals, sample: int) -> Level:
-    tables, customers = totals.tables[sample], totals.direct.astype(np.float64)
-    customers[:LETTERS] += np.bincount(totals.letters, tables[LETTERS:], minlength=LETTERS)
-    return Level(STRENGTH + DISCOUNT * tables, STRENGTH + customers,
+    """One sample's level, without a pass over all contexts: a task asks for it once for every group of texts."""
+    tables = totals.tables[sample]
+    return Level(tables, STRENGTH + (totals.direct[:LETTERS] + totals.sent[sample]),
                  (STRENGTH + DISCOUNT * totals.root_tables[sample]) / (totals.distinct + 1), STRENGTH + tables[:LETTERS].sum())
 
 
+def _sent(letters: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    return np.bincount(letters, tables[LETTERS:], minlength=LETTERS)
+
+
+def next_totals(totals: Totals, tables: np.ndarray, root_tables: np.ndarray) -> Totals:
+    """The totals with the tables that a round of seating gave, by sample."""
+    return totals._replace(tables=tables, sent=np.array([_sent(totals.letters, t) for t in tables]), root_tables=root_tables)
+
+
 def first_totals(words: np.ndarray, letters: np.ndarray, direct: np.ndarray, size: int, distinct: int) -> Totals:
     """Totals to begin with: tables grow as a power of the customers."""
     tables = direct.astype(np.float64) ** DISCOUNT
-    tables[:LETTERS] = (direct[:LETTERS] + np.bincount(letters, tables[LETTERS:], minlength=LETTERS)) ** DISCOUNT
-    return Totals(words, letters, direct, tables[None], np.array([tables[:LETTERS].sum() ** DISCOUNT]), size, distinct)
+    sent = _sent(letters, tables)
+    tables[:LETTERS] = (direct[:LETTERS] + sent) ** DISCOUNT
+    return Totals(words, letters, direct, tables[None], sent[None], np.array([tables[:LETTERS].sum() ** DISCOUNT]), size, distinct)
 
 
 @cache
@@ -138,14 +152,14 @@ class Seating:
         self.samples, self.tables = [], []
         for sweep in range(SWEEPS):
             chance = [_uniform(k, sweep) for k in keys]
-            tables = draw_tables(n, now.weight[self.context] * near[up], chance[0])
+            tables = draw_tables(n, now.weight(self.context) * near[up], chance[0])
             sent = direct + np.bincount(up, tables, minlength=len(self.middle))
-            middle_tables = draw_tables(sent.astype(np.int64), now.weight[letter] * root[word], chance[1])
+            middle_tables = draw_tables(sent.astype(np.int64), now.weight(letter) * root[word], chance[1])
             arrived = np.bincount(word, middle_tables, minlength=len(self.words))
             root_tables = draw_tables(arrived.astype(np.int64), np.full(len(self.words), now.root_weight), chance[2])
             left = [n - DISCOUNT * tables, sent - DISCOUNT * middle_tables, arrived - DISCOUNT * root_tables]
             root = (left[2] + now.root_weight) / now.root_customers
-            near = (left[1] + now.weight[letter] * root[word]) / now.customers[letter]
+            near = (left[1] + now.weight(letter) * root[word]) / now.customers[letter]
             if sweep >= SWEEPS - SAMPLES:
                 self.samples.append([x.astype(np.float32) for x in left])
                 self.tables.append((np.bincount(letter, middle_tables, minlength=self.contexts)
@@ -173,8 +187,8 @@ class Seating:
             for to, x, at, there in zip(found, left, (pair, middle, word), (met, near, known), strict=True):
                 to[there] = x[at[there]]
             root = (found[2] + now.root_weight) / now.root_customers
-            up = (found[1] + now.weight[letter] * root) / now.customers[letter]
-            chance += np.where(own, (found[0] + now.weight[context] * up) / now.customers[context], up)
+            up = (found[1] + now.weight(letter) * root) / now.customers[letter]
+            chance += np.where(own, (found[0] + now.weight(context) * up) / (STRENGTH + totals.direct[context]), up)
         count = np.zeros(len(code), np.int64)
         count[known] = self.count[word[known]]
         return count, chance / len(self.samples)

@@ -189,6 +189,17 @@ def test_tables_are_as_many_as_when_reseating_single_customers(customers, weight
     assert not mean or drawn == pytest.approx(mean, abs=0.01)
 
 
+def test_looking_up_words_prepares_no_table_of_all_contexts():
+    words, letters = np.arange(1, 1001, dtype=np.uint64), np.arange(1000) % (seating.LETTERS - 1) + 1
+    begun = seating.first_totals(words, letters, np.arange(seating.LETTERS + 1000), 600_000, 5000)
+    totals = seating.next_totals(begun, np.stack([begun.tables[0], begun.tables[0] / 2]), np.array([40.0, 20.0]))
+    for sample, tables in enumerate(totals.tables):
+        now = seating.level(totals, sample)
+        assert np.shares_memory(now.tables, tables) and len(now.customers) == seating.LETTERS
+        arrived = [totals.direct[i] + tables[seating.LETTERS:][letters == i].sum() for i in range(seating.LETTERS)]
+        assert now.customers == pytest.approx(seating.STRENGTH + np.array(arrived))
+
+
 def test_counts_are_stored_in_small_rows_and_seated_together(spark):
     docs = spark.range(300).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> concat('w', i * (id + 1) % 9973))) AS text")
     model = scoring.fit(docs, 1)
