op3_lm_scoring: sort and search distinct words only, not every token

Symptom: counting which words follow which took much Python time for each GB of text.
Evidence: the two stages that count words took 90 task seconds on 0.51 GB. A profile showed half of that time in sorting all tokens by hash twice and in searching every token's previous word among the contexts, although texts repeat most of their words.
Fix: tokens are numbered by distinct word with Arrow's dictionary encoding. Only distinct words are sorted and searched, and pairs are counted by sorting single numbers.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 788 -> 763 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 11659 -> 5872 s, shuffle 32.55 -> 32.55 GB, spill 0.00 -> 0.00 GB, read 23.20 -> 23.20 GB, longest task 83 -> 25 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 0.6 GB of input CPU 428 -> 393 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -69,19 +69,49 @@ def _range_of(code: np.ndarray, ranges: int) -> np.ndarray:
 
 def _contexts(before: np.ndarray, letter: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Numbers of the contexts: the previous word's own, if it has one, else its letter's."""
-    at = np.minimum(np.searchsorted(words, before), max(len(words) - 1, 0))
-    return np.where(words[at] == before, at + LETTERS, letter).astype(np.int32) if len(words) else letter
+    if not len(words):
+        return letter
+    which, before = _numbered(before)
+    at = np.minimum(np.searchsorted(words, before), len(words) - 1)
+    own = np.where(words[at] == before, at + LETTERS, -1)[which]
+    return np.where(own < 0, letter, own).astype(np.int32)
+
+
+def _numbered(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each hash among the distinct ones, and these; texts repeat most words, so few remain to sort or search."""
+    found = pa.array(code).dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary.to_numpy()
+
+
+def _pairs(code: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One number for each pair of word and context, which sort like the pairs, and the distinct words in order."""
+    which, words = _numbered(code)
+    order = np.argsort(words)
+    rank = np.empty(len(words), np.int64)
+    rank[order] = np.arange(len(words))
+    return rank[which] << 32 | context, words[order]
+
+
+def _begins(pair: np.ndarray) -> np.ndarray:
+    """Where each distinct pair begins among sorted ones."""
+    return np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
 
 
 def _distinct(code: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that sorts pairs of word and context, and where in it each distinct pair begins."""
-    order = np.argsort(code)
-    code, rank = code[order], np.empty(len(code), np.int64)
-    rank[order] = np.cumsum(np.diff(code, prepend=code[:1]) != 0)
-    pair = rank << 32 | context  # one number each sorts faster than two columns
+    pair, _ = _pairs(code, context)
     order = np.argsort(pair)
-    pair = pair[order]
-    return order, np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
+    return order, _begins(pair[order])
+
+
+def _tally(code: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of word and context in order, and how often each occurs."""
+    pair, words = _pairs(code, context)
+    pair.sort()  # several times faster than finding an order
+    at = _begins(pair)
+    n = np.diff(at, append=len(pair))
+    pair = pair[at]
+    return words[pair >> 32], (pair & 0xFFFFFFFF).astype(np.int32), n
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], words: np.ndarray | None) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
@@ -140,9 +170,7 @@ def _count(docs: DataFrame, ranges: int, words: np.ndarray | None = None) -> Dat
     """How often each word follows each context; without ``words``, a row for each previous word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, code, context in _gathered(batches, words):
-            order, at = _distinct(code, context)
-            n = np.diff(at, append=len(order)).astype("<i8")
-            code, context = code[order[at]], context[order[at]]
+            code, context, n = _tally(code, context)
             part, ends = _held(_range_of(code, ranges))
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), _cut(code, ends), _cut(context, ends), _cut(n.astype("<u4"), ends)],
                                              ["part", "code", "context", "n"])

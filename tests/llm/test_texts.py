@@ -200,6 +200,24 @@ def test_looking_up_words_prepares_no_table_of_all_contexts():
         assert now.customers == pytest.approx(seating.STRENGTH + np.array(arrived))
 
 
+def test_only_distinct_words_are_sorted_and_searched(monkeypatch):
+    rng = np.random.default_rng(2)
+    words = np.sort(rng.integers(1, 2**64, 300, dtype=np.uint64))  # more than half of them beyond the signed numbers
+    code, letter = words[rng.integers(0, 300, 20_000)], rng.integers(0, seating.LETTERS, 20_000).astype(np.int32)
+    searched, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *rest: searched.append(len(v)) or search(a, v, *rest))
+    own = scoring._contexts(code, letter, words[::2])
+    assert searched == [300]
+    place = {w: i + seating.LETTERS for i, w in enumerate(words[::2].tolist())}
+    assert own.tolist() == [place.get(w, x) for w, x in zip(code.tolist(), letter.tolist(), strict=True)]
+    assert scoring._contexts(code, letter, words[:0]).tolist() == letter.tolist()
+
+    counted = sorted(Counter(zip(code.tolist(), own.tolist(), strict=True)).items())
+    assert [((w, c), n) for w, c, n in zip(*(x.tolist() for x in scoring._tally(code, own)), strict=True)] == counted
+    order, at = scoring._distinct(code, own)
+    assert list(zip(code[order[at]].tolist(), own[order[at]].tolist(), strict=True)) == [pair for pair, _ in counted]
+
+
 def test_counts_are_stored_in_small_rows_and_seated_together(spark):
     docs = spark.range(300).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> concat('w', i * (id + 1) % 9973))) AS text")
     model = scoring.fit(docs, 1)
