@@ -24,6 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -222,11 +223,16 @@ def may_link(sizes: np.ndarray, firsts: list[np.ndarray], bits: list[bytes]) ->
     return found
 
 
+def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of a column as arrays that share its memory, without a Python object for every value."""
+    return np.split(pc.list_flatten(column).to_numpy(), np.cumsum(pc.list_value_length(column).to_numpy())[:-1])
+
+
 def _relatives(table: pa.Table) -> pa.Table:
     """The sets of one group that may link to another one there."""
     _, order = np.unique(table["node"].to_numpy(), return_index=True)
     chosen = table.take(pa.array(order))
-    firsts = [np.array(x, np.int64).view(np.uint64) for x in chosen["first"].to_pylist()]
+    firsts = [x.view(np.uint64) for x in _arrays(chosen["first"])]
     return chosen.select(["node", "head", "a", "b"]).filter(pa.array(may_link(chosen["n"].to_numpy(), firsts, chosen["bits"].to_pylist())))
 
 

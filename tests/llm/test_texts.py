@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,22 @@ def test_near_copies_without_an_id_are_linked(spark):
     assert {r.doc_id for r in jaccard.one_of_each(docs).collect()} == {7, 8}
 
 
+def test_shingle_lists_are_read_in_place():
+    lists = pa.array([[1, 2], [3]], pa.list_(pa.int64()))
+    held = np.frombuffer(lists.values.buffers()[1], np.int64)
+    assert all(np.shares_memory(x, held) for x in jaccard._arrays(pa.chunked_array([lists])))
+    more = pa.chunked_array([lists, pa.array([[], [-1]], pa.list_(pa.int64()))])
+    assert [x.tolist() for x in jaccard._arrays(more.slice(1))] == [[3], [], [-1]]
+
+
+def test_sets_of_a_group_that_may_link_are_found_once_each_though_rows_repeat():
+    sets = [np.sort(np.random.default_rng(i).integers(0, 2**64, 40, dtype=np.uint64)) for i in (1, 1, 2)]
+    sets[1] = np.sort(np.append(sets[1][:-1], np.uint64(5)))  # one shingle differs
+    rows = [(node, 40, jaccard.parity_bits(own), own.view(np.int64), 7, 0, 0) for node, own in ((30, sets[0]), (10, sets[1]), (20, sets[2]), (30, sets[0]))]
+    names = ["node", "n", "bits", "first", "head", "a", "b"]
+    assert jaccard._relatives(pa.table(dict(zip(names, map(list, zip(*rows)))))).to_pydict() == {"node": [10, 30], "head": [7, 7], "a": [0, 0], "b": [0, 0]}
+
+
 def test_parity_bits_never_overstate_a_difference():
     rng = np.random.default_rng(3)
     for n in (1, 20, 400):
